@@ -20,7 +20,9 @@ _TEXT_COLUMNS = [c for c in SILVER_COLUMNS if c not in ("row_id", "location")]
 _VALUE_COLUMNS = [c for c in SILVER_COLUMNS if c != "row_id"]
 
 
-def _cleaned_select() -> str:
+def cleaned_select(columns=SILVER_COLUMNS) -> str:
+    """DuckDB select list applying the value rules to ``columns`` (NA tokens
+    already nulled); columns without a rule pass through."""
     rules = {
         "dba": q.null_if_in(q.strip("dba"), NAME_NULL_TOKENS),
         "cuisine_description": q.null_if_in(q.strip("cuisine_description"), NAME_NULL_TOKENS),
@@ -34,7 +36,12 @@ def _cleaned_select() -> str:
         "score": q.integral("score"),
         "critical_flag": q.title_words(q.strip("critical_flag")),
     }
-    return ", ".join(f"{rules.get(c, c)} AS {c}" for c in SILVER_COLUMNS)
+    return ", ".join(f"{rules.get(c, c)} AS {c}" for c in columns)
+
+
+def na_select(columns, nested=("location",)) -> str:
+    """DuckDB select list nulling NA tokens in the text ``columns``."""
+    return ", ".join(c if c in nested else f"{q.na(c)} AS {c}" for c in columns)
 
 
 # DuckDB CTEs: na (NA tokens nulled), cleaned (value rules), silver (deduplicated).
@@ -42,7 +49,7 @@ SILVER_CTES = (
     "na AS (SELECT row_id, "
     + ", ".join(f"{q.na(c)} AS {c}" for c in _TEXT_COLUMNS)
     + ", location FROM citations), "
-    + f"cleaned AS (SELECT {_cleaned_select()} FROM na), "
+    + f"cleaned AS (SELECT {cleaned_select()} FROM na), "
     + "silver AS (SELECT min(row_id) AS row_id, " + ", ".join(_VALUE_COLUMNS)
     + " FROM cleaned GROUP BY " + ", ".join(_VALUE_COLUMNS) + ")"
 )
