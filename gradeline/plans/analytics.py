@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeline.operators import analytics, reports, sequences
+from gradeline.operators import analytics, links, reports, sequences
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
 from gradeline.plans.layers import gold, gold_from_silver, silver
@@ -249,3 +249,8 @@ def approx_score_quantiles_by_borough(spark: SparkSession, data_dir: str) -> Dat
 def approx_top_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequently cited violation codes with estimated counts."""
     return analytics.frequent_items(silver(spark, data_dir), "violation_code")
+
+
+def linked_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants linked through a shared phone or address, as groups."""
+    return links.linked_groups(gold(spark, data_dir).restaurants)

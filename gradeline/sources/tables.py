@@ -33,3 +33,18 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     """
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the shared folder and read it back.
+
+    Used to cut lineage inside iterative jobs: a later step starts from the
+    stored rows, and recovery after a lost executor reads them instead of
+    replaying the iterations.
+    """
+    import uuid
+
+    from gradeline.session import output_path
+
+    path = output_path(df.sparkSession, "_work", uuid.uuid4().hex, name)
+    return write_and_reload(df, path)
