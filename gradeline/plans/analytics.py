@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeline.operators import analytics, links, reports, sequences
+from gradeline.operators import analytics, learning, links, reports, sequences
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
 from gradeline.plans.layers import gold, gold_from_silver, silver
@@ -254,3 +254,19 @@ def approx_top_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants linked through a shared phone or address, as groups."""
     return links.linked_groups(gold(spark, data_dir).restaurants)
+
+
+def restaurant_geo_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """k geographic clusters of restaurants with centre, size and mean score."""
+    g = gold(spark, data_dir)
+    return learning.geo_clusters(g.restaurants, g.fact, k)
+
+
+def grade_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted letter grades for held-out (latest) visits."""
+    return learning.grade_model(gold(spark, data_dir).fact)
+
+
+def critical_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants ranked by the modelled chance of a critical citation next visit."""
+    return learning.critical_risk(gold(spark, data_dir).fact)
