@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from gradeline.functions.text import strip
 
 # yyyy-MM-dd, optionally followed by 'T' or a space and HH:mm[:ss[.fraction]].
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})([T ](\d{2}):(\d{2})(:(\d{2})(\.\d+)?)?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
 # M/d/yyyy with one- or two-digit month and day.
 US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+# An optionally signed run of digits.
+PLAIN_INTEGER = r"^[+-]?\d+$"
 # A plain decimal or exponent literal, optionally signed.
 NUMBER_LITERAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -56,7 +58,9 @@ def parse_integral(c: str | Column) -> Column:
     """
     s = strip(_col(c))
     d = F.when(s.rlike(NUMBER_LITERAL), s.try_cast("double"))
-    return F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(_LONG_LIMIT)), d.try_cast("bigint"))
+    integral = F.when((d == F.floor(d)) & (F.abs(d) <= F.lit(_LONG_LIMIT)), d.try_cast("bigint"))
+    # Plain integers (the usual case) cast directly; only the rest need the literal check.
+    return F.coalesce(F.when(s.rlike(PLAIN_INTEGER), s.try_cast("bigint")), integral)
 
 
 def reads_as_zero(c: str | Column) -> Column:

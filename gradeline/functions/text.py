@@ -27,7 +27,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for Spark's set-based trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -37,16 +42,29 @@ def _col(c: str | Column) -> Column:
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing whitespace, Unicode-aware.
 
-    Spark's ``trim`` removes only ASCII spaces; raw names arrive padded with
-    tabs, newlines and no-break spaces, so a regex over the full class is used.
+    Plain ``trim`` removes only spaces; raw names arrive padded with tabs,
+    newlines and no-break spaces, so the trim is given the whole set of
+    whitespace characters (a set-based trim is several times cheaper than a
+    regular expression).
     """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
+
+
+_LITERALS: dict[tuple, list] = {}
+
+
+def _literals(tokens) -> list:
+    """Literal columns for ``tokens``, built once per token list and reused."""
+    key = tuple(tokens)
+    if key not in _LITERALS:
+        _LITERALS[key] = [F.lit(t) for t in key]
+    return _LITERALS[key]
 
 
 def null_tokens(c: str | Column, tokens) -> Column:
     """Null out values that equal one of ``tokens`` exactly; keep others."""
     c = _col(c)
-    return F.when(~c.isin(list(tokens)), c)
+    return F.when(~c.isin(*_literals(tokens)), c)
 
 
 def na_to_null(c: str | Column) -> Column:
@@ -60,11 +78,13 @@ def title_words(c: str | Column) -> Column:
     ``not-critical`` becomes ``Not-Critical``; Spark's ``initcap`` would give
     ``Not-critical`` because it only splits on spaces.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
+    c = _col(c)
+    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     capitalised = F.transform(
         runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
     )
-    return F.when(_col(c).isNotNull(), F.array_join(capitalised, ""))
+    # Text of ASCII letters and spaces only: initcap gives the same result, faster.
+    return F.when(c.rlike("^[A-Za-z ]*$"), F.initcap(c)).when(c.isNotNull(), F.array_join(capitalised, ""))
 
 
 _WS_RUN = re.compile(r"\s+")

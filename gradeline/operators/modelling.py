@@ -52,6 +52,23 @@ def fact_inspections(silver: DataFrame, order: str | Column = "row_id") -> DataF
             .withColumn("has_violation", F.col("violation_count") > 0))
 
 
+def visit_outcomes(rows: DataFrame, order: str | Column = "row_id") -> DataFrame:
+    """The visit fact without its violation counts: one row per visit with
+    ``action``, ``score``, ``grade``, ``grade_date`` and ``has_violation``.
+
+    These values do not change under deduplication (a removed copy carries
+    the same values as the kept copy, whose order is smaller, and existence
+    ignores copies), so reports that need only them can start from cleaned
+    rows and skip the shuffle of whole rows that deduplication costs.
+    """
+    o = _order(order)
+    kept = rows.where(F.col("camis").isNotNull() & F.col("inspection_date").isNotNull()
+                      & F.col("inspection_type").isNotNull())
+    return (kept.groupBy(*VISIT_KEY)
+            .agg(*[first_non_null(F.col(c), o).alias(c) for c in VISIT_FIELDS],
+                 (F.count("violation_code") > 0).alias("has_violation")))
+
+
 def restaurant_order(tie_cols: Sequence[str | Column] = ("row_id",)) -> Column:
     """Recency order for restaurant attributes: later ``record_date`` first,
     undated rows after all dated ones, then the smallest tie columns first.

@@ -276,12 +276,19 @@ def _rank_window(key: str) -> Window:
 
 
 def approx_distincts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of each column, in one pass of
-    HyperLogLog++ sketches (relative standard deviation ``rsd``)."""
-    one_row = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_{i}") for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("double").alias("approx_distinct"))
-                     for i, c in enumerate(columns)])
-    return one_row.select(F.inline(rows))
+    """Estimated distinct non-null values of each column, in one pass.
+
+    Rows are unpivoted to (column_name, value) pairs and each column keeps
+    one HyperLogLog++ sketch (relative standard deviation ``rsd``), merged
+    from partial sketches per task; memory grows with the number of
+    columns, not rows.
+    """
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
+    estimates = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("double")
+                                                 .alias("approx_distinct"))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return estimates.orderBy(order)
 
 
 def _sum_as_text(df: DataFrame, table: str, metrics: dict[str, Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeline.operators import analytics, learning, links, reports, sequences
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
-from gradeline.plans.layers import gold, gold_from_silver, silver
+from gradeline.plans.layers import gold, gold_from_silver, outcomes, silver
 from gradeline.plans.reports import _MIX
 from gradeline.session import output_path
 
@@ -142,7 +142,7 @@ BOROUGH_MONTHLY_TREND_SQL = (
 
 def cuisine_borough_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean visit score by cuisine, one column per borough."""
-    return analytics.cuisine_borough_matrix(gold(spark, data_dir).visits)
+    return analytics.cuisine_borough_matrix(outcomes(spark, data_dir).visits)
 
 
 def critical_rate_by_borough_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def critical_rate_by_borough_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def restaurant_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored visit with the previous score, the change and days between."""
-    return sequences.score_history(gold(spark, data_dir).fact)
+    return sequences.score_history(outcomes(spark, data_dir).fact)
 
 
 def repeat_critical_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def inspection_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between a restaurant's consecutive inspection dates, per borough."""
-    return sequences.visit_gaps(gold(spark, data_dir).visits)
+    return sequences.visit_gaps(outcomes(spark, data_dir).visits)
 
 
 def restaurant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,32 +197,32 @@ def current_grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of visit scores in ten-point buckets per borough."""
-    return analytics.score_distribution(gold(spark, data_dir).visits)
+    return analytics.score_distribution(outcomes(spark, data_dir).visits)
 
 
 def zipcode_summary(spark: SparkSession, data_dir: str, min_visits: int = 20) -> DataFrame:
     """Mean score and grade A share per zip code, worst first."""
-    return analytics.zipcode_summary(gold(spark, data_dir).visits_with("zipcode"), min_visits)
+    return analytics.zipcode_summary(outcomes(spark, data_dir).visits_with("zipcode"), min_visits)
 
 
 def neighbourhood_summary(spark: SparkSession, data_dir: str, min_visits: int = 50) -> DataFrame:
     """Mean score and grade mix per neighbourhood area, worst first."""
-    return reports.area_summary(gold(spark, data_dir).visits_with("nta"), "nta", min_visits)
+    return reports.area_summary(outcomes(spark, data_dir).visits_with("nta"), "nta", min_visits)
 
 
 def year_over_year_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean score per borough and its change from the year before."""
-    return analytics.year_over_year(gold(spark, data_dir).visits)
+    return analytics.year_over_year(outcomes(spark, data_dir).visits)
 
 
 def top_restaurants_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten worst-scoring restaurants within each borough."""
-    return analytics.top_restaurants_by_borough(gold(spark, data_dir).visits)
+    return analytics.top_restaurants_by_borough(outcomes(spark, data_dir).visits)
 
 
 def grade_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts and share of A, B and C grades."""
-    return analytics.grade_mix_by_month(gold(spark, data_dir).fact)
+    return analytics.grade_mix_by_month(outcomes(spark, data_dir).fact)
 
 
 def violation_code_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +232,7 @@ def violation_code_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean score and rolling mean per borough."""
-    return analytics.borough_monthly_trend(gold(spark, data_dir).visits)
+    return analytics.borough_monthly_trend(outcomes(spark, data_dir).visits)
 
 
 def approx_distinct_restaurants_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +243,7 @@ def approx_distinct_restaurants_by_cuisine(spark: SparkSession, data_dir: str) -
 
 def approx_score_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile visit scores per borough."""
-    return analytics.approx_score_quantiles(gold(spark, data_dir).visits)
+    return analytics.approx_score_quantiles(outcomes(spark, data_dir).visits)
 
 
 def approx_top_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def linked_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_geo_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """k geographic clusters of restaurants with centre, size and mean score."""
-    g = gold(spark, data_dir)
+    g = outcomes(spark, data_dir)
     return learning.geo_clusters(g.restaurants, g.fact, k)
 
 

@@ -7,7 +7,7 @@ of the same definition.
 
 from __future__ import annotations
 
-from gradeline.functions.parse import ISO_DATETIME, NUMBER_LITERAL, US_DATE
+from gradeline.functions.parse import ISO_DATETIME, NUMBER_LITERAL, PLAIN_INTEGER, US_DATE
 from gradeline.functions.text import NA_TOKENS, WHITESPACE_CLASS
 
 
@@ -45,7 +45,8 @@ def timestamp(expr: str) -> str:
 def integral(expr: str) -> str:
     s = strip(expr)
     d = f"TRY_CAST({s} AS DOUBLE)"
-    return (f"(CASE WHEN regexp_full_match({s}, {sql_text(NUMBER_LITERAL)}) AND {d} = floor({d}) "
+    return (f"(CASE WHEN regexp_full_match({s}, {sql_text(PLAIN_INTEGER)}) THEN TRY_CAST({s} AS BIGINT) "
+            f"WHEN regexp_full_match({s}, {sql_text(NUMBER_LITERAL)}) AND {d} = floor({d}) "
             f"AND abs({d}) <= 9.2e18 THEN CAST({d} AS BIGINT) END)")
 
 

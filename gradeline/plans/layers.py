@@ -20,6 +20,11 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.build_silver(read_citations(spark, data_dir))
 
 
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned citation rows before deduplication (not written)."""
+    return cleaning.clean_citations(read_citations(spark, data_dir))
+
+
 @dataclass(frozen=True)
 class Gold:
     fact: DataFrame
@@ -40,3 +45,12 @@ def gold_from_silver(silver_df: DataFrame) -> Gold:
 
 def gold(spark: SparkSession, data_dir: str) -> Gold:
     return gold_from_silver(silver(spark, data_dir))
+
+
+def outcomes(spark: SparkSession, data_dir: str) -> Gold:
+    """Visit outcomes and the restaurant dimension, built from cleaned rows
+    without deduplication, which changes neither (see
+    :func:`gradeline.operators.modelling.visit_outcomes`). The fact carries no
+    violation counts; reports needing counts use :func:`gold`."""
+    rows = cleaned(spark, data_dir)
+    return Gold(modelling.visit_outcomes(rows), modelling.dim_restaurant(rows))

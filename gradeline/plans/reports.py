@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeline.operators import reports
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
-from gradeline.plans.layers import gold
+from gradeline.plans.layers import gold, outcomes
 
 _BOROUGH_LIST = q.sql_list(reports.BOROUGHS)
 _A_COUNT = "count(*) FILTER (WHERE grade = 'A')"
@@ -53,7 +53,7 @@ CUISINE_RISK_TOP15_SQL = (
 
 def borough_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score and grade mix for each of the five boroughs, in fixed order."""
-    return reports.borough_summary(gold(spark, data_dir).visits)
+    return reports.borough_summary(outcomes(spark, data_dir).visits)
 
 
 def cuisine_summary(spark: SparkSession, data_dir: str, min_visits: int = 50, top_n: int = 20) -> DataFrame:
@@ -63,12 +63,12 @@ def cuisine_summary(spark: SparkSession, data_dir: str, min_visits: int = 50, to
 
 def worst_restaurants(spark: SparkSession, data_dir: str, min_visits: int = 3, top_n: int = 20) -> DataFrame:
     """The worst-scoring restaurants with enough scored visits."""
-    return reports.worst_restaurants(gold(spark, data_dir).visits, min_visits, top_n)
+    return reports.worst_restaurants(outcomes(spark, data_dir).visits, min_visits, top_n)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str, min_visits: int = 10) -> DataFrame:
     """Mean score per calendar month with enough scored visits."""
-    return reports.monthly_trend(gold(spark, data_dir).fact, min_visits)
+    return reports.monthly_trend(outcomes(spark, data_dir).fact, min_visits)
 
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:

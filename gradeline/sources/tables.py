@@ -9,9 +9,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A scan splits by file and row group; a small table stored as one row
+    group arrives as a single partition, and the row-wise cleaning after it
+    would run on one core. Such a scan is spread round-robin over the
+    session's default parallelism. A large table already scans as many
+    partitions and passes through unchanged, without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def read_citations(spark: SparkSession, data_dir: str) -> DataFrame:
