@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeline.functions import round_half_even
+from gradeline.operators.numbering import number_rows
 from gradeline.operators.reports import BOROUGHS, month_start, rolling_mean, scored
 
 
@@ -137,8 +138,8 @@ def violation_code_ranking(silver: DataFrame) -> DataFrame:
                      F.sum("_v").cast("bigint").alias("visits"),
                      F.count("camis").alias("restaurants"),
                      F.sum("_c").cast("bigint").alias("critical_citations")))
-    w = Window.orderBy(F.col("citations").desc(), F.col("violation_code").asc())
-    return per_code.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = number_rows(per_code, [F.col("citations").desc(), F.col("violation_code").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def borough_monthly_trend(visits: DataFrame, min_visits: int = 10, boroughs: Sequence[str] = BOROUGHS) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeline.functions import first_non_null, latest_non_null
+from gradeline.operators.numbering import number_rows
 
 VISIT_KEY = ("camis", "inspection_date", "inspection_type")
 # Visit outcome columns taken from the first row where they are present.
@@ -97,12 +98,11 @@ def dim_restaurant(silver: DataFrame, recency: Column | None = None,
 def number_sorted(values: DataFrame, column: str, id_column: str) -> DataFrame:
     """Number the distinct values of ``column`` 1, 2, 3... in ascending binary order.
 
-    The input is first reduced to distinct values (partial aggregation), so
-    the numbering window sees one row per value of a category column.
+    The input is first reduced to distinct values (partial aggregation);
+    numbering then runs per sorted range (see :mod:`gradeline.operators.numbering`).
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    w = Window.orderBy(F.col(column))
-    return distinct.select(F.row_number().over(w).cast("bigint").alias(id_column), column)
+    return number_rows(distinct, [F.col(column).asc()], id_column).select(id_column, column)
 
 
 def dim_cuisine(silver: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,17 +23,30 @@ GOLD_TABLES = ("fact_inspections", "dim_restaurant", "dim_cuisine", "dim_date")
 REPORTS = ("borough_summary", "cuisine_summary", "worst_restaurants", "rolling_trend", "cuisine_risk_top15")
 
 
-def write_star_schema(silver_df: DataFrame, root: str) -> str:
-    """Build the four Gold tables from one Silver table and write each below ``root``."""
+def counted_write(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` and return the number of rows written, counted
+    by an observation during the write instead of a second pass."""
+    observation = Observation()
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return int(observation.get["rows"])
+
+
+def write_star_schema(silver_df: DataFrame, root: str, count: str | None = None):
+    """Build the four Gold tables from one Silver table and write each below
+    ``root``; return ``root``, or the rows written to table ``count``."""
     tables = {
         "fact_inspections": modelling.fact_inspections(silver_df),
         "dim_restaurant": modelling.dim_restaurant(silver_df),
         "dim_cuisine": modelling.dim_cuisine(silver_df),
         "dim_date": modelling.dim_date(silver_df),
     }
+    rows = None
     for name, df in tables.items():
-        write_parquet(df, f"{root}/{name}")
-    return root
+        if name == count:
+            rows = counted_write(df, lambda d, n=name: write_parquet(d, f"{root}/{n}"))
+        else:
+            write_parquet(df, f"{root}/{name}")
+    return root if count is None else rows
 
 
 def read_star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -66,10 +79,17 @@ def report_tables(fact: DataFrame, restaurants: DataFrame) -> dict[str, DataFram
     }
 
 
-def publish_reports(fact: DataFrame, restaurants: DataFrame, root: str) -> dict[str, str]:
-    """Write each report as one CSV file below ``root``; return their paths."""
-    return {name: csv_layer.write_report_csv(df, f"{root}/{name}.csv")
-            for name, df in report_tables(fact, restaurants).items()}
+def publish_reports(fact: DataFrame, restaurants: DataFrame, root: str, count: bool = False) -> dict:
+    """Write each report as one CSV file below ``root``; return their paths
+    (or, with ``count``, the rows written to each)."""
+    out = {}
+    for name, df in report_tables(fact, restaurants).items():
+        path = f"{root}/{name}.csv"
+        if count:
+            out[name] = counted_write(df, lambda d, p=path: csv_layer.write_report_csv(d, p))
+        else:
+            out[name] = csv_layer.write_report_csv(df, path)
+    return out
 
 
 def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,27 +159,23 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str) -> list[StageRes
         return _restore_raw_types(text, raw.schema)
 
     def ingest() -> int:
-        csv_layer.write_raw_csv(raw, paths["raw"])
-        return read_raw().count()
+        return counted_write(raw, lambda df: csv_layer.write_raw_csv(df, paths["raw"]))
 
     def profile() -> int:
         metrics = quality.raw_profile(read_raw())
-        metrics.coalesce(1).write.mode("overwrite").option("header", True).csv(paths["profile"])
-        return spark.read.option("header", True).csv(paths["profile"]).count()
+        return counted_write(metrics, lambda df: df.coalesce(1).write.mode("overwrite")
+                             .option("header", True).csv(paths["profile"]))
 
     def silver() -> int:
-        write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
-        return spark.read.parquet(paths["silver"]).count()
+        return counted_write(cleaning.build_silver(read_raw()), lambda df: write_parquet(df, paths["silver"]))
 
     def gold() -> int:
-        write_star_schema(spark.read.parquet(paths["silver"]), paths["gold"])
-        return spark.read.parquet(f"{paths['gold']}/fact_inspections").count()
+        return write_star_schema(spark.read.parquet(paths["silver"]), paths["gold"], count="fact_inspections")
 
     def expose() -> int:
         tables = read_star_schema(spark, paths["gold"])
-        written = publish_reports(tables["fact_inspections"], tables["dim_restaurant"], paths["reports"])
-        return sum(spark.read.option("header", True).option("multiLine", True).csv(written[n]).count()
-                   for n in ("borough_summary", "cuisine_summary", "worst_restaurants"))
+        counts = publish_reports(tables["fact_inspections"], tables["dim_restaurant"], paths["reports"], count=True)
+        return sum(counts[n] for n in ("borough_summary", "cuisine_summary", "worst_restaurants"))
 
     steps = dict(zip(STAGES, (ingest, profile, silver, gold, expose)))
     results: list[StageResult] = []

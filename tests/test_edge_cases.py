@@ -133,3 +133,13 @@ def test_attribute_history_across_buckets(spark):
         got = [(r.version_no, r.dba, r.valid_from.month, r.valid_to.month if r.valid_to else None, r.is_current)
                for r in sequences.attribute_history(silver, bucket_rows=bucket_rows).orderBy("version_no").collect()]
         assert got == [(1, "A", 1, 1, False), (2, "B", 1, 3, False), (3, "A", 3, None, True)], bucket_rows
+
+
+def test_numbering_spans_ranges(spark):
+    from gradeline.operators.numbering import number_rows
+
+    df = spark.createDataFrame([(f"v{i:03d}", i % 7) for i in range(200)], "v string, k int")
+    got = number_rows(df, [F.col("k").desc(), F.col("v").asc()], "n", partitions=5).orderBy("n").collect()
+    expected = sorted(((r[1], r[0]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert [r.n for r in got] == list(range(1, 201))
+    assert [(r.k, r.v) for r in got] == expected
