@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeline.operators import analytics, learning, links, reports, sequences
+from gradeline.operators import analytics, learning, links, modelling, reports, sequences
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
-from gradeline.plans.layers import gold, gold_from_silver, outcomes, silver
+from gradeline.plans.layers import cleaned, gold, outcomes, silver
 from gradeline.plans.reports import _MIX
 from gradeline.session import output_path
 
@@ -179,9 +179,11 @@ def restaurant_attribute_history(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def restaurant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restaurants whose name, cuisine or phone took several values."""
-    s = silver(spark, data_dir)
-    return sequences.attribute_changes(s, gold_from_silver(s).restaurants)
+    """Restaurants whose name, cuisine or phone took several values.
+
+    Distinct values do not depend on deduplication, so cleaned rows suffice."""
+    rows = cleaned(spark, data_dir)
+    return sequences.attribute_changes(rows, modelling.dim_restaurant(rows))
 
 
 def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,11 @@ def gold_from_silver(silver_df: DataFrame) -> Gold:
 
 
 def gold(spark: SparkSession, data_dir: str) -> Gold:
-    return gold_from_silver(silver(spark, data_dir))
+    """The visit fact over Silver, and the restaurant dimension over cleaned
+    rows: deduplication cannot change a latest value, so the dimension skips
+    it and the plan deduplicates once, for the fact's counts."""
+    rows = cleaned(spark, data_dir)
+    return Gold(modelling.fact_inspections(cleaning.deduplicate(rows)), modelling.dim_restaurant(rows))
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> Gold:

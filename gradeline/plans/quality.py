@@ -13,7 +13,7 @@ from gradeline.plans.layers import gold_from_silver, silver
 from gradeline.plans.reports import _MONTHLY
 from gradeline.plans.silver import SILVER_CTES
 from gradeline.session import output_path
-from gradeline.sources.tables import read_citations
+from gradeline.sources.tables import read_citations, write_and_reload
 
 # Raw citation columns in table order (row_id excluded).
 RAW_COLUMNS = (
@@ -206,8 +206,9 @@ def approx_profile_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes and date ranges of the Gold tables and Silver rows left out of visits."""
-    s = silver(spark, data_dir)
+    """Sizes and date ranges of the Gold tables and Silver rows left out of
+    visits. Silver is written once and every table is built from that copy."""
+    s = write_and_reload(silver(spark, data_dir), output_path(spark, "model_audit", "silver"))
     g = gold_from_silver(s)
     return quality.model_audit(s, g.fact, g.restaurants, modelling.dim_cuisine(s), modelling.dim_date(s),
                                reports.monthly_trend(g.fact))
