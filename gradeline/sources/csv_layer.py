@@ -68,3 +68,28 @@ def write_report_csv(df: DataFrame, path: str) -> str:
             for f in df.schema.fields]
     df.select(cols).coalesce(1).write.mode("overwrite").options(header="true", escape='"').csv(path)
     return path
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type all its non-null values read
+    as: bigint, then double, else text, as a whole-file CSV type inference
+    would. One aggregate over the data decides every column (a single small
+    row reaches the driver) and one projection casts."""
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    if not text:
+        return df
+    checks = df.agg(*[F.struct(F.count(c).alias("n"), F.count(F.col(c).try_cast("bigint")).alias("long"),
+                               F.count(F.col(c).try_cast("double")).alias("double")).alias(f"_{i}")
+                      for i, c in enumerate(text)]).first()
+    kinds = {}
+    for i, c in enumerate(text):
+        n, as_long, as_double = checks[f"_{i}"]
+        kinds[c] = "bigint" if n and as_long == n else "double" if n and as_double == n else None
+    return df.select([F.col(c).try_cast(kinds[c]).alias(c) if kinds.get(c) else F.col(c) for c in df.columns])
+
+
+def read_raw_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a CSV raw layer with NA tokens as null and inferred column types."""
+    from gradeline.operators.cleaning import apply_na_tokens
+
+    return infer_types(apply_na_tokens(read_raw_csv(spark, path, columns)))

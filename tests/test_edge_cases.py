@@ -143,3 +143,13 @@ def test_numbering_spans_ranges(spark):
     expected = sorted(((r[1], r[0]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [r.n for r in got] == list(range(1, 201))
     assert [(r.k, r.v) for r in got] == expected
+
+
+def test_csv_type_inference(spark):
+    from gradeline.sources.csv_layer import infer_types
+
+    df = spark.createDataFrame([("1", "1.5", "a", None), ("2", "2", "1", None), (None, " 3 ", None, None)],
+                               "i string, d string, s string, e string")
+    out = infer_types(df)
+    assert dict(out.dtypes) == {"i": "bigint", "d": "double", "s": "string", "e": "string"}
+    assert [tuple(r) for r in out.collect()] == [(1, 1.5, "a", None), (2, 2.0, "1", None), (None, 3.0, None, None)]
