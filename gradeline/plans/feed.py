@@ -4,6 +4,7 @@ resumable), feed-quality reports, and the merge into Silver and Gold."""
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,6 +198,9 @@ def _progress_fs(spark: SparkSession, progress: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+_MARKER = re.compile(r"(\d{4}-\d{2}-\d{2})_(\d+)")
+
+
 def _mark_committed(spark: SparkSession, progress: str, keys) -> None:
     """Record committed pages as empty marker files named after the page,
     written after the page's data is in place."""
@@ -215,8 +219,9 @@ def _committed_pages(spark: SparkSession, progress: str) -> DataFrame | None:
         return None
     keys = []
     for status in fs.listStatus(path):
-        day, offset = status.getPath().getName().split("_")
-        keys.append((dt.date.fromisoformat(day), int(offset)))
+        marker = _MARKER.fullmatch(status.getPath().getName())
+        if marker:
+            keys.append((dt.date.fromisoformat(marker.group(1)), int(marker.group(2))))
     return spark.createDataFrame(keys, "increment_date date, request_offset bigint")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -23,14 +23,6 @@ GOLD_TABLES = ("fact_inspections", "dim_restaurant", "dim_cuisine", "dim_date")
 REPORTS = ("borough_summary", "cuisine_summary", "worst_restaurants", "rolling_trend", "cuisine_risk_top15")
 
 
-def counted_write(df: DataFrame, write) -> int:
-    """Run ``write`` on ``df`` and return the number of rows written, counted
-    by an observation during the write instead of a second pass."""
-    observation = Observation()
-    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
-    return int(observation.get["rows"])
-
-
 def write_star_schema(silver_df: DataFrame, root: str, count: str | None = None):
     """Build the four Gold tables from one Silver table and write each below
     ``root``; return ``root``, or the rows written to table ``count``."""
@@ -40,13 +32,10 @@ def write_star_schema(silver_df: DataFrame, root: str, count: str | None = None)
         "dim_cuisine": modelling.dim_cuisine(silver_df),
         "dim_date": modelling.dim_date(silver_df),
     }
-    rows = None
     for name, df in tables.items():
-        if name == count:
-            rows = counted_write(df, lambda d, n=name: write_parquet(d, f"{root}/{n}"))
-        else:
-            write_parquet(df, f"{root}/{name}")
-    return root if count is None else rows
+        write_parquet(df, f"{root}/{name}")
+    # Parquet keeps row counts in its footers, so counting a written table is cheap.
+    return root if count is None else silver_df.sparkSession.read.parquet(f"{root}/{count}").count()
 
 
 def read_star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -82,13 +71,12 @@ def report_tables(fact: DataFrame, restaurants: DataFrame) -> dict[str, DataFram
 def publish_reports(fact: DataFrame, restaurants: DataFrame, root: str, count: bool = False) -> dict:
     """Write each report as one CSV file below ``root``; return their paths
     (or, with ``count``, the rows written to each)."""
+    spark = fact.sparkSession
     out = {}
     for name, df in report_tables(fact, restaurants).items():
-        path = f"{root}/{name}.csv"
-        if count:
-            out[name] = counted_write(df, lambda d, p=path: csv_layer.write_report_csv(d, p))
-        else:
-            out[name] = csv_layer.write_report_csv(df, path)
+        path = csv_layer.write_report_csv(df, f"{root}/{name}.csv")
+        out[name] = (spark.read.option("header", True).option("multiLine", True).csv(path).count()
+                     if count else path)
     return out
 
 
@@ -159,15 +147,18 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str) -> list[StageRes
         return _restore_raw_types(text, raw.schema)
 
     def ingest() -> int:
-        return counted_write(raw, lambda df: csv_layer.write_raw_csv(df, paths["raw"]))
+        csv_layer.write_raw_csv(raw, paths["raw"])
+        # The writer keeps every row; the source count comes from Parquet footers.
+        return raw.count()
 
     def profile() -> int:
         metrics = quality.raw_profile(read_raw())
-        return counted_write(metrics, lambda df: df.coalesce(1).write.mode("overwrite")
-                             .option("header", True).csv(paths["profile"]))
+        metrics.coalesce(1).write.mode("overwrite").option("header", True).csv(paths["profile"])
+        return spark.read.option("header", True).csv(paths["profile"]).count()
 
     def silver() -> int:
-        return counted_write(cleaning.build_silver(read_raw()), lambda df: write_parquet(df, paths["silver"]))
+        write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
+        return spark.read.parquet(paths["silver"]).count()
 
     def gold() -> int:
         return write_star_schema(spark.read.parquet(paths["silver"]), paths["gold"], count="fact_inspections")
