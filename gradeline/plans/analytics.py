@@ -9,7 +9,7 @@ from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
 from gradeline.plans.layers import cleaned, gold, outcomes, silver
 from gradeline.plans.reports import _MIX
-from gradeline.session import output_path
+from gradeline.session import job_path
 
 _BOROUGHS = reports.BOROUGHS
 _BOROUGH_LIST = q.sql_list(_BOROUGHS)
@@ -173,7 +173,7 @@ def visit_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each restaurant's attributes with validity dates; written."""
     history = sequences.attribute_history(silver(spark, data_dir))
-    path = output_path(spark, "restaurant_attribute_history", "history")
+    path = job_path(spark, "restaurant_attribute_history", data_dir, "history")
     history.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

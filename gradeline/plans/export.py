@@ -10,7 +10,7 @@ from gradeline.functions import na_to_null
 from gradeline.operators import cleaning
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.quality import RAW_COLUMNS
-from gradeline.session import output_path
+from gradeline.session import job_path
 from gradeline.sources import csv_layer, export_csv
 from gradeline.sources.tables import read_citations, read_table, write_and_reload
 
@@ -36,7 +36,7 @@ def silver_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = export_csv.parse_export_chunks(read_table(spark, data_dir, "export_chunks"))
     cleaned = cleaning.apply_value_rules(rows)
     kept = cleaning.deduplicate(cleaned, ("file_name", "line_no"))
-    return write_and_reload(kept, output_path(spark, "silver_from_export", "silver"))
+    return write_and_reload(kept, job_path(spark, "silver_from_export", data_dir, "silver"))
 
 
 def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     (a bigint again) and location (JSON text of the point).
     """
     raw = read_citations(spark, data_dir)
-    path = csv_layer.write_raw_csv(raw, output_path(spark, "raw_csv_roundtrip", "citations_csv"))
+    path = csv_layer.write_raw_csv(raw, job_path(spark, "raw_csv_roundtrip", data_dir, "citations_csv"))
     text = csv_layer.read_raw_csv(spark, path, raw.columns)
     return text.select([F.col(c).cast("bigint").alias(c) if c == "row_id" else na_to_null(F.col(c)).alias(c)
                         for c in raw.columns])

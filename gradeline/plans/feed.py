@@ -3,7 +3,6 @@ resumable), feed-quality reports, and the merge into Silver and Gold."""
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from gradeline.plans import duckdb_sql as q
 from gradeline.plans.layers import Gold, silver
 from gradeline.plans.reports import _MIX
 from gradeline.plans.silver import SILVER_CTES, cleaned_select, na_select
-from gradeline.session import output_path
+from gradeline.session import job_path
 from gradeline.sources import feed
 from gradeline.sources.tables import read_table, write_and_reload
 
@@ -121,12 +120,6 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_pages")
 
 
-def _input_tag(data_dir: str) -> str:
-    """A short stable name for an input folder, so state kept for one input
-    is never reused for another."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every fetch of the feed and show which fetch each page was read from."""
     return feed.classify_fetches(_pages(spark, data_dir))
@@ -144,7 +137,7 @@ def ingest_feed(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily feed's usable pages as raw citation rows (written, overwriting)."""
-    return ingest_feed(spark, _pages(spark, data_dir), output_path(spark, "feed_ingest"))
+    return ingest_feed(spark, _pages(spark, data_dir), job_path(spark, "feed_ingest", data_dir))
 
 
 RAW_FEED_SCHEMA = StructType(
@@ -236,7 +229,7 @@ def read_resumable_table(spark: SparkSession, table: str) -> DataFrame:
 def feed_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resumable feed ingest: continue from the last committed page and
     append only pages not yet committed."""
-    table = output_path(spark, "feed_resume", _input_tag(data_dir), "citations")
+    table = job_path(spark, "feed_resume", data_dir, "citations")
     return resumable_feed_ingest(spark, _pages(spark, data_dir), table)
 
 
@@ -264,7 +257,7 @@ def merged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_upsert_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned feed into Silver, newest version per citation; written."""
-    return write_and_reload(merged_silver(spark, data_dir), output_path(spark, "silver_upsert", "silver"))
+    return write_and_reload(merged_silver(spark, data_dir), job_path(spark, "silver_upsert", data_dir, "silver"))
 
 
 def refresh_gold(merged: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -284,16 +277,16 @@ def refresh_gold(merged: DataFrame, root: str) -> dict[str, DataFrame]:
 
 def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Gold from Silver merged with the feed; return the visit fact."""
-    merged = write_and_reload(merged_silver(spark, data_dir), output_path(spark, "gold_refresh", "silver"))
-    return refresh_gold(merged, output_path(spark, "gold_refresh", "gold"))["fact_inspections"]
+    merged = write_and_reload(merged_silver(spark, data_dir), job_path(spark, "gold_refresh", data_dir, "silver"))
+    return refresh_gold(merged, job_path(spark, "gold_refresh", data_dir, "gold"))["fact_inspections"]
 
 
 def reports_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the reports from Gold refreshed with the feed; return the borough summary."""
     from gradeline.plans.pipeline import publish_reports
 
-    merged = write_and_reload(merged_silver(spark, data_dir), output_path(spark, "reports_refresh", "silver"))
-    tables = refresh_gold(merged, output_path(spark, "reports_refresh", "gold"))
-    publish_reports(tables["fact_inspections"], tables["dim_restaurant"], output_path(spark, "reports_refresh", "reports"))
+    merged = write_and_reload(merged_silver(spark, data_dir), job_path(spark, "reports_refresh", data_dir, "silver"))
+    tables = refresh_gold(merged, job_path(spark, "reports_refresh", data_dir, "gold"))
+    publish_reports(tables["fact_inspections"], tables["dim_restaurant"], job_path(spark, "reports_refresh", data_dir, "reports"))
     return reports.borough_summary(Gold(tables["fact_inspections"], tables["dim_restaurant"]).visits)
 

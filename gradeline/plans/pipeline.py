@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gradeline.operators import cleaning, modelling, quality, reports
 from gradeline.plans.layers import Gold
-from gradeline.session import output_path
+from gradeline.session import job_path
 from gradeline.sources import csv_layer
 from gradeline.sources.tables import read_citations, write_and_reload, write_parquet
 
@@ -45,8 +45,8 @@ def read_star_schema(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def build_star_schema(spark: SparkSession, data_dir: str, job: str = "star_schema") -> str:
     """Write Silver, then the Gold tables from that written Silver; return the Gold root."""
     silver_df = write_and_reload(cleaning.build_silver(read_citations(spark, data_dir)),
-                                 output_path(spark, job, "silver"))
-    return write_star_schema(silver_df, output_path(spark, job, "gold"))
+                                 job_path(spark, job, data_dir, "silver"))
+    return write_star_schema(silver_df, job_path(spark, job, data_dir, "gold"))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def publish_reports(fact: DataFrame, restaurants: DataFrame, root: str, count: b
 def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, publish the report CSV files, and return the borough summary."""
     gold = read_star_schema(spark, build_star_schema(spark, data_dir, job="report_publish"))
-    publish_reports(gold["fact_inspections"], gold["dim_restaurant"], output_path(spark, "report_publish", "reports"))
+    publish_reports(gold["fact_inspections"], gold["dim_restaurant"], job_path(spark, "report_publish", data_dir, "reports"))
     return reports.borough_summary(Gold(gold["fact_inspections"], gold["dim_restaurant"]).visits)
 
 
@@ -99,9 +99,9 @@ def publish_layer(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 def layer_publish(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
     """Build Silver, then copy it to a second root and return the copy."""
-    source = output_path(spark, "layer_publish", "silver")
+    source = job_path(spark, "layer_publish", data_dir, "silver")
     write_parquet(cleaning.build_silver(read_citations(spark, data_dir)), source)
-    target_root = target_root or output_path(spark, "layer_publish", "published")
+    target_root = target_root or job_path(spark, "layer_publish", data_dir, "published")
     return publish_layer(spark, source, f"{target_root.rstrip('/')}/silver")
 
 
@@ -202,7 +202,7 @@ def _restore_raw_types(text: DataFrame, schema: StructType) -> DataFrame:
 
 def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five stages end to end on the current snapshot and report each."""
-    root = output_path(spark, "daily_full_refresh")
+    root = job_path(spark, "daily_full_refresh", data_dir)
     try:
         results = run_refresh(spark, read_citations(spark, data_dir), root)
     except RefreshFailed as failure:

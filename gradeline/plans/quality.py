@@ -12,7 +12,7 @@ from gradeline.plans.gold import GOLD_CTES
 from gradeline.plans.layers import gold_from_silver, silver
 from gradeline.plans.reports import _MONTHLY
 from gradeline.plans.silver import SILVER_CTES
-from gradeline.session import output_path
+from gradeline.session import job_path
 from gradeline.sources.tables import read_citations, write_and_reload
 
 # Raw citation columns in table order (row_id excluded).
@@ -165,7 +165,7 @@ def raw_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen counts over the raw citations; also written as CSV."""
     metrics = quality.raw_profile(read_citations(spark, data_dir))
-    path = output_path(spark, "profile", "profile_metrics")
+    path = job_path(spark, "raw_profile", data_dir, "profile_metrics")
     metrics.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return metrics
 
@@ -183,7 +183,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw citations that lose their visit key or score; written as a table."""
     rejects = quality.quarantine_rejects(read_citations(spark, data_dir))
-    path = output_path(spark, "quarantine", "citations")
+    path = job_path(spark, "quarantine_rejects", data_dir, "citations")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -208,7 +208,7 @@ def approx_profile_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and date ranges of the Gold tables and Silver rows left out of
     visits. Silver is written once and every table is built from that copy."""
-    s = write_and_reload(silver(spark, data_dir), output_path(spark, "model_audit", "silver"))
+    s = write_and_reload(silver(spark, data_dir), job_path(spark, "model_audit", data_dir, "silver"))
     g = gold_from_silver(s)
     return quality.model_audit(s, g.fact, g.restaurants, modelling.dim_cuisine(s), modelling.dim_date(s),
                                reports.monthly_trend(g.fact))
@@ -218,6 +218,6 @@ def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key uniqueness and foreign-key coverage across the four written Gold tables."""
     from gradeline.plans.pipeline import build_star_schema, read_star_schema
 
-    root = build_star_schema(spark, data_dir)
+    root = build_star_schema(spark, data_dir, job="gold_key_check")
     t = read_star_schema(spark, root)
     return quality.gold_key_check(t["fact_inspections"], t["dim_restaurant"], t["dim_cuisine"], t["dim_date"])

@@ -13,7 +13,7 @@ from gradeline.operators.cleaning import (
 )
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.layers import silver
-from gradeline.session import output_path
+from gradeline.session import job_path
 from gradeline.sources.tables import write_and_reload
 
 _TEXT_COLUMNS = [c for c in SILVER_COLUMNS if c not in ("row_id", "location")]
@@ -60,4 +60,4 @@ SILVER_BUILD_SQL = f"WITH {SILVER_CTES} SELECT {', '.join(SILVER_COLUMNS)} FROM
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and deduplicate the raw citations, write Silver as Parquet
     (replacing the previous version) and return the written table."""
-    return write_and_reload(silver(spark, data_dir), output_path(spark, "silver", "citations"))
+    return write_and_reload(silver(spark, data_dir), job_path(spark, "silver_build", data_dir, "citations"))

@@ -68,3 +68,17 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below :func:`output_root`."""
     return "/".join([output_root(spark), *parts])
+
+
+def input_tag(data_dir: str) -> str:
+    """A short stable name for an input folder."""
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_path(spark: SparkSession, job: str, data_dir: str, *parts: str) -> str:
+    """Where ``job`` keeps its outputs for the input folder ``data_dir``: one
+    folder per job and input, so results of different jobs or inputs never
+    replace each other's files while still being read."""
+    return output_path(spark, job, input_tag(data_dir), *parts)
