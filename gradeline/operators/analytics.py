@@ -191,3 +191,22 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: flo
     estimates = kept.groupBy(column).agg(F.sum("_n").cast("bigint").alias("est_count"))
     total = rows.agg(F.count(F.lit(1)))
     return estimates.where(F.col("est_count") >= (support - error) * total.scalar())
+
+
+# Score bands of the letter grades: A for 0-13 points, B for 14-27, C for 28 or more.
+GRADE_BANDS = (("A", 0, 13), ("B", 14, 27), ("C", 28, None))
+
+
+def grade_score_consistency(fact: DataFrame, key: str = "inspection_type") -> DataFrame:
+    """Graded visits (A, B or C, with a score) per ``key``, and how many carry
+    a grade outside the score band of that grade."""
+    in_band = None
+    for grade, low, high in GRADE_BANDS:
+        cond = (F.col("grade") == grade) & (F.col("score") >= low)
+        if high is not None:
+            cond = cond & (F.col("score") <= high)
+        in_band = cond if in_band is None else in_band | cond
+    graded = fact.where(F.col("grade").isin(*[g for g, _, _ in GRADE_BANDS]) & F.col("score").isNotNull())
+    return (graded.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("graded_visits"), F.count_if(~in_band).alias("inconsistent_visits"))
+            .withColumn("inconsistent_share", F.col("inconsistent_visits") / F.col("graded_visits")))

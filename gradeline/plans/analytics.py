@@ -132,6 +132,15 @@ VIOLATION_CODE_RANKING_SQL = (
     "CAST(row_number() OVER (ORDER BY count(*) DESC, violation_code) AS INTEGER) AS rank "
     "FROM silver WHERE violation_code IS NOT NULL AND inspection_date IS NOT NULL GROUP BY violation_code"
 )
+_IN_BAND = " OR ".join(
+    f"(grade = '{g}' AND score >= {lo}" + (f" AND score <= {hi})" if hi is not None else ")")
+    for g, lo, hi in analytics.GRADE_BANDS)
+GRADE_SCORE_CONSISTENCY_SQL = (
+    f"WITH {GOLD_CTES} SELECT inspection_type, count(*) AS graded_visits, "
+    f"count(*) FILTER (WHERE NOT ({_IN_BAND})) AS inconsistent_visits, "
+    f"CAST(count(*) FILTER (WHERE NOT ({_IN_BAND})) AS DOUBLE) / count(*) AS inconsistent_share "
+    "FROM fact WHERE grade IN ('A', 'B', 'C') AND score IS NOT NULL GROUP BY inspection_type"
+)
 BOROUGH_MONTHLY_TREND_SQL = (
     f"WITH {GOLD_CTES}, m AS (SELECT boro, {_YM} AS year_month, avg(score) AS avg_score, count(*) AS inspection_count "
     f"FROM visits WHERE score IS NOT NULL AND boro IN ({_BOROUGH_LIST}) GROUP BY boro, year_month "
@@ -272,3 +281,8 @@ def grade_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants ranked by the modelled chance of a critical citation next visit."""
     return learning.critical_risk(gold(spark, data_dir).fact)
+
+
+def grade_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded visits per inspection type whose grade falls outside its score band."""
+    return analytics.grade_score_consistency(outcomes(spark, data_dir).fact)
