@@ -166,8 +166,10 @@ def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen counts over the raw citations; also written as CSV."""
     metrics = quality.raw_profile(read_citations(spark, data_dir))
     path = job_path(spark, "raw_profile", data_dir, "profile_metrics")
-    metrics.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return metrics
+    metrics.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    # The written file holds the metrics in order; reading it back avoids computing them twice.
+    return (spark.read.schema("metric string, value string, status string, description string")
+            .option("header", True).option("escape", '"').csv(path))
 
 
 def null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
