@@ -18,7 +18,7 @@ from gradeline.plans.reports import _MIX
 from gradeline.plans.silver import SILVER_CTES, cleaned_select, na_select
 from gradeline.session import job_path
 from gradeline.sources import feed
-from gradeline.sources.tables import read_table, write_and_reload
+from gradeline.sources.tables import materialize, read_table, write_and_reload
 
 _FIELDS = feed.FEED_FIELDS
 _TEXT_FIELDS = [f for f in _FIELDS if f != "location"]
@@ -168,20 +168,34 @@ def resumable_feed_ingest(spark: SparkSession, pages: DataFrame, table: str, pag
     pending = usable.join(done, on=list(feed.PAGE_KEY), how="left_anti") if done is not None else usable
     if done is None:
         feed.require_feed_columns(feed.record_objects(feed.usable_fetches(pages)))
-    # Only page names and fetch ids come to the driver, to plan the commits;
-    # bodies stay on the executors.
-    plan = sorted((r[0], r[1], r[2]) for r in pending.select(*feed.PAGE_KEY, "page_id").collect())
+    pending = materialize(pending, "pending_pages")
+    # Commits are planned a group of feed days at a time, groups holding about
+    # pages_per_commit pages: only page counts per day and then one group's
+    # page names and fetch ids come to the driver; bodies stay on the executors.
+    counts = pending.groupBy("increment_date").count().orderBy("increment_date").collect()
+    groups, current, size = [], [], 0
+    for day, n in counts:
+        if current and size + n > pages_per_commit:
+            groups.append(current)
+            current, size = [], 0
+        current.append(day)
+        size += n
+    if current:
+        groups.append(current)
     commits = 0
-    for start in range(0, len(plan), pages_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        batch = plan[start:start + pages_per_commit]
-        fetches = pages.where(F.col("page_id").isin([p[2] for p in batch]))
-        rows = feed.records_from_objects(feed.record_objects(fetches))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*feed.PAGE_KEY).parquet(table))
-        _mark_committed(spark, progress, [p[:2] for p in batch])
-        commits += 1
+    for days in groups:
+        plan = sorted((r[0], r[1], r[2]) for r in pending.where(F.col("increment_date").isin(days))
+                      .select(*feed.PAGE_KEY, "page_id").collect())
+        for start in range(0, len(plan), pages_per_commit):
+            if stop_after_commits is not None and commits >= stop_after_commits:
+                return read_resumable_table(spark, table)
+            batch = plan[start:start + pages_per_commit]
+            fetches = pages.where(F.col("page_id").isin([p[2] for p in batch]))
+            rows = feed.records_from_objects(feed.record_objects(fetches))
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*feed.PAGE_KEY).parquet(table))
+            _mark_committed(spark, progress, [p[:2] for p in batch])
+            commits += 1
     return read_resumable_table(spark, table)
 
 
