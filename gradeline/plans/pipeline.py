@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gradeline.operators import cleaning, modelling, quality, reports
@@ -144,7 +143,7 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str) -> list[StageRes
 
     def read_raw() -> DataFrame:
         text = csv_layer.read_raw_csv(spark, paths["raw"], raw_columns)
-        return _restore_raw_types(text, raw.schema)
+        return csv_layer.restore_types(text, raw.schema)
 
     def ingest() -> int:
         csv_layer.write_raw_csv(raw, paths["raw"])
@@ -185,21 +184,6 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str) -> list[StageRes
     return results
 
 
-def _restore_raw_types(text: DataFrame, schema: StructType) -> DataFrame:
-    """Cast text read from the CSV layer back to the raw table's types
-    (row_id as bigint, nested values parsed from JSON)."""
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if f.dataType.typeName() in ("struct", "array", "map"):
-            cols.append(F.from_json(c, f.dataType).alias(f.name))
-        elif f.dataType.typeName() != "string":
-            cols.append(c.cast(f.dataType).alias(f.name))
-        else:
-            cols.append(c)
-    return text.select(cols)
-
-
 def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five stages end to end on the current snapshot and report each."""
     root = job_path(spark, "daily_full_refresh", data_dir)

@@ -93,3 +93,18 @@ def read_raw_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str]
     from gradeline.operators.cleaning import apply_na_tokens
 
     return infer_types(apply_na_tokens(read_raw_csv(spark, path, columns)))
+
+
+def restore_types(text: DataFrame, schema: StructType) -> DataFrame:
+    """Cast text read back from the CSV layer to the types of ``schema``:
+    nested values are parsed from their JSON text, other types are cast."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() in ("struct", "array", "map"):
+            cols.append(F.from_json(c, f.dataType).alias(f.name))
+        elif f.dataType.typeName() != "string":
+            cols.append(c.cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c)
+    return text.select(cols)

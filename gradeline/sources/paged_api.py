@@ -206,16 +206,15 @@ def download_to_raw(spark: SparkSession, source: str, root: str, **options) -> D
 
     from gradeline.sources import csv_layer, feed
 
-    pages = read_pages(spark, source, **options)
+    from gradeline.sources.tables import materialize
+
+    # Stored once, so each page is requested once however many outputs follow.
+    pages = materialize(read_pages(spark, source, **options), "downloaded_pages")
     ok = pages.where(F.col("error").isNull())
     parsed = F.from_json("record", feed.RECORD_SCHEMA).alias("_r")
     rows = ok.select("page", "page_offset", "record_pos", parsed).select(
         "page", "page_offset", "record_pos", *[F.col(f"_r.{c}").alias(c) for c in feed.FEED_FIELDS])
-    pages.where(F.col("error").isNotNull()).select("page", "page_offset", "error") \
-        .write.mode("overwrite").parquet(f"{root}/failed_pages")
+    (pages.where(F.col("error").isNotNull()).select("page", "page_offset", "error")
+     .write.mode("overwrite").parquet(f"{root}/failed_pages"))
     csv_layer.write_raw_csv(rows, f"{root}/raw_csv")
-    text = csv_layer.read_raw_csv(spark, f"{root}/raw_csv", rows.columns)
-    return text.select(*[F.col(c).cast(t).alias(c) if c in ("page_offset", "record_pos") else
-                         (F.from_json(c, feed.LOCATION_TYPE).alias(c) if c == "location" else F.col(c))
-                         for c, t in (("page", None), ("page_offset", "bigint"), ("record_pos", "int"),
-                                      *[(f, None) for f in feed.FEED_FIELDS])])
+    return csv_layer.restore_types(csv_layer.read_raw_csv(spark, f"{root}/raw_csv", rows.columns), rows.schema)
