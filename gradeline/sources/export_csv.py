@@ -3,9 +3,9 @@
 The chunks of one file, in ``chunk_no`` order, concatenate to a CSV file, and
 every chunk holds whole records (chunk 0 starts with the header). Each chunk
 is therefore parsed on its own by the executors; record numbers are placed
-with a running count over the chunks of a file, and fields are matched to the
-file's header by name, so the columns of different files may come in any
-order.
+with a running count over one small row per chunk, and fields are matched to
+the file's header by name, so the columns of different files may come in any
+order. A large file is spread over as many tasks as it has chunks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from gradeline.functions import WHITESPACE_CLASS, na_to_null
+from gradeline.sources.tables import materialize
 
 # Normalised export columns, in output order.
 EXPORT_COLUMNS = (
@@ -57,15 +58,20 @@ def normalised_header(c: Column) -> Column:
 def parse_export_chunks(chunks: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """One row per data record: file_name, line_no (1-based record number
     after the header) and the named fields as text, NA tokens as null."""
-    parsed = chunks.select("file_name", "chunk_no", _csv_records_udf()("content").alias("_records"))
+    # Parsed once and stored: the Python parser runs a single time per chunk.
+    parsed = materialize(chunks.select("file_name", "chunk_no", _csv_records_udf()("content").alias("_records")),
+                         "parsed_chunks")
     header_first = F.col("chunk_no") == 0
     data_count = F.size("_records") - F.when(header_first, 1).otherwise(0)
+    # Record numbers: a running count over narrow (file, chunk, count) rows.
     per_file = Window.partitionBy("file_name").orderBy("chunk_no").rowsBetween(Window.unboundedPreceding, -1)
-    placed = parsed.withColumn("_before", F.coalesce(F.sum(data_count).over(per_file), F.lit(0)))
+    offsets = (parsed.select("file_name", "chunk_no", data_count.alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0))).drop("_n"))
     headers = (parsed.where(header_first)
                .select("file_name", normalised_header(F.col("_records")[0]).alias("_header")))
-    records = (placed.select("file_name", "chunk_no", "_before", F.posexplode("_records").alias("_pos", "_fields"))
-               .where(~(F.col("_pos") == 0) | (F.col("chunk_no") != 0))
+    records = (parsed.select("file_name", "chunk_no", F.posexplode("_records").alias("_pos", "_fields"))
+               .where((F.col("_pos") != 0) | (F.col("chunk_no") != 0))
+               .join(offsets, ["file_name", "chunk_no"])
                .withColumn("line_no", (F.col("_before") + F.col("_pos")
                                        + F.when(F.col("chunk_no") == 0, 0).otherwise(1)).cast("bigint")))
     joined = records.join(headers, "file_name", "left")
