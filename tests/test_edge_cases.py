@@ -153,3 +153,34 @@ def test_csv_type_inference(spark):
     out = infer_types(df)
     assert dict(out.dtypes) == {"i": "bigint", "d": "double", "s": "string", "e": "string"}
     assert [tuple(r) for r in out.collect()] == [(1, 1.5, "a", None), (2, 2.0, "1", None), (None, 3.0, None, None)]
+
+
+def test_header_normalisation_runs_before_region_drop(spark):
+    df = spark.createDataFrame([("Thai", "1")], ["  CUISINE  DESCRIPTION ", ":@computed_region_f5dn_yrer"])
+    out = cleaning.drop_computed_columns(cleaning.normalise_columns(df))
+    assert out.columns == ["cuisine_description"]
+
+
+def test_clashing_headers_fail(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a", "b")], ["Zip Code", "zip code"])
+    with pytest.raises(ValueError, match="clash"):
+        cleaning.normalise_columns(df)
+
+
+def test_feed_ingest_names_missing_keys(spark):
+    import json
+
+    import pytest
+
+    from gradeline.sources import feed
+
+    # Made-up feed fetch whose records lack the score and grade keys.
+    body = json.dumps([{"camis": "1", "dba": "X", "boro": "Queens", "inspection_date": "2025-01-01"}])
+    pages = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 2), "u", dt.date(2025, 1, 2), 0, 10, 200, body)],
+        "page_id long, fetched_at timestamp_ntz, endpoint string, increment_date date, request_offset long, "
+        "page_size int, status int, body string")
+    with pytest.raises(ValueError, match="missing columns: score, grade"):
+        feed.require_feed_columns(feed.record_objects(feed.usable_fetches(pages)))
