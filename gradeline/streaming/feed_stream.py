@@ -189,7 +189,8 @@ _VISIT_COLS = StructType([
 def run_visit_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Visit rows maintained as records stream in; the first non-null values
     follow delivery order. Also keeps a per-borough running sum of visit
-    scores, updated by the change of each updated visit."""
+    scores, updated by the change of each updated visit (its new state minus
+    its previous published state)."""
     order = feed.delivery_order()
     kept = _cleaned_stream(spark, root).where(
         F.col("camis").isNotNull() & F.col("inspection_date").isNotNull() & F.col("inspection_type").isNotNull())
@@ -202,11 +203,14 @@ def run_visit_rollup(spark: SparkSession, root: str) -> DataFrame:
 
     def step(updates: DataFrame, batch_id: int) -> None:
         spark_ = updates.sparkSession
-        before = latest_per_key(read_published(spark_, visits_dir, _VISIT_COLS, before=batch_id),
-                                list(modelling.VISIT_KEY))
-        new = updates.select(*modelling.VISIT_KEY, F.col("score").alias("_s"), F.col("_boro").alias("_b"))
-        old = before.select(*modelling.VISIT_KEY, F.col("score").alias("_s"), F.col("_boro").alias("_b"))
-        changed = old.join(new.select(*modelling.VISIT_KEY), on=list(modelling.VISIT_KEY), how="left_semi")
+        updates = updates.persist()
+        key = list(modelling.VISIT_KEY)
+        new = updates.select(*key, F.col("score").alias("_s"), F.col("_boro").alias("_b"))
+        # Earlier states of just the visits this batch updates: the log is cut
+        # to those keys before the latest row per key is taken.
+        history = read_published(spark_, visits_dir, _VISIT_COLS, before=batch_id)
+        touched = history.join(new.select(*key), on=key, how="left_semi")
+        changed = latest_per_key(touched, key).select(*key, F.col("score").alias("_s"), F.col("_boro").alias("_b"))
         deltas = (new.select("_b", F.when(F.col("_s").isNotNull(), 1).otherwise(0).alias("_n"), "_s")
                   .unionByName(changed.select("_b", F.when(F.col("_s").isNotNull(), -1).otherwise(0).alias("_n"),
                                               (-F.col("_s")).alias("_s")))
@@ -215,6 +219,7 @@ def run_visit_rollup(spark: SparkSession, root: str) -> DataFrame:
                   .agg(F.sum("_n").alias("visits"), F.sum("_s").alias("score_sum")))
         publish_batch(updates, visits_dir, batch_id)
         publish_batch(deltas, deltas_dir, batch_id)
+        updates.unpersist()
 
     _run_aggregate(spark, root, "visits", agg, step)
     return visit_table(spark, root)
