@@ -16,7 +16,7 @@ from gradeline.operators import cleaning, modelling, quality, reports
 from gradeline.plans.layers import Gold
 from gradeline.session import job_path
 from gradeline.sources import csv_layer
-from gradeline.sources.tables import read_citations, write_and_reload, write_parquet
+from gradeline.sources.tables import read_citations, table_path, write_and_reload, write_parquet
 
 GOLD_TABLES = ("fact_inspections", "dim_restaurant", "dim_cuisine", "dim_date")
 REPORTS = ("borough_summary", "cuisine_summary", "worst_restaurants", "rolling_trend", "cuisine_risk_top15")
@@ -127,8 +127,9 @@ class RefreshFailed(RuntimeError):
         self.report = report
 
 
-def run_refresh(spark: SparkSession, raw: DataFrame, root: str) -> list[StageResult]:
+def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int | None = None) -> list[StageResult]:
     """Run the five stages in order below ``root``; stop at the first failure.
+    ``raw_rows``, when known, is the row count of ``raw``.
 
     ingest writes the raw CSV layer; profile writes the raw profile; silver
     cleans the raw layer into Parquet; gold writes the star schema; expose
@@ -147,8 +148,8 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str) -> list[StageRes
 
     def ingest() -> int:
         csv_layer.write_raw_csv(raw, paths["raw"])
-        # The writer keeps every row; the source count comes from Parquet footers.
-        return raw.count()
+        # The writer keeps every row, so the source's row count is the count written.
+        return raw_rows if raw_rows is not None else raw.count()
 
     def profile() -> int:
         metrics = quality.raw_profile(read_raw())
@@ -188,7 +189,9 @@ def daily_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five stages end to end on the current snapshot and report each."""
     root = job_path(spark, "daily_full_refresh", data_dir)
     try:
-        results = run_refresh(spark, read_citations(spark, data_dir), root)
+        # Parquet footers give the source row count without reading the rows.
+        rows = spark.read.parquet(table_path(data_dir, "citations")).count()
+        results = run_refresh(spark, read_citations(spark, data_dir), root, raw_rows=rows)
     except RefreshFailed as failure:
         _stage_table(spark, failure.report).coalesce(1).write.mode("overwrite").parquet(f"{root}/stage_report")
         raise
