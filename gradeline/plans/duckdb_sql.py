@@ -1,7 +1,7 @@
-"""DuckDB SQL fragments for the reference queries that sit beside each job.
+"""DuckDB SQL fragments for the SQL definitions that sit beside each job.
 
 The fragments restate the cleaning rules in DuckDB's dialect (RE2 regexes,
-``TRY_CAST``), so a job and its reference SQL are independent computations
+``TRY_CAST``), so a job and its SQL definition are independent computations
 of the same definition.
 """
 
