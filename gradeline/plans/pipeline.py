@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -142,9 +143,15 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
         "silver": f"{root}/silver/citations", "gold": f"{root}/gold", "reports": f"{root}/reports",
     }
 
+    parsed: list[DataFrame] = []
+
     def read_raw() -> DataFrame:
-        text = csv_layer.read_raw_csv(spark, paths["raw"], raw_columns)
-        return csv_layer.restore_types(text, raw.schema)
+        # The profile and Silver stages both read the raw layer: it is parsed
+        # once and kept (memory, then disk; lost blocks are re-read from the files).
+        if not parsed:
+            text = csv_layer.read_raw_csv(spark, paths["raw"], raw_columns)
+            parsed.append(csv_layer.restore_types(text, raw.schema).persist(StorageLevel.MEMORY_AND_DISK))
+        return parsed[0]
 
     def ingest() -> int:
         csv_layer.write_raw_csv(raw, paths["raw"])
@@ -156,10 +163,6 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
         metrics.coalesce(1).write.mode("overwrite").option("header", True).csv(paths["profile"])
         return spark.read.option("header", True).csv(paths["profile"]).count()
 
-    def silver() -> int:
-        write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
-        return spark.read.parquet(paths["silver"]).count()
-
     def gold() -> int:
         return write_star_schema(spark.read.parquet(paths["silver"]), paths["gold"], count="fact_inspections")
 
@@ -168,6 +171,14 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
         counts = publish_reports(tables["fact_inspections"], tables["dim_restaurant"], paths["reports"], count=True)
         return sum(counts[n] for n in ("borough_summary", "cuisine_summary", "worst_restaurants"))
 
+    def silver() -> int:
+        try:
+            write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
+        finally:
+            for df in parsed:
+                df.unpersist()
+        return spark.read.parquet(paths["silver"]).count()
+
     steps = dict(zip(STAGES, (ingest, profile, silver, gold, expose)))
     results: list[StageResult] = []
     failed: tuple[str, Exception] | None = None
