@@ -172,13 +172,14 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
         return sum(counts[n] for n in ("borough_summary", "cuisine_summary", "worst_restaurants"))
 
     def silver() -> int:
-        try:
-            write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
-        finally:
-            for df in parsed:
-                df.unpersist()
+        write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
+        release()
         return spark.read.parquet(paths["silver"]).count()
 
+    def release() -> None:
+        while parsed:
+            parsed.pop().unpersist()
+
     steps = dict(zip(STAGES, (ingest, profile, silver, gold, expose)))
     results: list[StageResult] = []
     failed: tuple[str, Exception] | None = None
@@ -191,6 +192,7 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
         except Exception as exc:
             failed = (name, exc)
             results.append(StageResult(name, "failed"))
+    release()
     if failed is not None:
         raise RefreshFailed(f"refresh failed at stage {failed[0]}: {failed[1]}", results) from failed[1]
     return results
