@@ -4,7 +4,7 @@ Passages are compared in a latent space: a randomised singular value
 decomposition of the benchmark's TF-IDF passages, weighted by how many corpus
 documents hold each term. Document passages close to a benchmark passage are
 candidates. A candidate counts if most of the item's words follow in the same
-order, or about half of them do and the item's answer is there too.
+order, or well over half of them do and the item's answer is there too.
 """
 
 from __future__ import annotations
@@ -27,11 +27,15 @@ DOCUMENT_STRIDE = 8
 LATENT_SIZE = 256
 POWER_PASSES = 2
 MIN_COSINE = 0.5
-#: Least share of a passage's weight on benchmark terms; others can't be close.
-MIN_KNOWN_WEIGHT = 0.2
+#: A passage is placed only if this many of some twelve words in a row are
+#: benchmark terms, as in any copy or light rewording.
+SPAN_WORDS, SPAN_KNOWN = 12, 9
+#: Least weight of a term as a share of the greatest. The rare words of an item
+#: that leaked into many documents look common, yet they must still count.
+MIN_WEIGHT = 0.3
 #: Share of an item's words found in order: enough alone, and with the answer.
 CLEAR_OVERLAP = 0.8
-REWORDED_OVERLAP = 0.5
+REWORDED_OVERLAP = 0.6
 #: Items compared in one pass over the corpus, which bounds what is broadcast.
 BLOCK_ITEMS = 5_000
 _WORD = re.compile(r"\w+")
@@ -144,12 +148,12 @@ class LeakFinder:
         if not words:
             return
         numbers = self.space.numbers(words)
-        weight = self.space.weights[numbers] ** 2
-        known = np.where(numbers < len(self.space.terms), weight, 0)
+        known = np.r_[0, np.cumsum(numbers < len(self.space.terms))]
+        span, passage = min(SPAN_WORDS, len(words)), min(PASSAGE_WORDS, len(words))
+        dense = np.r_[0, np.cumsum(known[span:] - known[:-span] >= min(SPAN_KNOWN, 3 * span / 4))]
         starts = np.arange(0, max(1, len(words) - PASSAGE_WORDS + DOCUMENT_STRIDE), DOCUMENT_STRIDE)
-        stops = np.minimum(starts + PASSAGE_WORDS, len(words))
-        sums = lambda values: (total := np.r_[0, np.cumsum(values)])[stops] - total[starts]
-        starts = starts[sums(known) >= np.maximum(MIN_KNOWN_WEIGHT * sums(weight), 1e-12)]
+        ends = np.minimum(starts + passage - span + 1, len(dense) - 1)
+        starts = starts[dense[ends] > dense[np.minimum(starts, ends)]]
         best: dict[tuple[int, int], float] = {}
         for block in range(0, len(starts), 1_024):
             chosen = starts[block:block + 1_024]
@@ -162,7 +166,7 @@ class LeakFinder:
             item = self.items[i]
             around = words[max(0, start - len(item.words)):start + PASSAGE_WORDS + len(item.words)]
             overlap = common_length(item.words, around) / len(item.words)
-            answered = common_length(item.answer, around) == len(item.answer)
+            answered = f" {' '.join(item.answer)} " in f" {' '.join(around)} "
             if overlap >= CLEAR_OVERLAP or overlap >= REWORDED_OVERLAP and answered:
                 found[i] = max(found.get(i, (0.0, 0.0, False)), (overlap, cosine, answered))
         for i, (overlap, cosine, answered) in found.items():
@@ -195,7 +199,8 @@ def _block_leaks(docs: DataFrame, part: DataFrame) -> DataFrame:
     items = [item for item in items if item.words]
     terms = {word: i for i, word in enumerate(sorted({word for item in items for word in item.words}))}
     n, counts = _document_counts(docs, terms)
-    weights = np.log((n + 1) / np.r_[counts + 1, 1]).astype(np.float32) + np.float32(0.01)
+    greatest = np.log(n + 2)
+    weights = np.maximum(greatest - np.log(np.r_[counts + 1, 1]), MIN_WEIGHT * greatest).astype(np.float32)
     finder = None
     if items:
         finder = LeakFinder(latent_space(part, terms, weights), items)

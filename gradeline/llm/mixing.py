@@ -12,7 +12,6 @@ sums anew in every iteration. Whole copies then follow from the rates.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +22,7 @@ from gradeline.llm.common import WorkTables
 #: How firmly language shares give way to source targets, which always hold.
 LANG_SLACK = 0.1
 TOLERANCE = 1e-3
+FREE_TURNS = 6
 #: Copies are rounded in runs of about this many documents of equal size.
 ROUNDING_RUN = 100_000
 
@@ -56,8 +56,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
         limit, F.coalesce(common * F.col("weight"), limit))).select("source", "source_size", "target")
 
 
-def _newton_steps(cells: DataFrame, max_copies: int) -> DataFrame:
-    """One Newton step for every language, then one for every source."""
+def _newton_steps(cells: DataFrame, max_copies: int, turn: int) -> DataFrame:
+    """One Newton step for every language, then one for every source.
+
+    After ``FREE_TURNS`` the languages' steps are halved each time. Where the
+    limit on copies makes them swing, they so come to rest, and the sources'
+    steps settle on their targets.
+    """
     rate = F.least(F.lit(float(max_copies)), F.exp(F.col("a") + F.col("b")))
     taken = F.col("words") * rate
     free = F.when(rate < max_copies, taken).otherwise(0.0)
@@ -70,15 +75,21 @@ def _newton_steps(cells: DataFrame, max_copies: int) -> DataFrame:
         cells
         .withColumn("pull", F.col("lang_target") - F.sum(taken).over(lang) - slack * F.col("b"))
         .withColumn("curve", F.sum(free).over(lang) + slack)
-        .withColumn("lang_step", bounded(lang_step)).withColumn("b", F.col("b") + F.col("lang_step"))
+        .withColumn("lang_step", bounded(lang_step) * 0.5 ** max(0, turn - FREE_TURNS))
+        .withColumn("b", F.col("b") + F.col("lang_step"))
         .withColumn("taken", F.sum(taken).over(source)).withColumn("free", F.sum(free).over(source))
         .withColumn("source_step", bounded(source_step)).withColumn("a", F.col("a") + F.col("source_step"))
         .drop("pull", "curve", "taken", "free"))
 
 
+def _full(max_copies: int) -> Column:
+    return F.col("target") >= F.col("source_size") * (max_copies * (1 - 1e-9))
+
+
 def balanced_rates(words: DataFrame, targets: DataFrame, tables: WorkTables, max_copies: int) -> DataFrame:
-    """The ``rate`` of each ``source`` and ``lang``, given their ``words``."""
-    targets = targets.withColumnRenamed("source", "target_source")
+    """The ``rate`` of each ``source`` and ``lang``, given their ``words``.
+    Sources whose target takes all they may give are left out."""
+    targets = targets.where(~_full(max_copies)).withColumnRenamed("source", "target_source")
     cells = (
         words.where("words > 0")
         .join(targets, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
@@ -86,7 +97,7 @@ def balanced_rates(words: DataFrame, targets: DataFrame, tables: WorkTables, max
         .withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}))
     turn = 0
     while True:
-        cells = tables.store(_newton_steps(cells, max_copies), f"cells-{turn}")
+        cells = tables.store(_newton_steps(cells, max_copies, turn), f"cells-{turn}")
         if turn:
             tables.drop(f"cells-{turn - 1}")
         moved = cells.agg(F.max(F.greatest(F.abs("lang_step"), F.abs("source_step")))).first()[0]
@@ -138,10 +149,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
         same = [left[key].eqNullSafe(renamed[f"_{key}"]) for key in keys]
         return left.join(renamed, same, "left").drop(*(f"_{key}" for key in keys))
 
-    rated = matched(matched(counts, rates, "source", "lang"), targets, "source").fillna(1.0, ["rate"])
+    rated = matched(matched(counts, rates, "source", "lang"), targets, "source").withColumn(
+        "rate", F.when(_full(max_copies), float(max_copies)).otherwise(F.coalesce("rate", F.lit(1.0))))
     shared = rated.withColumn("share", F.lit(None).cast("double")).schema
     classes = tables.store(rated.groupBy("source").applyInPandas(
-        partial(whole_copies, max_copies=max_copies), shared), "classes")
+        lambda group: whole_copies(group, max_copies), shared), "classes")
     keyed = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", "size")
     placed = matched(keyed, classes, "source", "lang", "size").withColumn(
         "run", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / ROUNDING_RUN)))

@@ -8,6 +8,8 @@ where the parts that complete a credential stand close by.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,17 +24,19 @@ class Kind(NamedTuple):
     least: int
     #: The group whose length must reach ``least``.
     group: int = 0
+    #: Every match holds one of these; texts without them need no search.
+    needs: tuple[str, ...] = ()
 
 
 STRONG = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
-    Kind("access", r"AKIA[A-Z0-9]+", 16),
-    Kind("hex", r"[0-9a-f]+", 32),
+    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2, (":", "=")),
+    Kind("access", r"AKIA[A-Z0-9]{12,}", 16, 0, ("AKIA",)),
+    Kind("hex", r"[0-9a-f]{32,}", 32),
 )
 WEAK = (
-    Kind("login", r"""(?i)\b(?:user|username|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]+""", 6),
-    Kind("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", 20),
-    Kind("endpoint", r"""(?i)\b(?:https?|postgres|mysql|redis|amqp|mongodb)://[^\x20\x09-\x0D"'<>]+""", 10),
+    Kind("login", r"""(?i)\b(?:user|username|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]+""", 6, 0, (":", "=")),
+    Kind("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}", 20),
+    Kind("endpoint", r"""(?i)\b(?:https?|postgres|mysql|redis|amqp|mongodb)://[^\x20\x09-\x0D"'<>]+""", 10, 0, ("://",)),
 )
 KINDS = (*STRONG, *WEAK)
 SECRETS, IDENTIFIERS = ("assign", "hex", "opaque"), ("access", "login")
@@ -53,6 +57,8 @@ def _found(text: Column, number: int, kind: Kind) -> Column:
              >= kind.least).alias("valid"))))
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    if kind.needs:
+        matches = F.when(reduce(or_, map(text.contains, kind.needs)), matches)
     return F.coalesce(let(matches, placed), F.array())
 
 
