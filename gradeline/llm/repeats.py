@@ -13,8 +13,8 @@ least 32-byte name, its anchor. Equal windows have equal anchors. Then
    drops out;
 2. the rest are told apart by the whole stretch of text that their windows
    cover; a stretch that occurred before is a repeat from end to end;
-3. where one name stands in different stretches, the windows themselves are
-   named and sorted, and all but the first of each name are repeats.
+3. where one name stands in different stretches, the stretches are gathered by
+   that name and their windows compared; all but the first of each are repeats.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeline.llm.common import WorkTables
@@ -33,6 +33,7 @@ ANCHOR_BYTES = 32
 #: Bytes handled at once; positions within a piece fit the low 24 bits.
 PIECE_BYTES = 1 << 22
 BATCH_ROWS = 50_000
+KEYS = ["id", "tie"]
 _POSITION = np.uint64((1 << 24) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -77,14 +78,14 @@ def _text_bytes(column: pa.Array) -> Iterator[bytes]:
     return ((text.as_py() or "").encode() for text in column)
 
 
-def _in_batches(found: Iterable[tuple], key: pa.Array, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    """Batches of ``key`` and ``columns`` from a row number and arrays per item."""
+def _in_batches(found: Iterable[tuple], rows: pa.RecordBatch, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``rows``' keys and ``columns`` from a row number and arrays per item."""
     waiting, size = [], 0
 
     def batch() -> pa.RecordBatch:
-        rows, *arrays = (np.concatenate(part) for part in zip(*waiting))
-        return pa.RecordBatch.from_arrays(
-            [key.take(pa.array(rows)), *map(pa.array, arrays)], ["key", *columns])
+        numbers, *arrays = (np.concatenate(part) for part in zip(*waiting))
+        keys = rows.select(KEYS).take(pa.array(numbers))
+        return pa.RecordBatch.from_arrays([*keys.columns, *map(pa.array, arrays)], [*KEYS, *columns])
 
     for row, *arrays in found:
         waiting.append((np.full(len(arrays[0]), row), *arrays))
@@ -107,13 +108,18 @@ def _covered(spans: list[dict], size: int) -> tuple[int, list[tuple[int, int]]]:
     return runs, [*gaps, (end, size)]
 
 
-def _row_key() -> Column:
+def _keyed(docs: DataFrame) -> DataFrame:
     """Rows are ordered by ``doc_id``, null first; rows that share an id by text."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"))
+    return docs.select(F.col("doc_id").cast("long").alias("id"), F.hash("text").alias("tie"), "text")
+
+
+def _with_text(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    same = keyed["id"].eqNullSafe(found["id"]) & (keyed["tie"] == found["tie"])
+    return keyed.join(found, same, how).drop(found["id"], found["tie"])
 
 
 def repeated_spans(docs: DataFrame, tables: WorkTables, length: int) -> DataFrame:
-    """Spans ``start``, ``stop`` (bytes) of each row ``key`` that occur earlier."""
+    """Spans ``start``, ``stop`` (bytes) of each row that occur earlier."""
     if length < 2 * ANCHOR_BYTES:
         raise ValueError(f"length must be {2 * ANCHOR_BYTES} or more")
 
@@ -128,54 +134,49 @@ def repeated_spans(docs: DataFrame, tables: WorkTables, length: int) -> DataFram
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _in_batches(
-                anchors_of(batch["text"]), batch["key"], ["name", "stretch", "start", "windows"])
+                anchors_of(batch["text"]), batch, ["name", "stretch", "start", "windows"])
 
-    keyed = docs.select(_row_key().alias("key"), "text")
-    key_type = "struct<id: long, text_hash: long>"
+    keyed = _keyed(docs)
     positions = keyed.mapInArrow(
-        anchor_rows, f"key {key_type}, name long, stretch long, start long, windows long")
+        anchor_rows, "id long, tie int, name long, stretch long, start long, windows long")
     by_name = Window.partitionBy("name")
-    in_stretch = Window.partitionBy("name", "stretch").orderBy("key", "start")
+    in_stretch = Window.partitionBy("name", "stretch").orderBy(*KEYS, "start")
     ranked = tables.store(
         positions.repartition("name")
         .withColumns({"turn": F.rank().over(in_stretch),
                       "least": F.min("stretch").over(by_name),
                       "most": F.max("stretch").over(by_name)})
         .where("turn > 1 or least != most")
-        .select("key", "start", "windows", (F.col("turn") > 1).alias("repeated")), "ranked")
+        .select(*KEYS, "name", "start", "windows", (F.col("turn") > 1).alias("repeated")), "ranked")
 
-    def windows_of(texts: pa.Array, parts: pa.Array) -> Iterator[tuple]:
+    def stretches_of(texts: pa.Array, parts: pa.Array) -> Iterator[tuple]:
         for data, (row, found) in zip(_text_bytes(texts), enumerate(parts)):
-            for part in found.as_py():
-                starts = np.arange(part["start"], part["start"] + part["windows"])
-                digests = b"".join(
-                    xxhash.xxh3_128_digest(data[s:s + length]) for s in starts.tolist())
-                halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
-                yield row, halves[:, 0], halves[:, 1], starts
-
-    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names, starts, counts = zip(*((p["name"], p["start"], p["windows"]) for p in found.as_py()))
+            cut = np.array([data[s:s + n + length - 1] for s, n in zip(starts, counts)], object)
+            yield row, np.array(names), np.array(starts), np.array(counts), cut
+
+    def stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _in_batches(
-                windows_of(batch["text"], batch["parts"]), batch["key"], ["name", "more", "start"])
+                stretches_of(batch["text"], batch["parts"]), batch, ["name", "start", "windows", "data"])
 
-    parts = ranked.where("not repeated").groupBy("key").agg(
-        F.collect_set(F.struct("start", "windows")).alias("parts"))
-    in_window = Window.partitionBy("name", "more").orderBy("key", "start")
+    parts = ranked.where("not repeated").groupBy(*KEYS).agg(
+        F.collect_set(F.struct("name", "start", "windows")).alias("parts"))
+    in_window = Window.partitionBy("name", "window").orderBy(*KEYS, "start")
+    shift = F.explode(F.sequence(F.lit(0).cast("long"), F.col("windows") - 1))
     windows = (
         _with_text(keyed, parts, "inner")
-        .mapInArrow(window_rows, f"key {key_type}, name long, more long, start long")
+        .mapInArrow(stretch_rows, "id long, tie int, name long, start long, windows long, data binary")
+        .repartition("name").select(*KEYS, "name", "start", "data", shift.alias("shift"))
+        .select(*KEYS, "name", (F.col("start") + F.col("shift")).alias("start"), F.xxhash64(
+            F.substring("data", F.col("shift").cast("int") + 1, F.lit(length))).alias("window"))
         .withColumn("turn", F.rank().over(in_window)).where("turn > 1")
-        .select("key", "start", (F.col("start") + length).alias("stop")))
+        .select(*KEYS, "start", (F.col("start") + length).alias("stop")))
     whole = ranked.where("repeated").select(
-        "key", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
+        *KEYS, "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
     return whole.union(windows)
 
 
-def _with_text(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    same = keyed["key"].eqNullSafe(found["key"])
-    return keyed.join(found, same, how).drop(found["key"])
-
-
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Each document without the bytes of strings that occur earlier.
 
@@ -186,9 +187,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     with one id and one text are the same document and get the same result.
     """
     tables = WorkTables(docs.sparkSession, "repeats")
-    spans = repeated_spans(docs, tables, length).groupBy("key").agg(
+    spans = repeated_spans(docs, tables, length).groupBy(*KEYS).agg(
         F.collect_set(F.struct("start", "stop")).alias("spans"))
-    keyed = docs.select(_row_key().alias("key"), "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,5 +204,5 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
-        _with_text(keyed, spans, "left").select(F.col("key.id").alias("doc_id"), "text", "spans")
+        _with_text(_keyed(docs), spans, "left").select(F.col("id").alias("doc_id"), "text", "spans")
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
