@@ -9,6 +9,7 @@ Spark pushes below the shuffle as a per-task group limit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -171,26 +172,19 @@ def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = 0.01) -
 
 
 def frequent_items(df: DataFrame, column: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Values of ``column`` whose frequency is at least ``support`` of the
-    non-null rows, with estimated counts, from bounded per-task summaries.
-
-    Each task keeps exact counts of its values but passes on only its
-    ``k = ceil(1 / error)`` most frequent ones; a value left out of a task's
-    list has at most 1/k of that task's rows there, so the summed estimate is
-    below the true count by at most ``error`` times all rows. Values are
-    reported when their estimate reaches ``support - error``, which keeps every
-    value at or above ``support`` and none below ``support - 2 * error``.
+    """Values of ``column`` that hold at least ``support`` of its non-null rows,
+    with estimated counts, from one pass with a bounded sketch.
+
+    The sketch tracks ``5 / error`` values, so estimates are off by less than
+    ``error`` of all rows. Values are reported from ``support - error``, which
+    keeps every value at or above ``support``.
     """
-    import math
-
-    k = math.ceil(1.0 / error)
-    rows = df.where(F.col(column).isNotNull())
-    local = rows.groupBy(F.spark_partition_id().alias("_task"), column).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("_task").orderBy(F.col("_n").desc(), F.col(column).asc())
-    kept = local.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    estimates = kept.groupBy(column).agg(F.sum("_n").cast("bigint").alias("est_count"))
-    total = rows.agg(F.count(F.lit(1)))
-    return estimates.where(F.col("est_count") >= (support - error) * total.scalar())
+    least = support - error
+    top = F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / least)}, {math.ceil(5 / error)})")
+    return (df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+            .select("_total", F.inline("_top"))
+            .where(F.col("count") >= least * F.col("_total"))
+            .select(F.col("item").alias(column), F.col("count").cast("bigint").alias("est_count")))
 
 
 # Score bands of the letter grades: A for 0-13 points, B for 14-27, C for 28 or more.

@@ -25,7 +25,7 @@ def address_key(building: Column, street: Column, zipcode: Column) -> Column:
     def norm(c: Column) -> Column:
         return F.regexp_replace(F.upper(strip(c)), r"(?U)\s+", " ")
     parts = [norm(building), norm(street), norm(zipcode)]
-    return F.when(building.isNotNull() & street.isNotNull() & zipcode.isNotNull(), F.concat_ws("|", *parts))
+    return F.when(building.isNotNull() & street.isNotNull() & zipcode.isNotNull(), F.struct(*parts))
 
 
 def star_edges(restaurants: DataFrame, node: str, link_values: dict[str, Column]) -> DataFrame:
@@ -41,13 +41,13 @@ def star_edges(restaurants: DataFrame, node: str, link_values: dict[str, Column]
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node on an edge, label = smallest node of its
     component. Intermediate labels are stored below the shared folder."""
     edges = materialize(edges, "edges")
     labels = materialize(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")),
                          "labels")
-    for _ in range(max_rounds):
+    while True:
         via_edges = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .select(F.col("src").alias("node"), "label"))
         lowered = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
@@ -59,7 +59,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def linked_groups(restaurants: DataFrame) -> DataFrame:

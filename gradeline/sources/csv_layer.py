@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gradeline.functions.parse import NUMBER_LITERAL
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -79,7 +81,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     if not text:
         return df
     checks = df.agg(*[F.struct(F.count(c).alias("n"), F.count(F.col(c).try_cast("bigint")).alias("long"),
-                               F.count(F.col(c).try_cast("double")).alias("double")).alias(f"_{i}")
+                               F.count(F.when(F.col(c).rlike(NUMBER_LITERAL), F.col(c).try_cast("double"))).alias("double")).alias(f"_{i}")
                       for i, c in enumerate(text)]).first()
     kinds = {}
     for i, c in enumerate(text):

@@ -41,6 +41,7 @@ def _csv_records_udf():
         import csv
         import io
 
+        csv.field_size_limit(2**31 - 1)
         return texts.map(lambda t: [r for r in csv.reader(io.StringIO(t, newline="")) if r])
 
     return csv_records

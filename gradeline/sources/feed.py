@@ -33,6 +33,7 @@ RECORD_SCHEMA = StructType(
     [StructField(f, StringType(), True) for f in FEED_FIELDS if f != "location"]
     + [StructField("location", LOCATION_TYPE, True)]
 )
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 REQUIRED_FIELDS = ("camis", "dba", "boro", "inspection_date", "score", "grade")
 
 
@@ -41,8 +42,10 @@ def fetch_outcome(pages: DataFrame) -> DataFrame:
     and ``_records`` (array length of a valid body) to each fetch."""
     body = F.col("body")
     length = F.json_array_length(body)
+    # Inside brackets, a body is one element exactly when all of it is one JSON value.
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(StringType()), STRICT_JSON)
     outcome = (F.when(F.col("status") != 200, F.lit("http_error"))
-               .when(F.try_parse_json(body).isNull(), F.lit("invalid_json"))
+               .when(F.coalesce(F.size(values), F.lit(0)) != 1, F.lit("invalid_json"))
                .when(length.isNull(), F.lit("not_array"))
                .otherwise(F.lit("valid")))
     return pages.withColumn("_outcome", outcome).withColumn("_records", length)

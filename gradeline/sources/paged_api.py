@@ -30,6 +30,8 @@ DEFAULT_PAGE_SIZE = 10_000
 DEFAULT_ATTEMPTS = 4
 DEFAULT_BACKOFF = 2.0
 DEFAULT_TIMEOUT = 120.0
+#: Parallel pages need one fixed row order, or rows repeat and go missing.
+ROW_ORDER = ":id"
 
 
 class PageError(RuntimeError):
@@ -46,7 +48,7 @@ class PageRequest(InputPartition):
 def http_fetch(url: str, timeout: float):
     def fetch(page: str, offset: int, limit: int) -> tuple[int, str]:
         sep = "&" if "?" in url else "?"
-        query = urllib.parse.urlencode({"$limit": limit, "$offset": offset})
+        query = urllib.parse.urlencode({"$limit": limit, "$offset": offset, "$order": ROW_ORDER})
         try:
             with urllib.request.urlopen(f"{url}{sep}{query}", timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")

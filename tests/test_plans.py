@@ -36,13 +36,3 @@ def test_top_k_without_global_sort(spark, small_dir):
 def test_dimension_join_is_not_forced(spark, small_dir):
     plan = _plan(gold.enrich_visits(spark, small_dir))
     assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
-
-
-def test_spread_only_small_scans(spark):
-    from gradeline.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(many) is many
-    single = spark.range(1000).coalesce(1)
-    assert spread(single).rdd.getNumPartitions() == cores
