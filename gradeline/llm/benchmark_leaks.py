@@ -28,8 +28,9 @@ LATENT_SIZE = 256
 POWER_PASSES = 2
 MIN_COSINE = 0.5
 #: A passage is placed only if this many of some twelve words in a row are
-#: benchmark terms, as in any copy or light rewording.
-SPAN_WORDS, SPAN_KNOWN = 12, 9
+#: telling terms: those of few items, and all terms of items without enough.
+SPAN_WORDS, SPAN_TELLING = 12, 5
+TELLING_SHARE = 0.01
 #: Least weight of a term as a share of the greatest. The rare words of an item
 #: that leaked into many documents look common, yet they must still count.
 MIN_WEIGHT = 0.3
@@ -141,6 +142,18 @@ class LeakFinder:
                     for p in _passages(space.numbers(item.words), ITEM_STRIDE)]
         self.owners = np.array([i for i, _ in passages])
         self.placed = space.place([p for _, p in passages])
+        numbers = [np.unique(space.numbers(item.words)) for item in items]
+        counts = np.bincount(np.concatenate(numbers), minlength=len(space.terms) + 1)
+        self.telling = (counts > 0) & (counts <= max(1, TELLING_SHARE * len(items)))
+        few = [n for n, item in zip(numbers, items)
+               if self._telling_spans(space.numbers(item.words)).max() < SPAN_TELLING]
+        for terms in few:
+            self.telling[terms] = True
+
+    def _telling_spans(self, numbers: np.ndarray) -> np.ndarray:
+        """Telling terms in each run of twelve words."""
+        total, span = np.r_[0, np.cumsum(self.telling[numbers])], min(SPAN_WORDS, len(numbers))
+        return total[span:] - total[:-span]
 
     def leaks(self, text: str | None) -> Iterator[tuple[int, float, float, bool]]:
         """Item, cosine, share of words in order and whether the answer is there."""
@@ -148,9 +161,8 @@ class LeakFinder:
         if not words:
             return
         numbers = self.space.numbers(words)
-        known = np.r_[0, np.cumsum(numbers < len(self.space.terms))]
         span, passage = min(SPAN_WORDS, len(words)), min(PASSAGE_WORDS, len(words))
-        dense = np.r_[0, np.cumsum(known[span:] - known[:-span] >= min(SPAN_KNOWN, 3 * span / 4))]
+        dense = np.r_[0, np.cumsum(self._telling_spans(numbers) >= min(SPAN_TELLING, span / 2))]
         starts = np.arange(0, max(1, len(words) - PASSAGE_WORDS + DOCUMENT_STRIDE), DOCUMENT_STRIDE)
         ends = np.minimum(starts + passage - span + 1, len(dense) - 1)
         starts = starts[dense[ends] > dense[np.minimum(starts, ends)]]
