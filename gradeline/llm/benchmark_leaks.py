@@ -26,7 +26,7 @@ ITEM_STRIDE = 16
 DOCUMENT_STRIDE = 8
 LATENT_SIZE = 256
 POWER_PASSES = 2
-MIN_COSINE = 0.5
+MIN_COSINE = 0.6
 #: A passage is placed only if this many of some twelve words in a row are
 #: telling terms: those of few items, and all terms of items without enough.
 SPAN_WORDS, SPAN_TELLING = 12, 5
@@ -177,6 +177,9 @@ class LeakFinder:
         for (i, start), cosine in best.items():
             item = self.items[i]
             around = words[max(0, start - len(item.words)):start + PASSAGE_WORDS + len(item.words)]
+            there = set(around)
+            if sum(word in there for word in item.words) < REWORDED_OVERLAP * len(item.words):
+                continue  # the words in order cannot be more than the words there
             overlap = common_length(item.words, around) / len(item.words)
             answered = f" {' '.join(item.answer)} " in f" {' '.join(around)} "
             if overlap >= CLEAR_OVERLAP or overlap >= REWORDED_OVERLAP and answered:
