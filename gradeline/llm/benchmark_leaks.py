@@ -4,7 +4,8 @@ Passages are compared in a latent space: a randomised singular value
 decomposition of the benchmark's TF-IDF passages, weighted by how many corpus
 documents hold each term. Document passages close to a benchmark passage are
 candidates. A candidate counts if most of the item's words follow in the same
-order, or well over half of them do and the item's answer is there too.
+order, or well over half of them do and the item's answer is there too. Texts
+and passages without that many of any item's words are passed over beforehand.
 """
 
 from __future__ import annotations
@@ -52,6 +53,11 @@ def text_words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def distinct_words(text: str | None) -> set[str]:
+    """The set of ``text_words``, found faster by dropping repeated tokens first."""
+    return set(_WORD.findall(" ".join(set((text or "").lower().split()))))
+
+
 def common_length(first: list[str], second: list[str]) -> int:
     """Length of the longest common subsequence, by bit-parallel rows."""
     places: dict[str, int] = {}
@@ -79,7 +85,7 @@ def _document_counts(docs: DataFrame, terms: dict[str, int]) -> tuple[int, np.nd
         for batch in batches:
             counts[-1] += batch.num_rows
             for text in batch["text"]:
-                counts.update(known[word] for word in known.keys() & set(text_words(text.as_py())))
+                counts.update(known[word] for word in known.keys() & distinct_words(text.as_py()))
         yield pa.RecordBatch.from_arrays(
             [pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["term", "n"])
 
@@ -142,36 +148,76 @@ class LeakFinder:
                     for p in _passages(space.numbers(item.words), ITEM_STRIDE)]
         self.owners = np.array([i for i, _ in passages])
         self.placed = space.place([p for _, p in passages])
-        numbers = [np.unique(space.numbers(item.words)) for item in items]
-        counts = np.bincount(np.concatenate(numbers), minlength=len(space.terms) + 1)
+        self.weighted = space.weights[:, None] * space.basis
+        self.numbers = [np.unique(space.numbers(item.words)) for item in items]
+        counts = np.bincount(np.concatenate(self.numbers), minlength=len(space.terms) + 1)
         self.telling = (counts > 0) & (counts <= max(1, TELLING_SHARE * len(items)))
-        few = [n for n, item in zip(numbers, items)
+        few = [n for n, item in zip(self.numbers, items)
                if self._telling_spans(space.numbers(item.words)).max() < SPAN_TELLING]
         for terms in few:
             self.telling[terms] = True
+        self.needed = np.array([REWORDED_OVERLAP * len(item.words) for item in items])
+        holders: dict[str, list[int]] = {}
+        for i, item in enumerate(items):
+            for word in item.words:
+                holders.setdefault(word, []).append(i)
+        self.holders = {word: np.array(owners) for word, owners in holders.items()}
 
     def _telling_spans(self, numbers: np.ndarray) -> np.ndarray:
         """Telling terms in each run of twelve words."""
         total, span = np.r_[0, np.cumsum(self.telling[numbers])], min(SPAN_WORDS, len(numbers))
         return total[span:] - total[:-span]
 
+    def _reachable(self, found: set[str]) -> np.ndarray:
+        """Items of which a text with the words ``found`` can hold enough."""
+        known = [self.holders[word] for word in self.holders.keys() & found]
+        there = np.bincount(np.concatenate(known), minlength=len(self.items)) if known else np.zeros(1)
+        return np.flatnonzero(there >= self.needed)
+
+    def _enough_around(self, numbers: np.ndarray, starts: np.ndarray, reachable: np.ndarray) -> np.ndarray:
+        """Whether the words around each passage could hold one of these items."""
+        enough = np.zeros(len(starts), bool)
+        wanted = np.zeros(len(self.space.terms) + 1, bool)
+        for i in reachable:
+            wanted[self.numbers[i]] = True
+            total, length = np.r_[0, np.cumsum(wanted[numbers])], len(self.items[i].words)
+            wanted[self.numbers[i]] = False
+            last = np.minimum(len(numbers), starts + PASSAGE_WORDS + length)
+            enough |= total[last] - total[np.maximum(0, starts - length)] >= self.needed[i]
+        return enough
+
+    def _place(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Unit vectors of the passages at ``starts``. Passages overlap, so each
+        stretch of ``DOCUMENT_STRIDE`` words is summed once for all of them."""
+        stretches = starts[:, None] // DOCUMENT_STRIDE + np.arange(PASSAGE_WORDS // DOCUMENT_STRIDE)
+        needed, where = np.unique(stretches, return_inverse=True)
+        places = needed[:, None] * DOCUMENT_STRIDE + np.arange(DOCUMENT_STRIDE)
+        padded = np.append(numbers, len(self.space.terms))
+        sums = self.weighted[padded[np.minimum(places, len(numbers))]].sum(axis=1)
+        placed = sums[where.reshape(stretches.shape)].sum(axis=1)
+        return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
+
     def leaks(self, text: str | None) -> Iterator[tuple[int, float, float, bool]]:
         """Item, cosine, share of words in order and whether the answer is there."""
-        words = text_words(text)
-        if not words:
+        reachable = self._reachable(distinct_words(text))
+        if not len(reachable):
             return
+        words = text_words(text)
         numbers = self.space.numbers(words)
         span, passage = min(SPAN_WORDS, len(words)), min(PASSAGE_WORDS, len(words))
         dense = np.r_[0, np.cumsum(self._telling_spans(numbers) >= min(SPAN_TELLING, span / 2))]
         starts = np.arange(0, max(1, len(words) - PASSAGE_WORDS + DOCUMENT_STRIDE), DOCUMENT_STRIDE)
         ends = np.minimum(starts + passage - span + 1, len(dense) - 1)
         starts = starts[dense[ends] > dense[np.minimum(starts, ends)]]
+        starts = starts[self._enough_around(numbers, starts, reachable)]
+        columns = np.flatnonzero(np.isin(self.owners, reachable))
         best: dict[tuple[int, int], float] = {}
         for block in range(0, len(starts), 1_024):
             chosen = starts[block:block + 1_024]
-            cosines = self.space.place([numbers[s:s + PASSAGE_WORDS] for s in chosen]) @ self.placed.T
+            # Unlike a matrix product, einsum starts no threads that compete with other tasks.
+            cosines = np.einsum("ij,kj->ik", self._place(numbers, chosen), self.placed[columns])
             for row, column in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                key = int(self.owners[column]), int(chosen[row])
+                key = int(self.owners[columns[column]]), int(chosen[row])
                 best[key] = max(best.get(key, 0.0), float(cosines[row, column]))
         found: dict[int, tuple[float, float, bool]] = {}
         for (i, start), cosine in best.items():
