@@ -362,3 +362,26 @@ def gold_key_check(fact: DataFrame, restaurants: DataFrame, cuisines: DataFrame,
         out = row if out is None else out.unionByName(row)
     return (out.orderBy("pos")
             .select("check", "violations", (F.col("violations") == 0).alias("passed")))
+
+
+def typed_profile(typed: DataFrame) -> DataFrame:
+    """Type, counts and number range of each column of flat, typed rows.
+
+    Values are grouped by column and value before they are counted, so no task
+    holds all values of a column. Numbers are compared by value.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
+    plain = [(F.col(c) + 0.0 if kind == "double" else F.col(c)).cast("string").alias(c) for c, kind in kinds.items()]
+    values = typed.select(plain).unpivot([], list(kinds), "_column", "_value")
+    numeric = F.col("_column").isin([c for c, kind in kinds.items() if kind in ("bigint", "double")])
+    number = F.when(numeric, F.col("_value").try_cast("double"))
+    counts = (values.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+              .groupBy("_column").agg(
+                  F.sum(F.when(F.col("_value").isNotNull(), F.col("_n"))).alias("value_count"),
+                  F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("null_count"),
+                  F.count("_value").alias("distinct_count"),
+                  F.min(number).alias("min_number"), F.max(number).alias("max_number")))
+    columns = typed.sparkSession.createDataFrame(list(kinds.items()), "column_name string, inferred_type string")
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("value_count", "null_count", "distinct_count")]
+    return (columns.join(counts, F.col("column_name") == F.col("_column"), "left")
+            .select("column_name", "inferred_type", *filled, "min_number", "max_number"))

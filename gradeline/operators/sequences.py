@@ -115,23 +115,28 @@ def attribute_history(silver: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIB
              .join(edges, on=[*bucket, "row_id"], how="left")
              .where(F.col("_edge_prev").isNull() | ~F.col("_edge_prev").eqNullSafe(F.col("_t"))))
     starts = changed.drop("_prev").unionByName(heads.drop("_prev", "_edge_prev"))
-    return _number_versions(starts, tracked)
+    return _number_versions(starts, bucket, tracked)
 
 
-def _number_versions(starts: DataFrame, tracked: Sequence[str]) -> DataFrame:
+def _number_versions(starts: DataFrame, bucket: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """Number version starts per restaurant and link each to the next one.
 
-    Versions are change points, which only follow real attribute changes, so
-    one window per restaurant over them is bounded by those changes.
+    Starts are numbered inside their buckets. A window over one row per bucket
+    gives how many starts came before it and when the next bucket begins.
     """
-    w = Window.partitionBy("camis").orderBy("record_date", "row_id")
-    nxt = F.lead("record_date").over(w)
-    return starts.select(
+    across = Window.partitionBy("camis").orderBy("record_date", "_b")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = starts.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n")).select(
+        *bucket, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+        F.lead("record_date").over(across).alias("_next"))
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("row_id"))
+    valid_to = F.when(F.col("_place") < F.col("_n"), F.col("record_date")).otherwise(F.col("_next"))
+    return starts.withColumn("_place", place).join(buckets, on=list(bucket)).select(
         "camis",
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("_before") + F.col("_place")).cast("int").alias("version_no"),
         F.col("record_date").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
         *[F.col(f"_t.{c}").alias(c) for c in tracked],
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeline.functions import na_to_null
-from gradeline.operators import cleaning
+from gradeline.operators import cleaning, quality
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.quality import RAW_COLUMNS
 from gradeline.session import job_path
@@ -50,3 +50,10 @@ def raw_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     text = csv_layer.read_raw_csv(spark, path, raw.columns)
     return text.select([F.col(c).cast("bigint").alias(c) if c == "row_id" else na_to_null(F.col(c)).alias(c)
                         for c in raw.columns])
+
+
+def typed_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the CSV raw layer with each column's type inferred from all its values."""
+    raw = read_citations(spark, data_dir).drop("row_id")
+    path = csv_layer.write_raw_csv(raw, job_path(spark, "typed_csv_profile", data_dir, "citations_csv"))
+    return quality.typed_profile(csv_layer.read_raw_csv_inferred(spark, path, raw.columns))

@@ -3,11 +3,8 @@ resumable), feed-quality reports, and the merge into Silver and Gold."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from gradeline.operators import merge, modelling, reports
 from gradeline.operators.cleaning import SILVER_COLUMNS
@@ -18,7 +15,7 @@ from gradeline.plans.reports import _MIX
 from gradeline.plans.silver import SILVER_CTES, cleaned_select, na_select
 from gradeline.session import job_path
 from gradeline.sources import feed
-from gradeline.sources.tables import materialize, read_table, write_and_reload
+from gradeline.sources.tables import path_exists, read_table, write_and_reload
 
 _FIELDS = feed.FEED_FIELDS
 _TEXT_FIELDS = [f for f in _FIELDS if f != "location"]
@@ -140,110 +137,29 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(spark, _pages(spark, data_dir), job_path(spark, "feed_ingest", data_dir))
 
 
-RAW_FEED_SCHEMA = StructType(
-    [StructField("increment_date", DateType()), StructField("request_offset", LongType()),
-     StructField("record_pos", IntegerType())] + list(feed.RECORD_SCHEMA.fields)
-)
-
-
-def resumable_feed_ingest(spark: SparkSession, pages: DataFrame, table: str, pages_per_commit: int = 16,
-                          stop_after_commits: int | None = None) -> DataFrame:
+def resumable_feed_ingest(spark: SparkSession, pages: DataFrame, table: str) -> DataFrame:
     """Ingest the feed into ``table`` so that a stop at any moment and a
     restart end with exactly the rows of one uninterrupted ingest.
 
-    Each page is its own partition (increment_date, request_offset) of the
-    table. A commit writes up to ``pages_per_commit`` pages with dynamic
-    partition overwrite, so a page written again replaces itself instead of
-    doubling, and then records each of those pages in a progress log (one
-    marker per page). Batching keeps the number of Spark jobs proportional to
-    pages / ``pages_per_commit``; pages are never split across commits. A restart skips logged pages and redoes any
-    page written but not yet logged. Which fetch serves each page is decided
-    once; each commit then reads only its own fetches by ``page_id``, which
-    the Parquet scan prunes. ``stop_after_commits`` ends the run early (used
-    to exercise restarts).
+    The table holds one row per page, with all its records in an array. A
+    page's data and the mark that it is done are thus the same row: whichever
+    files a stopped run left behind, they hold whole pages, and the next run
+    appends just the pages that are missing. One Spark job takes all of them.
     """
-    progress = f"{table}_progress"
-    usable = feed.usable_fetches(pages).select(*feed.PAGE_KEY, "page_id")
-    done = _committed_pages(spark, progress)
-    pending = usable.join(done, on=list(feed.PAGE_KEY), how="left_anti") if done is not None else usable
-    if done is None:
-        feed.require_feed_columns(feed.record_objects(feed.usable_fetches(pages)))
-    pending = materialize(pending, "pending_pages")
-    # Commits are planned a group of feed days at a time, groups holding about
-    # pages_per_commit pages: only page counts per day and then one group's
-    # page names and fetch ids come to the driver; bodies stay on the executors.
-    counts = pending.groupBy("increment_date").count().orderBy("increment_date").collect()
-    groups, current, size = [], [], 0
-    for day, n in counts:
-        if current and size + n > pages_per_commit:
-            groups.append(current)
-            current, size = [], 0
-        current.append(day)
-        size += n
-    if current:
-        groups.append(current)
-    commits = 0
-    for days in groups:
-        plan = sorted((r[0], r[1], r[2]) for r in pending.where(F.col("increment_date").isin(days))
-                      .select(*feed.PAGE_KEY, "page_id").collect())
-        for start in range(0, len(plan), pages_per_commit):
-            if stop_after_commits is not None and commits >= stop_after_commits:
-                return read_resumable_table(spark, table)
-            batch = plan[start:start + pages_per_commit]
-            fetches = pages.where(F.col("page_id").isin([p[2] for p in batch]))
-            rows = feed.records_from_objects(feed.record_objects(fetches))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*feed.PAGE_KEY).parquet(table))
-            _mark_committed(spark, progress, [p[:2] for p in batch])
-            commits += 1
-    return read_resumable_table(spark, table)
-
-
-def _progress_fs(spark: SparkSession, progress: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(progress)
-    return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-_MARKER = re.compile(r"(\d{4}-\d{2}-\d{2})_(\d+)")
-
-
-def _mark_committed(spark: SparkSession, progress: str, keys) -> None:
-    """Record committed pages as empty marker files named after the page,
-    written after the page's data is in place."""
-    jvm, path, fs = _progress_fs(spark, progress)
-    fs.mkdirs(path)
-    for increment_date, offset in keys:
-        fs.create(jvm.org.apache.hadoop.fs.Path(path, f"{increment_date.isoformat()}_{offset}"), True).close()
-
-
-def _committed_pages(spark: SparkSession, progress: str) -> DataFrame | None:
-    """The pages recorded in the progress log, or None when nothing was committed yet."""
-    import datetime as dt
-
-    _, path, fs = _progress_fs(spark, progress)
-    if not fs.exists(path):
-        return None
-    keys = []
-    for status in fs.listStatus(path):
-        marker = _MARKER.fullmatch(status.getPath().getName())
-        if marker:
-            keys.append((dt.date.fromisoformat(marker.group(1)), int(marker.group(2))))
-    return spark.createDataFrame(keys, "increment_date date, request_offset bigint")
-
-
-def read_resumable_table(spark: SparkSession, table: str) -> DataFrame:
-    cols = [f.name for f in RAW_FEED_SCHEMA.fields]
-    try:
-        return spark.read.schema(RAW_FEED_SCHEMA).parquet(table).select(*cols)
-    except Exception:
-        return spark.createDataFrame([], RAW_FEED_SCHEMA)
+    usable = feed.usable_fetches(pages)
+    if path_exists(spark, table):
+        schema = feed.page_records(usable).schema
+        done = spark.read.schema(schema).parquet(table).select(*feed.PAGE_KEY)
+        usable = usable.join(done, on=list(feed.PAGE_KEY), how="left_anti")
+    else:
+        feed.require_feed_columns(feed.record_objects(usable))
+    feed.page_records(usable).write.mode("append").parquet(table)
+    return feed.records_of_pages(spark.read.schema(feed.page_records(usable).schema).parquet(table))
 
 
 def feed_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resumable feed ingest: continue from the last committed page and
-    append only pages not yet committed."""
-    table = job_path(spark, "feed_resume", data_dir, "citations")
+    """Resumable feed ingest: append only the pages not yet in the table."""
+    table = job_path(spark, "feed_resume", data_dir, "pages")
     return resumable_feed_ingest(spark, _pages(spark, data_dir), table)
 
 

@@ -72,22 +72,32 @@ def write_report_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+_INTEGER, _BOOLEAN = r"^[+-]?\d+$", "^(true|True|TRUE|false|False|FALSE)$"
+
+
+def _typed(c: Column, kind: str) -> Column:
+    """Text as a value of ``kind``, null where it is none. White space around numbers is ignored."""
+    if kind == "boolean":
+        return F.when(c.rlike(_BOOLEAN), c.try_cast("boolean"))
+    bare = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(bare.rlike(_INTEGER if kind == "bigint" else NUMBER_LITERAL), bare.try_cast(kind))
+
+
 def infer_types(df: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type all its non-null values read
-    as: bigint, then double, else text, as a whole-file CSV type inference
-    would. One aggregate over the data decides every column (a single small
+    """Give each text column the first type that all its non-null values read
+    as: bigint, double, boolean, else text. A column without values becomes
+    double. One aggregate over the data decides every column (a single small
     row reaches the driver) and one projection casts."""
     text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     if not text:
         return df
-    checks = df.agg(*[F.struct(F.count(c).alias("n"), F.count(F.col(c).try_cast("bigint")).alias("long"),
-                               F.count(F.when(F.col(c).rlike(NUMBER_LITERAL), F.col(c).try_cast("double"))).alias("double")).alias(f"_{i}")
-                      for i, c in enumerate(text)]).first()
-    kinds = {}
-    for i, c in enumerate(text):
-        n, as_long, as_double = checks[f"_{i}"]
-        kinds[c] = "bigint" if n and as_long == n else "double" if n and as_double == n else None
-    return df.select([F.col(c).try_cast(kinds[c]).alias(c) if kinds.get(c) else F.col(c) for c in df.columns])
+    kinds = ("bigint", "double", "boolean")
+    misfits = df.agg(*[F.struct(F.count(c).alias("n"), *[F.count_if(F.col(c).isNotNull() & _typed(F.col(c), k).isNull())
+                                                         .alias(k) for k in kinds]).alias(f"_{i}")
+                       for i, c in enumerate(text)]).first()
+    found = {c: "double" if not misfits[f"_{i}"]["n"] else next((k for k in kinds if not misfits[f"_{i}"][k]), None)
+             for i, c in enumerate(text)}
+    return df.select([_typed(F.col(c), found[c]).alias(c) if found.get(c) else F.col(c) for c in df.columns])
 
 
 def read_raw_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

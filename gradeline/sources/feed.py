@@ -87,12 +87,46 @@ def pages_without_usable_fetch(pages: DataFrame) -> DataFrame:
             .where(F.col("_valid") == 0).drop("_valid"))
 
 
+def _elements(body: Column) -> Column:
+    """The JSON text of each element of a body, null for a string that itself
+    holds the text of an object.
+
+    Bodies of objects alone, the usual case, need one parse. In others, a text
+    counts if its first member with a value is found in the body too.
+    """
+    texts = F.from_json(body, ArrayType(StringType()))
+    at = lambda text, *path: F.call_function("get_json_object", text, F.concat(*path))
+
+    def real(text: Column, i: Column) -> Column:
+        members = F.filter(F.json_object_keys(text), lambda key: at(text, F.lit("$['"), key, F.lit("']")).isNotNull())
+        first = F.get(members, F.lit(0))
+        found = at(body, F.lit("$["), i.cast("string"), F.lit("]['"), first, F.lit("']"))
+        return F.when(first.isNull() | found.isNotNull(), text)
+
+    return F.when(F.from_json(body, ArrayType(StructType([]))).isNotNull(), texts).otherwise(F.transform(texts, real))
+
+
+def page_records(fetches: DataFrame) -> DataFrame:
+    """One row per usable fetch: the page key and ``records``, an array of
+    positions and decoded objects, empty for an empty page."""
+    decoded = F.transform(_elements(F.col("body")), lambda text, i: F.struct(
+        i.cast("int").alias("record_pos"), F.json_object_keys(text).isNotNull().alias("is_object"),
+        F.from_json(text, RECORD_SCHEMA).alias("record")))
+    return fetches.select(*PAGE_KEY, F.filter(decoded, lambda r: r["is_object"]).alias("records"))
+
+
+def records_of_pages(pages: DataFrame) -> DataFrame:
+    """The rows of ``page_records``, one per record."""
+    each = pages.select(*PAGE_KEY, F.explode("records").alias("_r"))
+    return each.select(*PAGE_KEY, "_r.record_pos", *[F.col(f"_r.record.{f}").alias(f) for f in FEED_FIELDS])
+
+
 def record_objects(fetches: DataFrame) -> DataFrame:
     """Explode usable fetches into one row per JSON object: the page key,
     ``record_pos`` (position in the array), the object's raw JSON text
     ``_json`` and its key names ``_keys``. Array elements that are not
     objects are skipped."""
-    elems = fetches.select(*PAGE_KEY, F.posexplode(F.from_json("body", ArrayType(StringType()))).alias("record_pos", "_json"))
+    elems = fetches.select(*PAGE_KEY, F.posexplode(_elements(F.col("body"))).alias("record_pos", "_json"))
     return (elems.withColumn("_keys", F.json_object_keys("_json"))
             .where(F.col("_keys").isNotNull())
             .withColumn("record_pos", F.col("record_pos").cast("int")))

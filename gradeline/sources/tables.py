@@ -19,6 +19,11 @@ def read_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "citations")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_parquet(df: DataFrame, path: str) -> str:
     """Write ``df`` as Parquet, replacing whatever was at ``path``."""
     df.write.mode("overwrite").parquet(path)

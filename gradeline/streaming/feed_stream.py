@@ -26,6 +26,7 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
 from gradeline.functions import first_non_null
 from gradeline.operators import cleaning, merge, modelling
 from gradeline.sources import feed
+from gradeline.sources.tables import write_and_reload
 
 FETCH_SCHEMA = StructType([
     StructField("page_id", LongType()), StructField("fetched_at", TimestampNTZType()),
@@ -189,9 +190,7 @@ _VISIT_COLS = StructType([
 
 def run_visit_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Visit rows maintained as records stream in; the first non-null values
-    follow delivery order. Also keeps a per-borough running sum of visit
-    scores, updated by the change of each updated visit (its new state minus
-    its previous published state)."""
+    follow delivery order."""
     order = feed.delivery_order()
     kept = _cleaned_stream(spark, root).where(
         F.col("camis").isNotNull() & F.col("inspection_date").isNotNull() & F.col("inspection_type").isNotNull())
@@ -200,52 +199,29 @@ def run_visit_rollup(spark: SparkSession, root: str) -> DataFrame:
         F.count("violation_code").alias("violation_count"),
         F.count_if(F.col("critical_flag") == modelling.CRITICAL).alias("critical_violation_count"),
         first_non_null(F.col("boro"), order).alias("_boro"))
-    visits_dir, deltas_dir = f"{root}/visits/log", f"{root}/visits/borough_deltas"
-
-    def step(updates: DataFrame, batch_id: int) -> None:
-        spark_ = updates.sparkSession
-        updates = updates.persist()
-        key = list(modelling.VISIT_KEY)
-        new = updates.select(*key, F.col("score").alias("_s"), F.col("_boro").alias("_b"))
-        # Earlier states of just the visits this batch updates: the log is cut
-        # to those keys before the latest row per key is taken.
-        history = read_published(spark_, visits_dir, _VISIT_COLS, before=batch_id)
-        touched = history.join(new.select(*key), on=key, how="left_semi")
-        changed = latest_per_key(touched, key).select(*key, F.col("score").alias("_s"), F.col("_boro").alias("_b"))
-        deltas = (new.select("_b", F.when(F.col("_s").isNotNull(), 1).otherwise(0).alias("_n"), "_s")
-                  .unionByName(changed.select("_b", F.when(F.col("_s").isNotNull(), -1).otherwise(0).alias("_n"),
-                                              (-F.col("_s")).alias("_s")))
-                  .where(F.col("_n") != 0)
-                  .groupBy(F.col("_b").alias("boro"))
-                  .agg(F.sum("_n").alias("visits"), F.sum("_s").alias("score_sum")))
-        publish_batch(updates, visits_dir, batch_id)
-        publish_batch(deltas, deltas_dir, batch_id)
-        updates.unpersist()
-
-    _run_aggregate(spark, root, "visits", agg, step)
+    _run_aggregate(spark, root, "visits", agg)
     return visit_table(spark, root)
 
 
+def _current_visits(spark: SparkSession, root: str) -> DataFrame:
+    return latest_per_key(_log(spark, root, "visits", _VISIT_COLS), list(modelling.VISIT_KEY))
+
+
 def visit_table(spark: SparkSession, root: str) -> DataFrame:
-    visits = latest_per_key(_log(spark, root, "visits", _VISIT_COLS), list(modelling.VISIT_KEY))
-    return visits.drop("_boro").withColumn("has_violation", F.col("violation_count") > 0)
+    return _current_visits(spark, root).drop("_boro").withColumn("has_violation", F.col("violation_count") > 0)
 
 
 def borough_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Running mean visit score per borough: the sum of all published deltas."""
-    schema = StructType([StructField("boro", StringType()), StructField("visits", LongType()),
-                         StructField("score_sum", LongType())])
-    deltas = read_published(spark, f"{root}/visits/borough_deltas", schema)
-    return (deltas.groupBy("boro").agg(F.sum("visits").cast("bigint").alias("visits"),
-                                       F.sum("score_sum").alias("_sum"))
-            .where(F.col("visits") > 0)
-            .select("boro", "visits", (F.col("_sum") / F.col("visits")).alias("avg_score")))
+    """Mean score per borough of the visits streamed so far."""
+    return (_current_visits(spark, root).where(F.col("score").isNotNull())
+            .groupBy(F.col("_boro").alias("boro"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.avg("score").alias("avg_score")))
 
 
 def run_silver_merge(spark: SparkSession, root: str, silver: DataFrame) -> DataFrame:
     """Merge streamed records into Silver: the state store keeps the newest
-    version of every citation key seen so far; the merged table replaces
-    the base rows of those keys."""
+    version of every citation key seen so far; the merged table, written
+    anew by each run, replaces the base rows of those keys."""
     silver_cols = [c for c in cleaning.SILVER_COLUMNS if c != "row_id"]
     key = list(merge.CITATION_KEY)
     newest = F.struct(F.col("record_date").isNotNull(), F.col("record_date"),
@@ -256,7 +232,7 @@ def run_silver_merge(spark: SparkSession, root: str, silver: DataFrame) -> DataF
     _run_aggregate(spark, root, "silver_merge", agg)
     updates = _log(spark, root, "silver_merge", _merge_schema(silver))
     best = latest_per_key(updates, key)
-    return merge.upsert_citations(silver, best)
+    return write_and_reload(merge.upsert_citations(silver, best), f"{root}/silver_merge/silver")
 
 
 def _merge_schema(silver: DataFrame) -> StructType:

@@ -151,7 +151,7 @@ def test_csv_type_inference(spark):
     df = spark.createDataFrame([("1", "1.5", "a", None), ("2", "2", "1", None), (None, " 3 ", None, None)],
                                "i string, d string, s string, e string")
     out = infer_types(df)
-    assert dict(out.dtypes) == {"i": "bigint", "d": "double", "s": "string", "e": "string"}
+    assert dict(out.dtypes) == {"i": "bigint", "d": "double", "s": "string", "e": "double"}
     assert [tuple(r) for r in out.collect()] == [(1, 1.5, "a", None), (2, 2.0, "1", None), (None, 3.0, None, None)]
 
 

@@ -1,5 +1,7 @@
 """A resumable feed ingest stopped and restarted equals one uninterrupted run."""
 
+import glob
+import os
 import tempfile
 
 from gradeline.plans import feed
@@ -10,10 +12,14 @@ def test_stop_and_restart_equals_single_run(spark, small_dir):
     root = tempfile.mkdtemp(prefix="feed-resume-")
     single = feed.ingest_feed(spark, pages, f"{root}/single")
     table = f"{root}/resumable/citations"
-    feed.resumable_feed_ingest(spark, pages, table, pages_per_commit=4, stop_after_commits=2)
-    feed.resumable_feed_ingest(spark, pages, table, pages_per_commit=4, stop_after_commits=3)
-    resumed = feed.resumable_feed_ingest(spark, pages, table, pages_per_commit=4)
-    again = feed.resumable_feed_ingest(spark, pages, table, pages_per_commit=4)
+    feed.resumable_feed_ingest(spark, pages, f"{root}/whole")
+    spark.read.parquet(f"{root}/whole").repartition(6).write.parquet(table)
+    stored = sorted(glob.glob(f"{table}/*.parquet"))
+    assert len(stored) > 1
+    for path in stored[::2]:  # as if the run had stopped while its files were put in place
+        os.remove(path)
+    resumed = feed.resumable_feed_ingest(spark, pages, table)
+    again = feed.resumable_feed_ingest(spark, pages, table)
     assert again.count() == single.count()
     assert again.exceptAll(single).count() == 0
     assert single.exceptAll(resumed).count() == 0

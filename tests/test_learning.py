@@ -1,19 +1,26 @@
-"""Models: held-out accuracy above the majority class, sane risk ranking,
+"""Models: grades predicted without the visit's own score, sane risk ranking,
 clusters that cover every geocoded restaurant."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from gradeline.operators import learning
 from gradeline.plans import analytics
 from gradeline.plans.layers import gold
 
 
-def test_grade_model_beats_majority_on_held_out_visits(spark, odd_dir):
-    pred = analytics.grade_prediction_model(spark, odd_dir).cache()
-    n = pred.count()
-    accuracy = pred.where(F.col("grade") == F.col("predicted_grade")).count() / n
-    majority = pred.groupBy("grade").count().agg(F.max("count")).first()[0] / n
-    assert n > 0
-    assert accuracy > majority + 0.1
+def test_grade_model_scores_held_out_visits_without_their_scores(spark, odd_dir):
+    fact = gold(spark, odd_dir).fact
+    visit = ["camis", "inspection_date", "inspection_type"]
+    pred = learning.grade_model(fact).cache()
+    assert pred.count() > 0
+    assert pred.where(F.col("predicted_grade").isin("A", "B", "C")).count() == pred.count()
+    last = pred.orderBy(*(F.col(c).desc() for c in ("inspection_date", "inspection_type", "camis"))).first()
+    is_last = F.lit(True)
+    for name in visit:
+        is_last = is_last & (F.col(name) == F.lit(last[name]))
+    changed = learning.grade_model(fact.withColumn("score", F.when(is_last, 99).otherwise(F.col("score"))))
+    assert changed.where(is_last).first().confidence == pytest.approx(last.confidence, abs=1e-4)
 
 
 def test_risk_ranks_every_restaurant_once(spark, small_dir):

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from gradeline.operators.links import address_key
+from gradeline.operators.quality import typed_profile
+from gradeline.operators.sequences import TRACKED_ATTRIBUTES, attribute_history
 from gradeline.sources.csv_layer import infer_types
 from gradeline.sources.export_csv import _csv_records_udf
-from gradeline.sources.feed import fetch_outcome
+from gradeline.sources.feed import fetch_outcome, page_records, record_objects, records_of_pages
 
 
 def test_a_body_must_be_one_json_value(spark):
@@ -40,3 +42,36 @@ def test_address_parts_are_not_run_together(spark):
                                  "building string, street string, zipcode string")
     keys = [r.key for r in rows.select(address_key(F.col("building"), F.col("street"), F.col("zipcode")).alias("key")).collect()]
     assert keys[0] != keys[1] == keys[2] and keys[3] is None
+
+
+def test_only_objects_of_a_page_are_records(spark):
+    body = r'[{"camis":"1"}, "{\"camis\":\"9\"}", 5, null, [1], {"camis":"2","location":{"type":"P"}}]'
+    pages = spark.createDataFrame([(0, body), (1, "[]"), (2, '[{"camis":"3"},{}]')],
+                                  "request_offset long, body string").selectExpr("date'2025-01-01' increment_date", "*")
+    expected = [(0, 0, "1"), (0, 5, "2"), (2, 0, "3"), (2, 1, None)]
+    stored = records_of_pages(page_records(pages))
+    assert sorted(stored.select("request_offset", "record_pos", "camis").collect()) == expected
+    assert sorted(record_objects(pages).select("request_offset", "record_pos").collect()) == [e[:2] for e in expected]
+
+
+def test_typed_profile_by_hand(spark):
+    rows = spark.createDataFrame(
+        [("0013", "12", "True", "12d", None), (" 13 ", "12.0", "false", "12d", None), (None, ".5", "FALSE", " ", None)],
+        "i string, x string, b string, s string, none string")
+    got = {r[0]: tuple(r)[1:] for r in typed_profile(infer_types(rows)).collect()}
+    assert got == {
+        "i": ("bigint", 2, 1, 1, 13.0, 13.0), "x": ("double", 3, 0, 2, 0.5, 12.0), "b": ("boolean", 3, 0, 2, None, None),
+        "s": ("string", 3, 0, 2, None, None), "none": ("double", 0, 3, 0, None, None)}
+
+
+def test_versions_of_a_busy_restaurant_for_any_bucket_size(spark):
+    names = "AABCCCABBBAC"
+    rows = spark.createDataFrame(
+        [("1", datetime(2024, 1, 1 + i // 5), i, name, *["x"] * (len(TRACKED_ATTRIBUTES) - 1)) for i, name in enumerate(names)],
+        ["camis", "record_date", "row_id", *TRACKED_ATTRIBUTES])
+    starts = [i for i, name in enumerate(names) if i == 0 or names[i - 1] != name]
+    days = [datetime(2024, 1, 1 + i // 5) for i in starts] + [None]
+    expected = [(n + 1, days[n], days[n + 1], n + 1 == len(starts), names[i]) for n, i in enumerate(starts)]
+    for bucket_rows in (1, 3, 100):
+        versions = attribute_history(rows, bucket_rows=bucket_rows).orderBy("version_no")
+        assert [tuple(r) for r in versions.select("version_no", "valid_from", "valid_to", "is_current", "dba").collect()] == expected
