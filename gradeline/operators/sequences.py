@@ -183,3 +183,30 @@ def current_grades(card: DataFrame) -> DataFrame:
               .groupBy("boro", "latest_grade").agg(F.count(F.lit(1)).alias("restaurants")))
     return counts.withColumn("share", F.col("restaurants") / F.sum("restaurants").over(Window.partitionBy("boro")))
 
+
+def stale_restaurants(restaurants: DataFrame, fact: DataFrame, max_age_days: int = 365, as_of=None) -> DataFrame:
+    """Restaurants whose latest visit is more than ``max_age_days`` before
+    ``as_of`` (the latest visit of all by default), or that have none; by borough."""
+    day = F.to_date("inspection_date")
+    today = F.lit(as_of) if as_of is not None else fact.agg(F.max(day)).scalar()
+    latest = fact.groupBy("camis").agg(F.max(day).alias("last_visit"))
+    return (restaurants.select("boro", "camis", "dba").join(latest, "camis", "left")
+            .select("boro", "camis", "dba", "last_visit", F.date_diff(today, "last_visit").alias("days_since_visit"))
+            .where(F.col("last_visit").isNull() | (F.col("days_since_visit") > max_age_days))
+            .orderBy("boro"))
+
+
+def repeat_codes(silver: DataFrame, fact: DataFrame, min_visits: int = 2) -> DataFrame:
+    """Runs of ``min_visits`` or more consecutive visits of a restaurant that
+    all cite the same violation code. Along a run, a visit's number and its
+    place among the visits citing the code grow together."""
+    visit = ["camis", "inspection_date", "inspection_type"]
+    number = F.row_number().over(Window.partitionBy("camis").orderBy("inspection_date", "inspection_type"))
+    cited = silver.where(F.col("violation_code").isNotNull()).select(*visit, "violation_code").distinct()
+    place = F.row_number().over(Window.partitionBy("camis", "violation_code").orderBy("_no"))
+    return (cited.join(fact.select(*visit, number.alias("_no")), visit)
+            .withColumn("_run", F.col("_no") - place)
+            .groupBy("camis", "violation_code", "_run")
+            .agg(F.min("_no").cast("int").alias("first_visit_no"), F.count(F.lit(1)).cast("int").alias("run_length"),
+                 F.min("inspection_date").alias("run_start"), F.max("inspection_date").alias("run_end"))
+            .where(F.col("run_length") >= min_visits).drop("_run"))

@@ -286,3 +286,14 @@ def critical_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded visits per inspection type whose grade falls outside its score band."""
     return analytics.grade_score_consistency(outcomes(spark, data_dir).fact)
+
+
+def stale_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants without a visit in the last year of the data, to plan inspections."""
+    g = outcomes(spark, data_dir)
+    return sequences.stale_restaurants(g.restaurants, g.fact)
+
+
+def repeat_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation codes cited on consecutive visits of a restaurant, with each run's length."""
+    return sequences.repeat_codes(silver(spark, data_dir), outcomes(spark, data_dir).fact)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gradeline.operators.links import address_key
 from gradeline.operators.quality import typed_profile
-from gradeline.operators.sequences import TRACKED_ATTRIBUTES, attribute_history
+from gradeline.operators.sequences import TRACKED_ATTRIBUTES, attribute_history, repeat_codes, stale_restaurants
 from gradeline.sources.csv_layer import infer_types
 from gradeline.sources.export_csv import _csv_records_udf
 from gradeline.sources.feed import fetch_outcome, page_records, record_objects, records_of_pages
@@ -75,3 +75,16 @@ def test_versions_of_a_busy_restaurant_for_any_bucket_size(spark):
     for bucket_rows in (1, 3, 100):
         versions = attribute_history(rows, bucket_rows=bucket_rows).orderBy("version_no")
         assert [tuple(r) for r in versions.select("version_no", "valid_from", "valid_to", "is_current", "dba").collect()] == expected
+
+
+def test_stale_restaurants_and_repeated_codes(spark):
+    visits = [("1", 2021, "04L"), ("1", 2022, "04L"), ("1", 2023, None), ("1", 2024, "04L"), ("2", 2023, "10F")]
+    rows = spark.createDataFrame([(c, datetime(year, 1, 1), "Cycle", code) for c, year, code in visits],
+                                 "camis string, inspection_date timestamp_ntz, inspection_type string, violation_code string")
+    runs = repeat_codes(rows.union(rows), rows).collect()
+    assert [tuple(r) for r in runs] == [("1", "04L", 1, 2, datetime(2021, 1, 1), datetime(2022, 1, 1))]
+    places = spark.createDataFrame([("B", "1", "x"), ("A", "2", None), ("C", "3", "z")], "boro string, camis string, dba string")
+    exact = stale_restaurants(places, rows, max_age_days=365).select("camis", "days_since_visit").collect()
+    assert [tuple(r) for r in exact] == [("3", None)]
+    older = stale_restaurants(places, rows, max_age_days=364).select("camis", "days_since_visit").collect()
+    assert [tuple(r) for r in older] == [("2", 365), ("3", None)]
