@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeline.functions import strip
-from gradeline.sources.tables import materialize
+from gradeline.sources.tables import WorkTables
 
 
 def address_key(building: Column, street: Column, zipcode: Column) -> Column:
@@ -44,18 +44,21 @@ def star_edges(restaurants: DataFrame, node: str, link_values: dict[str, Column]
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node on an edge, label = smallest node of its
     component. Intermediate labels are stored below the shared folder."""
-    edges = materialize(edges, "edges")
-    labels = materialize(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")),
-                         "labels")
+    tables, turn = WorkTables(edges.sparkSession, "components"), 0
+    edges = tables.store(edges, "edges")
+    labels = tables.store(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")),
+                          "labels-0")
     while True:
+        turn += 1
         via_edges = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
                      .select(F.col("src").alias("node"), "label"))
         lowered = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
         hop = lowered.select(F.col("node").alias("label"), F.col("label").alias("_hop"))
         jumped = lowered.join(hop, "label").select("node", F.least("label", "_hop").alias("label"))
-        new = materialize(jumped, "labels")
+        new = tables.store(jumped, f"labels-{turn}")
         previous = labels.select("node", F.col("label").alias("_prev"))
         changed = new.join(previous, "node").where(F.col("label") != F.col("_prev")).limit(1).count()
+        tables.drop(f"labels-{turn - 1}")
         labels = new
         if changed == 0:
             return labels
@@ -70,7 +73,7 @@ def linked_groups(restaurants: DataFrame) -> DataFrame:
     }
     nodes = (restaurants.where(F.col("camis").isNotNull())
              .select("camis", "phone", "building", "street", "zipcode"))
-    nodes = materialize(nodes, "nodes")
+    nodes = WorkTables(nodes.sparkSession, "links").store(nodes, "nodes")
     edges = star_edges(nodes, "camis", links)
     comps = connected_components(edges)
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

@@ -2,10 +2,9 @@
 date dimensions of the Gold star schema, plus the visit enrichment join.
 
 Row order in the source carries no meaning, so "first" and "latest" are made
-explicit with an ordering column (``row_id`` for the snapshot). Each builder
-is one grouping aggregation with partial aggregation, which keeps a
-restaurant or visit holding a large share of all rows from landing whole in
-one task.
+explicit with an ordering column (``row_id`` for the snapshot). Builders group
+with partial aggregation, which keeps a restaurant or visit holding a large
+share of all rows from landing whole in one task.
 """
 
 from __future__ import annotations
@@ -32,6 +31,25 @@ def _order(order: str | Column) -> Column:
     return F.col(order) if isinstance(order, str) else order
 
 
+def _distinct_outcomes(rows: DataFrame, order: Column) -> DataFrame:
+    """Rows reduced to one per visit and combination of outcome values, with
+    the smallest order and the citation counts of each.
+
+    Most citations of a visit repeat its outcome. Plain grouping keys, counts
+    and a numeric minimum let Spark hash the many raw rows; picking values by
+    order, which needs sorted input for text, then sees only the few left.
+    """
+    complete = [F.col(c).isNotNull() for c in VISIT_KEY]
+    return rows.where(complete[0] & complete[1] & complete[2]).groupBy(*VISIT_KEY, *VISIT_FIELDS).agg(
+        F.min(order).alias("_order"),
+        F.count("violation_code").alias("violation_count"),
+        F.count_if(F.col("critical_flag") == F.lit(CRITICAL)).alias("critical_violation_count"))
+
+
+def _first_outcomes() -> list[Column]:
+    return [first_non_null(F.col(c), F.col("_order")).alias(c) for c in VISIT_FIELDS]
+
+
 def fact_inspections(silver: DataFrame, order: str | Column = "row_id") -> DataFrame:
     """Roll citations up to one row per visit (camis, inspection_date, inspection_type).
 
@@ -41,15 +59,8 @@ def fact_inspections(silver: DataFrame, order: str | Column = "row_id") -> DataF
     included; ``critical_violation_count`` counts rows flagged exactly
     'Critical', whatever the code; ``has_violation`` is any code present.
     """
-    o = _order(order)
-    kept = silver.where(F.col("camis").isNotNull() & F.col("inspection_date").isNotNull()
-                        & F.col("inspection_type").isNotNull())
-    aggs = [first_non_null(F.col(c), o).alias(c) for c in VISIT_FIELDS]
-    aggs += [
-        F.count("violation_code").alias("violation_count"),
-        F.count_if(F.col("critical_flag") == F.lit(CRITICAL)).alias("critical_violation_count"),
-    ]
-    return (kept.groupBy(*VISIT_KEY).agg(*aggs)
+    counts = [F.sum(c).alias(c) for c in ("violation_count", "critical_violation_count")]
+    return (_distinct_outcomes(silver, _order(order)).groupBy(*VISIT_KEY).agg(*_first_outcomes(), *counts)
             .withColumn("has_violation", F.col("violation_count") > 0))
 
 
@@ -62,37 +73,27 @@ def visit_outcomes(rows: DataFrame, order: str | Column = "row_id") -> DataFrame
     ignores copies), so reports that need only them can start from cleaned
     rows and skip the shuffle of whole rows that deduplication costs.
     """
-    o = _order(order)
-    kept = rows.where(F.col("camis").isNotNull() & F.col("inspection_date").isNotNull()
-                      & F.col("inspection_type").isNotNull())
-    return (kept.groupBy(*VISIT_KEY)
-            .agg(*[first_non_null(F.col(c), o).alias(c) for c in VISIT_FIELDS],
-                 (F.count("violation_code") > 0).alias("has_violation")))
-
-
-def restaurant_order(tie_cols: Sequence[str | Column] = ("row_id",)) -> Column:
-    """Recency order for restaurant attributes: later ``record_date`` first,
-    undated rows after all dated ones, then the smallest tie columns first.
-
-    Larger is more recent, for use with ``max_by``; tie columns are negated so
-    that the smallest wins. Tie columns must be numeric.
-    """
-    ties = [-(F.col(t) if isinstance(t, str) else t) for t in tie_cols]
-    return F.struct(F.col("record_date").isNotNull(), F.col("record_date"), *ties)
+    return (_distinct_outcomes(rows, _order(order)).groupBy(*VISIT_KEY)
+            .agg(*_first_outcomes(), (F.sum("violation_count") > 0).alias("has_violation")))
 
 
-def dim_restaurant(silver: DataFrame, recency: Column | None = None,
+def dim_restaurant(silver: DataFrame, ties: Sequence[str | Column] = ("row_id",),
                    attributes: Sequence[str] = RESTAURANT_ATTRIBUTES) -> DataFrame:
     """One row per non-null camis; each attribute separately takes the value
-    of the most recent row (see :func:`restaurant_order`) where it is present.
+    of the most recent row where it is present.
 
-    An output row can mix values from several source rows. Attributes absent
-    from the input are skipped.
+    Later ``record_date`` is more recent, undated rows come after all dated
+    ones, and then the smallest of the numeric ``ties`` wins. An output row can
+    mix values from several source rows. Attributes absent from the input are
+    skipped. Rows that repeat all attributes of a restaurant on one date are
+    first reduced to one.
     """
-    recency = restaurant_order() if recency is None else recency
     present = [a for a in attributes if a in silver.columns]
-    aggs = [latest_non_null(F.col(a), recency).alias(a) for a in present]
-    return silver.where(F.col("camis").isNotNull()).groupBy("camis").agg(*aggs)
+    negated = [-_order(tie) for tie in ties]
+    versions = silver.where(F.col("camis").isNotNull()).groupBy("camis", "record_date", *present).agg(
+        F.max(negated[0] if len(negated) == 1 else F.struct(*negated)).alias("_tie"))
+    recency = F.struct(F.col("record_date").isNotNull(), F.col("record_date"), F.col("_tie"))
+    return versions.groupBy("camis").agg(*[latest_non_null(F.col(a), recency).alias(a) for a in present])
 
 
 def number_sorted(values: DataFrame, column: str, id_column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeline.sources.tables import materialize
+from gradeline.sources.tables import WorkTables
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str, partitions: i
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     within = Window.partitionBy("_range").orderBy(*order)
     # Stored once, so the range assignment read by both branches below is the same.
-    local = materialize(ranged.withColumn("_local", F.row_number().over(within)), "numbered")
+    local = WorkTables(spark, "numbering").store(ranged.withColumn("_local", F.row_number().over(within)), "numbered")
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
                .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0))))

@@ -196,7 +196,7 @@ def refresh_gold(merged: DataFrame, root: str) -> dict[str, DataFrame]:
     tables = {
         "fact_inspections": modelling.fact_inspections(merged, order=merge.merged_order()),
         "dim_restaurant": modelling.dim_restaurant(
-            merged, recency=modelling.restaurant_order(merge.merged_tie_columns())),
+            merged, ties=merge.merged_tie_columns()),
         "dim_cuisine": modelling.dim_cuisine(merged),
         "dim_date": modelling.dim_date(merged),
     }

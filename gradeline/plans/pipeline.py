@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -139,18 +138,17 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
     """
     raw_columns = list(raw.columns)
     paths = {
-        "raw": f"{root}/raw/citations_csv", "profile": f"{root}/profile/profile_metrics",
+        "raw": f"{root}/raw/citations_csv", "parsed": f"{root}/raw/citations", "profile": f"{root}/profile/profile_metrics",
         "silver": f"{root}/silver/citations", "gold": f"{root}/gold", "reports": f"{root}/reports",
     }
 
     parsed: list[DataFrame] = []
 
     def read_raw() -> DataFrame:
-        # The profile and Silver stages both read the raw layer: it is parsed
-        # once and kept (memory, then disk; lost blocks are re-read from the files).
+        # The profile and Silver stages both read the raw layer: it is parsed once and stored.
         if not parsed:
             text = csv_layer.read_raw_csv(spark, paths["raw"], raw_columns)
-            parsed.append(csv_layer.restore_types(text, raw.schema).persist(StorageLevel.MEMORY_AND_DISK))
+            parsed.append(write_and_reload(csv_layer.restore_types(text, raw.schema), paths["parsed"]))
         return parsed[0]
 
     def ingest() -> int:
@@ -173,13 +171,8 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
 
     def silver() -> int:
         write_parquet(cleaning.build_silver(read_raw()), paths["silver"])
-        release()
         return spark.read.parquet(paths["silver"]).count()
 
-    def release() -> None:
-        while parsed:
-            parsed.pop().unpersist()
-
     steps = dict(zip(STAGES, (ingest, profile, silver, gold, expose)))
     results: list[StageResult] = []
     failed: tuple[str, Exception] | None = None
@@ -192,7 +185,6 @@ def run_refresh(spark: SparkSession, raw: DataFrame, root: str, raw_rows: int |
         except Exception as exc:
             failed = (name, exc)
             results.append(StageResult(name, "failed"))
-    release()
     if failed is not None:
         raise RefreshFailed(f"refresh failed at stage {failed[0]}: {failed[1]}", results) from failed[1]
     return results

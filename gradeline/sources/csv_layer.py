@@ -62,13 +62,16 @@ def plain_decimal(c: Column) -> Column:
 def write_report_csv(df: DataFrame, path: str) -> str:
     """Write a small ordered report as one CSV file with a header.
 
-    Doubles are written as plain decimals. The report is coalesced to one
-    partition, which keeps its row order; reports are bounded by their
-    top-k limits or by the number of groups they list.
+    Doubles are written as plain decimals. Rows are numbered in the report's
+    order before one task gathers them, since partitions may reach it in any
+    order. Reports are bounded by their top-k limits or by the number of
+    groups they list.
     """
     cols = [plain_decimal(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
             for f in df.schema.fields]
-    df.select(cols).coalesce(1).write.mode("overwrite").options(header="true", escape='"').csv(path)
+    numbered = df.select(*cols, F.monotonically_increasing_id().alias("_place"))
+    ordered = numbered.coalesce(1).sortWithinPartitions("_place").drop("_place")
+    ordered.write.mode("overwrite").options(header="true", escape='"').csv(path)
     return path
 
 

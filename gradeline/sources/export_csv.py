@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from gradeline.functions import WHITESPACE_CLASS, na_to_null
-from gradeline.sources.tables import materialize
+from gradeline.sources.tables import WorkTables
 
 # Normalised export columns, in output order.
 EXPORT_COLUMNS = (
@@ -60,8 +60,8 @@ def parse_export_chunks(chunks: DataFrame, columns: Sequence[str] = EXPORT_COLUM
     """One row per data record: file_name, line_no (1-based record number
     after the header) and the named fields as text, NA tokens as null."""
     # Parsed once and stored: the Python parser runs a single time per chunk.
-    parsed = materialize(chunks.select("file_name", "chunk_no", _csv_records_udf()("content").alias("_records")),
-                         "parsed_chunks")
+    parsed = WorkTables(chunks.sparkSession, "export").store(
+        chunks.select("file_name", "chunk_no", _csv_records_udf()("content").alias("_records")), "parsed_chunks")
     header_first = F.col("chunk_no") == 0
     data_count = F.size("_records") - F.when(header_first, 1).otherwise(0)
     # Record numbers: a running count over narrow (file, chunk, count) rows.

@@ -9,10 +9,6 @@ error object. Records come back as JSON text and are decoded by Spark.
 Pages are planned on the driver: either a known row count gives the
 offsets, or one-record probes find the end by doubling and bisection
 (O(log n) requests) before the parallel download.
-
-Transports: ``http``/``https`` URLs use urllib; a folder of recorded
-responses (``<folder>/<page>.jsonl``, one ``{"status", "body"}`` object per
-attempt, in order) replays earlier fetches without a network.
 """
 
 from __future__ import annotations
@@ -57,34 +53,6 @@ def http_fetch(url: str, timeout: float):
     return fetch
 
 
-def folder_fetch(folder: str):
-    """Replay recorded responses from ``<folder>/page=<name>/`` (text files of
-    ``{"status", "body"}`` lines, read in file-name order): attempt k of a page
-    returns its k-th recorded response, the last one again once they run out;
-    a page without recordings answers 404."""
-    attempts: dict[str, int] = {}
-
-    def fetch(page: str, offset: int, limit: int) -> tuple[int, str]:
-        import os
-
-        folder_path = os.path.join(folder.removeprefix("file://"), f"page={page}")
-        if not os.path.isdir(folder_path):
-            return 404, ""
-        recorded = []
-        for name in sorted(os.listdir(folder_path)):
-            if name.startswith((".", "_")):
-                continue
-            with open(os.path.join(folder_path, name), encoding="utf-8") as f:
-                recorded += [json.loads(line) for line in f if line.strip()]
-        if not recorded:
-            return 404, ""
-        k = attempts.get(page, 0)
-        attempts[page] = k + 1
-        r = recorded[min(k, len(recorded) - 1)]
-        return int(r["status"]), r["body"]
-    return fetch
-
-
 def fetch_page(fetch, request: PageRequest, attempts: int, backoff: float) -> list:
     """One page as a list of records, retrying errors with backoff."""
     last = None
@@ -106,10 +74,7 @@ def fetch_page(fetch, request: PageRequest, attempts: int, backoff: float) -> li
 
 
 def _transport(options: dict):
-    source = options["source"]
-    if source.startswith(("http://", "https://")):
-        return http_fetch(source, float(options.get("timeout", DEFAULT_TIMEOUT)))
-    return folder_fetch(source)
+    return http_fetch(options["source"], float(options.get("timeout", DEFAULT_TIMEOUT)))
 
 
 class PagedJsonReader(DataSourceReader):
@@ -162,8 +127,8 @@ def count_rows(options: dict) -> int:
 
 
 class PagedJsonDataSource(DataSource):
-    """``spark.read.format("paged_json")`` with options ``source`` (URL or
-    recorded-response folder), ``pageSize``, ``rows`` or ``pages`` (JSON list
+    """``spark.read.format("paged_json")`` with options ``source`` (URL),
+    ``pageSize``, ``rows`` or ``pages`` (JSON list
     of [name, offset]), ``attempts``, ``backoff``, ``timeout`` and
     ``onPageFailure`` ('fail', the default, or 'report': one row with the
     error instead of the page's records)."""
@@ -207,11 +172,10 @@ def download_to_raw(spark: SparkSession, source: str, root: str, **options) -> D
     from pyspark.sql import functions as F
 
     from gradeline.sources import csv_layer, feed
-
-    from gradeline.sources.tables import materialize
+    from gradeline.sources.tables import write_and_reload
 
     # Stored once, so each page is requested once however many outputs follow.
-    pages = materialize(read_pages(spark, source, **options), "downloaded_pages")
+    pages = write_and_reload(read_pages(spark, source, **options), f"{root}/downloaded_pages")
     ok = pages.where(F.col("error").isNull())
     parsed = F.from_json("record", feed.RECORD_SCHEMA).alias("_r")
     rows = ok.select("page", "page_offset", "record_pos", parsed).select(

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeline.session import shared_root
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -40,16 +45,33 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the shared folder and read it back.
+def remove_folder(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
 
-    Used to cut lineage inside iterative jobs: a later step starts from the
-    stored rows, and recovery after a lost executor reads them instead of
-    replaying the iterations.
+class WorkTables:
+    """Intermediate tables of one job, in a fresh folder of the shared folder.
+
+    Reading a written table cuts the lineage: after an executor is lost, Spark
+    reads the table again. Results may still read from these tables, so they
+    stay until ``drop`` or until the Python process ends.
     """
-    import uuid
 
-    from gradeline.session import output_path
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
+        atexit.register(self._clean)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        remove_folder(self.spark, f"{self.folder}/{name}")
 
-    path = output_path(df.sparkSession, "_work", uuid.uuid4().hex, name)
-    return write_and_reload(df, path)
+    def _clean(self) -> None:
+        context = self.spark.sparkContext
+        if context._jsc is not None and not context._jsc.sc().isStopped():
+            remove_folder(self.spark, self.folder)

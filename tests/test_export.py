@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 
 import duckdb
 import pytest
@@ -58,3 +59,13 @@ def test_silver_from_export_keeps_first_copy(spark, small_dir):
     assert silver.count() == silver.select(*cols).distinct().count()
     assert dict(silver.dtypes)["score"] == "bigint"
     assert dict(silver.dtypes)["inspection_date"] == "timestamp_ntz"
+
+
+def test_report_file_keeps_the_order_of_its_partitions(spark, tmp_path):
+    from gradeline.sources.csv_layer import write_report_csv
+
+    ranked = spark.range(200).repartition(7).orderBy("id", ascending=False)
+    path = write_report_csv(ranked, f"{tmp_path}/report.csv")
+    (part,) = [f for f in os.listdir(path) if f.startswith("part-")]
+    with open(os.path.join(path, part)) as report:
+        assert report.read().split() == ["id", *map(str, reversed(range(200)))]

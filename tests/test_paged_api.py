@@ -1,8 +1,6 @@
 """Paged JSON API reader: retries, bad payloads, end detection, parallel read."""
 
 import json
-import os
-import tempfile
 
 import pytest
 
@@ -10,30 +8,25 @@ from gradeline.sources import paged_api
 from gradeline.sources.paged_api import PageError, PageRequest, fetch_page
 
 
-def _recorded(folder, page, responses):
-    os.makedirs(os.path.join(folder, f"page={page}"), exist_ok=True)
-    with open(os.path.join(folder, f"page={page}", "part-0.txt"), "w") as f:
-        for status, body in responses:
-            f.write(json.dumps({"status": status, "body": body}) + "\n")
+def _answers(*responses):
+    """A fetch function that gives these made-up responses in turn."""
+    left = iter(responses)
+    return lambda page, offset, limit: next(left)
 
 
 def test_retries_then_succeeds_or_fails():
-    folder = tempfile.mkdtemp(prefix="api-")
-    ok = json.dumps([{"camis": "1"}])
-    _recorded(folder, "three", [(503, ""), (500, ""), (200, "[1,"), (200, ok)])
-    _recorded(folder, "four", [(503, "")] * 4 + [(200, ok)])
-    fetch = paged_api.folder_fetch(folder)
-    assert fetch_page(fetch, PageRequest("three", 0, 10), attempts=4, backoff=0) == [{"camis": "1"}]
+    ok = (200, json.dumps([{"camis": "1"}]))
+    third = _answers((503, ""), (500, ""), (200, "[1,"), ok)
+    assert fetch_page(third, PageRequest("0", 0, 10), attempts=4, backoff=0) == [{"camis": "1"}]
+    late = _answers(*[(503, "")] * 4, ok)
     with pytest.raises(PageError, match="after 4 attempts"):
-        fetch_page(fetch, PageRequest("four", 0, 10), attempts=4, backoff=0)
+        fetch_page(late, PageRequest("0", 0, 10), attempts=4, backoff=0)
 
 
 def test_object_body_fails_without_retry():
-    folder = tempfile.mkdtemp(prefix="api-")
-    _recorded(folder, "obj", [(200, '{"error": "bad query"}'), (200, "[]")])
-    fetch = paged_api.folder_fetch(folder)
+    fetch = _answers((200, '{"error": "bad query"}'), (200, "[]"))
     with pytest.raises(PageError, match="not a JSON array"):
-        fetch_page(fetch, PageRequest("obj", 0, 10), attempts=4, backoff=0)
+        fetch_page(fetch, PageRequest("0", 0, 10), attempts=4, backoff=0)
 
 
 def test_probes_find_the_row_count(monkeypatch):
@@ -51,13 +44,16 @@ def test_probes_find_the_row_count(monkeypatch):
     assert [p.offset for p in planned] == [0, 10, 20, 30]
 
 
-def test_parallel_read_reports_failed_pages(spark):
-    folder = tempfile.mkdtemp(prefix="api-")
-    _recorded(folder, "p0", [(200, json.dumps([{"camis": "1"}, {"camis": "2"}]))])
-    _recorded(folder, "p1", [(503, ""), (200, json.dumps([{"camis": "3"}]))])
-    _recorded(folder, "p2", [(404, "")])
-    df = paged_api.read_pages(spark, folder, pages=[["p0", 0], ["p1", 2], ["p2", 4]], pageSize=2, backoff=0,
-                              onPageFailure="report")
+def test_parallel_read_reports_failed_pages(spark, monkeypatch):
+    def fake(url, timeout):
+        def fetch(page, offset, limit):
+            if offset == 4:
+                return 404, ""
+            return 200, json.dumps([{"camis": str(i + 1)} for i in range(offset, min(offset + limit, 3))])
+        return fetch
+
+    monkeypatch.setattr(paged_api, "http_fetch", fake)
+    df = paged_api.read_pages(spark, "http://api.invalid/x", rows=6, pageSize=2, backoff=0, onPageFailure="report")
     rows = sorted((r.page, r.record_pos, r.record, r.error is not None) for r in df.collect())
-    assert rows == [("p0", 0, '{"camis": "1"}', False), ("p0", 1, '{"camis": "2"}', False),
-                    ("p1", 0, '{"camis": "3"}', False), ("p2", None, None, True)]
+    assert rows == [("0", 0, '{"camis": "1"}', False), ("0", 1, '{"camis": "2"}', False),
+                    ("2", 0, '{"camis": "3"}', False), ("4", None, None, True)]
