@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeline.llm.common import WorkTables, row_key
+from gradeline.llm.common import row_key
+from gradeline.sources.tables import WorkTables
 
 PASSAGE_WORDS = 32
 ITEM_STRIDE = 16

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import atexit
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeline.session import shared_root
 from gradeline.sources.tables import table_path
 
 #: The ASCII white space that separates words.
@@ -37,35 +34,3 @@ def words(text: Column) -> Column:
 def row_key(doc_id: Column) -> Column:
     """``doc_id`` as a join key under which null ids meet."""
     return F.coalesce(doc_id.cast("string"), F.lit(""))
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
-
-
-class WorkTables:
-    """Intermediate tables of one operator call, in the shared folder.
-
-    Reading a written table cuts the lineage: after an executor is lost, Spark
-    reads the table again. Results may still read from these tables, so they
-    stay until ``drop`` or until the Python process ends.
-    """
-
-    def __init__(self, spark: SparkSession, job: str):
-        self.spark = spark
-        self.folder = f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"
-        atexit.register(self._clean)
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, name: str) -> None:
-        remove_folder(self.spark, f"{self.folder}/{name}")
-
-    def _clean(self) -> None:
-        context = self.spark.sparkContext
-        if context._jsc is not None and not context._jsc.sc().isStopped():
-            remove_folder(self.spark, self.folder)

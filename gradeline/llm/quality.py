@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeline.llm.common import WorkTables, let, row_key, words
+from gradeline.llm.common import let, row_key, words
+from gradeline.sources.tables import WorkTables
 
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 5

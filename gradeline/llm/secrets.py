@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeline.llm.common import WorkTables, let, row_key
+from gradeline.llm.common import let, row_key
+from gradeline.sources.tables import WorkTables
 
 
 class Kind(NamedTuple):

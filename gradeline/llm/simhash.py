@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeline.llm.common import WorkTables, row_key
+from gradeline.llm.common import row_key
 from gradeline.llm.components import component_roots
+from gradeline.sources.tables import WorkTables
 
 HASH_SEED = 42
 #: Fingerprints compared directly in one bucket; larger buckets are split by
