@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 #: many distinct texts of each language, and so many characters of each.
 SAMPLE_TEXTS = 200
 SAMPLE_CHARS = 1_000
+#: Parts of a language's texts among which the sample is sought in parallel.
+SLOTS = 16
 #: All dictionaries are cut to one size: a longer one costs more bits a match.
 DICTIONARY_BYTES = 120_000
 #: Texts are encoded in blocks, so that the dictionary counts in all of them.
@@ -42,9 +44,14 @@ def learn_dictionaries(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
     """
     known = labelled.where("text is not null and lang is not null").select(
         "lang", "text", F.xxhash64("text").alias("hash"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = known.select("lang", "hash").distinct().withColumn("turn", turn).where(
-        F.col("turn") <= sample_texts).drop("turn")
+
+    def least(texts: DataFrame, *group: str) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        return texts.withColumn("turn", turn).where(F.col("turn") <= sample_texts).drop("turn")
+
+    # Most texts may be in one language: the least of each slot are found first.
+    slotted = known.select("lang", "hash").distinct().withColumn("slot", F.pmod("hash", F.lit(SLOTS)))
+    chosen = least(least(slotted, "lang", "slot"), "lang").drop("slot")
     start = F.pmod("hash", F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
     excerpts = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(
         F.min(F.lower(F.col("text").substr(start, F.lit(sample_chars)))).alias("excerpt"))
