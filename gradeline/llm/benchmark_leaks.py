@@ -5,7 +5,7 @@ decomposition of the benchmark's TF-IDF passages, weighted by how many corpus
 documents hold each term. Document passages close to a benchmark passage are
 candidates. A candidate counts if most of the item's words follow in the same
 order, or well over half of them do and the item's answer is there too. Texts
-and passages without that many of any item's words are passed over beforehand.
+and passages without that many of an item's words are passed over beforehand.
 """
 
 from __future__ import annotations
@@ -25,14 +25,11 @@ from gradeline.sources.tables import WorkTables
 
 PASSAGE_WORDS = 32
 ITEM_STRIDE = 16
-DOCUMENT_STRIDE = 8
+#: A document's passages start this many times within the length of one.
+PASSAGE_STRIDES = 4
 LATENT_SIZE = 256
 POWER_PASSES = 2
 MIN_COSINE = 0.6
-#: A passage is placed only if this many of some twelve words in a row are
-#: telling terms: those of few items, and all terms of items without enough.
-SPAN_WORDS, SPAN_TELLING = 12, 5
-TELLING_SHARE = 0.01
 #: Least weight of a term as a share of the greatest. The rare words of an item
 #: that leaked into many documents look common, yet they must still count.
 MIN_WEIGHT = 0.3
@@ -150,83 +147,86 @@ class LeakFinder:
         self.owners = np.array([i for i, _ in passages])
         self.placed = space.place([p for _, p in passages])
         self.weighted = space.weights[:, None] * space.basis
-        self.numbers = [np.unique(space.numbers(item.words)) for item in items]
-        counts = np.bincount(np.concatenate(self.numbers), minlength=len(space.terms) + 1)
-        self.telling = (counts > 0) & (counts <= max(1, TELLING_SHARE * len(items)))
-        few = [n for n, item in zip(self.numbers, items)
-               if self._telling_spans(space.numbers(item.words)).max() < SPAN_TELLING]
-        for terms in few:
-            self.telling[terms] = True
+        self.numbers = [np.unique(space.numbers(item.words), return_counts=True) for item in items]
         self.needed = np.array([REWORDED_OVERLAP * len(item.words) for item in items])
+        self.lengths = np.full(len(items), PASSAGE_WORDS)
         holders: dict[str, list[int]] = {}
         for i, item in enumerate(items):
             for word in item.words:
                 holders.setdefault(word, []).append(i)
         self.holders = {word: np.array(owners) for word, owners in holders.items()}
 
-    def _telling_spans(self, numbers: np.ndarray) -> np.ndarray:
-        """Telling terms in each run of twelve words."""
-        total, span = np.r_[0, np.cumsum(self.telling[numbers])], min(SPAN_WORDS, len(numbers))
-        return total[span:] - total[:-span]
-
     def _reachable(self, found: set[str]) -> np.ndarray:
         """Items of which a text with the words ``found`` can hold enough."""
         known = [self.holders[word] for word in self.holders.keys() & found]
         there = np.bincount(np.concatenate(known), minlength=len(self.items)) if known else np.zeros(1)
         return np.flatnonzero(there >= self.needed)
 
-    def _enough_around(self, numbers: np.ndarray, starts: np.ndarray, reachable: np.ndarray) -> np.ndarray:
-        """Whether the words around each passage could hold one of these items."""
-        enough = np.zeros(len(starts), bool)
+    def _enough_around(self, numbers: np.ndarray, starts: np.ndarray, length: int, chosen: np.ndarray) -> np.ndarray:
+        """Whether the words around each passage could hold each chosen item:
+        no word counts more often than the item has it."""
+        enough = np.zeros((len(starts), len(chosen)), bool)
         wanted = np.zeros(len(self.space.terms) + 1, bool)
-        for i in reachable:
-            wanted[self.numbers[i]] = True
-            total, length = np.r_[0, np.cumsum(wanted[numbers])], len(self.items[i].words)
-            wanted[self.numbers[i]] = False
-            last = np.minimum(len(numbers), starts + PASSAGE_WORDS + length)
-            enough |= total[last] - total[np.maximum(0, starts - length)] >= self.needed[i]
+        for column, i in enumerate(chosen):
+            terms, times = self.numbers[i]
+            wanted[terms] = True
+            places, around = np.flatnonzero(wanted[numbers]), len(self.items[i].words)
+            wanted[terms] = False
+            first = np.searchsorted(places, starts - around)
+            last = np.searchsorted(places, starts + length + around)
+            rows = np.flatnonzero(last - first >= self.needed[i])
+            if len(rows):
+                seen = np.zeros((len(places) + 1, len(terms)), np.int32)
+                np.cumsum(numbers[places][:, None] == terms, axis=0, out=seen[1:])
+                there = np.minimum(seen[last[rows]] - seen[first[rows]], times).sum(axis=1)
+                enough[rows, column] = there >= self.needed[i]
         return enough
 
-    def _place(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _place(self, numbers: np.ndarray, starts: np.ndarray, length: int, stride: int) -> np.ndarray:
         """Unit vectors of the passages at ``starts``. Passages overlap, so each
-        stretch of ``DOCUMENT_STRIDE`` words is summed once for all of them."""
-        stretches = starts[:, None] // DOCUMENT_STRIDE + np.arange(PASSAGE_WORDS // DOCUMENT_STRIDE)
+        stretch of ``stride`` words is summed once for all of them."""
+        stretches = starts[:, None] // stride + np.arange(-(-length // stride))
         needed, where = np.unique(stretches, return_inverse=True)
-        places = needed[:, None] * DOCUMENT_STRIDE + np.arange(DOCUMENT_STRIDE)
+        places = needed[:, None] * stride + np.arange(stride)
         padded = np.append(numbers, len(self.space.terms))
         sums = self.weighted[padded[np.minimum(places, len(numbers))]].sum(axis=1)
         placed = sums[where.reshape(stretches.shape)].sum(axis=1)
         return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
 
+    def _candidates(self, numbers: np.ndarray, reachable: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Item, start and cosine of passages close to an item."""
+        for length in np.unique(self.lengths[reachable]):
+            chosen, stride = reachable[self.lengths[reachable] == length], max(1, length // PASSAGE_STRIDES)
+            columns = np.flatnonzero(np.isin(self.owners, chosen))
+            owners = np.searchsorted(chosen, self.owners[columns])
+            longest = max(len(self.items[i].words) for i in chosen)
+            every = np.arange(0, max(1, len(numbers) - length + stride), stride)
+            for block in range(0, len(every), 1_024):
+                starts = every[block:block + 1_024]
+                before = max(0, starts[0] - longest)
+                near = numbers[before:starts[-1] + length + longest]
+                enough = self._enough_around(near, starts - before, length, chosen)
+                rows = np.flatnonzero(enough.any(axis=1))
+                if not len(rows):
+                    continue
+                # Unlike a matrix product, einsum starts no threads that compete with other tasks.
+                cosines = np.einsum("ij,kj->ik", self._place(numbers, starts[rows], length, stride), self.placed[columns])
+                for row, column in zip(*np.nonzero((cosines >= MIN_COSINE) & enough[rows][:, owners])):
+                    yield int(chosen[owners[column]]), int(starts[rows[row]]), float(cosines[row, column])
+
     def leaks(self, text: str | None) -> Iterator[tuple[int, float, float, bool]]:
         """Item, cosine, share of words in order and whether the answer is there."""
         reachable = self._reachable(distinct_words(text))
         if not len(reachable):
             return
         words = text_words(text)
-        numbers = self.space.numbers(words)
-        span, passage = min(SPAN_WORDS, len(words)), min(PASSAGE_WORDS, len(words))
-        dense = np.r_[0, np.cumsum(self._telling_spans(numbers) >= min(SPAN_TELLING, span / 2))]
-        starts = np.arange(0, max(1, len(words) - PASSAGE_WORDS + DOCUMENT_STRIDE), DOCUMENT_STRIDE)
-        ends = np.minimum(starts + passage - span + 1, len(dense) - 1)
-        starts = starts[dense[ends] > dense[np.minimum(starts, ends)]]
-        starts = starts[self._enough_around(numbers, starts, reachable)]
-        columns = np.flatnonzero(np.isin(self.owners, reachable))
         best: dict[tuple[int, int], float] = {}
-        for block in range(0, len(starts), 1_024):
-            chosen = starts[block:block + 1_024]
-            # Unlike a matrix product, einsum starts no threads that compete with other tasks.
-            cosines = np.einsum("ij,kj->ik", self._place(numbers, chosen), self.placed[columns])
-            for row, column in zip(*np.nonzero(cosines >= MIN_COSINE)):
-                key = int(self.owners[columns[column]]), int(chosen[row])
-                best[key] = max(best.get(key, 0.0), float(cosines[row, column]))
+        for i, start, cosine in self._candidates(self.space.numbers(words), reachable):
+            best[i, start] = max(best.get((i, start), 0.0), cosine)
         found: dict[int, tuple[float, float, bool]] = {}
         for (i, start), cosine in best.items():
             item = self.items[i]
-            around = words[max(0, start - len(item.words)):start + PASSAGE_WORDS + len(item.words)]
-            there = set(around)
-            if sum(word in there for word in item.words) < REWORDED_OVERLAP * len(item.words):
-                continue  # the words in order cannot be more than the words there
+            around = words[max(0, start - len(item.words)):start + int(self.lengths[i]) + len(item.words)]
             overlap = common_length(item.words, around) / len(item.words)
             answered = f" {' '.join(item.answer)} " in f" {' '.join(around)} "
             if overlap >= CLEAR_OVERLAP or overlap >= REWORDED_OVERLAP and answered:

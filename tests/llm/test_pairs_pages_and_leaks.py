@@ -92,6 +92,17 @@ def test_leaks_and_rewordings(spark):
     assert benchmark_leaks.drop_leaks(docs, items.limit(0)).count() == 6
 
 
+def test_reworded_leak_of_mostly_common_words(spark):
+    items = spark.createDataFrame([
+        (1, "what is the boiling point of pure water at sea level here"),
+        (2, "what is the name of the point at which it is here")], "item_id long, text string")
+    filler = " ".join(f"word{i}" for i in range(50))
+    docs = documents(spark, [
+        (1, f"{filler} what is the boiling point of clean water at sea level here {filler}", "en", "a"),
+        (2, f"{filler} what is the point of it {filler}", "en", "a")])
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(1, 1)}
+
+
 def test_leaks_in_blocks_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "BLOCK_ITEMS", 1)
     items = spark.createDataFrame(list(enumerate(SENTENCES)), "item_id long, text string")
