@@ -29,7 +29,9 @@ ITEM_STRIDE = 16
 PASSAGE_STRIDES = 4
 LATENT_SIZE = 256
 POWER_PASSES = 2
-MIN_COSINE = 0.6
+#: Finds nearly all that comparing word order everywhere finds, also of short
+#: and reworded items; higher values lose some.
+MIN_COSINE = 0.2
 #: Least weight of a term as a share of the greatest. The rare words of an item
 #: that leaked into many documents look common, yet they must still count.
 MIN_WEIGHT = 0.3
@@ -149,7 +151,7 @@ class LeakFinder:
         self.weighted = space.weights[:, None] * space.basis
         self.numbers = [np.unique(space.numbers(item.words), return_counts=True) for item in items]
         self.needed = np.array([REWORDED_OVERLAP * len(item.words) for item in items])
-        self.lengths = np.full(len(items), PASSAGE_WORDS)
+        self.lengths = np.array([min(PASSAGE_WORDS, len(item.words)) for item in items])
         holders: dict[str, list[int]] = {}
         for i, item in enumerate(items):
             for word in item.words:
@@ -194,7 +196,8 @@ class LeakFinder:
         return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
 
     def _candidates(self, numbers: np.ndarray, reachable: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Item, start and cosine of passages close to an item."""
+        """Item, start and cosine of passages close to an item, which are as
+        long as the item's own: other words around a short item would hide it."""
         for length in np.unique(self.lengths[reachable]):
             chosen, stride = reachable[self.lengths[reachable] == length], max(1, length // PASSAGE_STRIDES)
             columns = np.flatnonzero(np.isin(self.owners, chosen))

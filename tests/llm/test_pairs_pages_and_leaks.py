@@ -103,6 +103,16 @@ def test_reworded_leak_of_mostly_common_words(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(1, 1)}
 
 
+def test_short_leaks_among_words_of_other_items(spark):
+    items = spark.createDataFrame([*enumerate(SENTENCES), (8, "who painted these sunflowers"),
+                                   (9, "which river runs through the old town of Bern")], "item_id long, text string")
+    # Every other word of the sentences, backwards, holds no item in order.
+    around = " ".join(" ".join(SENTENCES).split()[::-2])
+    docs = documents(spark, [(1, f"{around} Who painted these sunflowers? {around}", "en", "a"), (2, around, "en", "a"),
+                             (3, f"{around} Which river runs through the old town of Bern? {around}", "en", "a")])
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(1, 8), (3, 9)}
+
+
 def test_leaks_in_blocks_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(benchmark_leaks, "BLOCK_ITEMS", 1)
     items = spark.createDataFrame(list(enumerate(SENTENCES)), "item_id long, text string")
