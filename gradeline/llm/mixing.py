@@ -4,13 +4,14 @@ The mix should hold a given number of words of each source, keep the corpus's
 shares of languages as far as that allows, and otherwise change documents as
 little as possible. Minimising the relative entropy of the new word counts
 gives each document the rate ``exp(a[source] + b[lang])``, at most
-``max_copies``. The multipliers solve the convex dual problem; alternating
-Newton steps find them from word totals per source and language, which Spark
-sums anew in every iteration. Whole copies then follow from the rates.
+``max_copies``. The multipliers solve the convex dual problem. Newton steps for
+the languages alternate with exact solutions for the sources, from word totals
+per source and language that Spark sums anew in every iteration. Whole copies then follow from the rates.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -57,30 +58,50 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
         limit, F.coalesce(common * F.col("weight"), limit))).select("source", "source_size", "target")
 
 
-def _newton_steps(cells: DataFrame, max_copies: int, turn: int) -> DataFrame:
-    """One Newton step for every language, then one for every source.
+def _balancing_steps(cells: DataFrame, max_copies: int, turn: int) -> DataFrame:
+    """One Newton step for every language, then the exact solution for every source.
 
     After ``FREE_TURNS`` the languages' steps are halved each time. Where the
-    limit on copies makes them swing, they so come to rest, and the sources'
-    steps settle on their targets.
+    limit on copies makes them swing, they so come to rest, and the sources
+    with them.
     """
     rate = F.least(F.lit(float(max_copies)), F.exp(F.col("a") + F.col("b")))
     taken = F.col("words") * rate
     free = F.when(rate < max_copies, taken).otherwise(0.0)
-    lang, source = Window.partitionBy("lang"), Window.partitionBy("source")
+    lang = Window.partitionBy("lang")
     slack = LANG_SLACK * F.col("lang_target")
-    lang_step = F.expr("try_divide(pull, curve)")
-    source_step = F.expr("try_divide(ln(target / taken) * taken, free)")
-    bounded = lambda step: F.coalesce(F.greatest(F.lit(-3.0), F.least(F.lit(3.0), step)), F.lit(0.0))
-    return (
+    step = F.col("pull") / F.col("curve")
+    return _meet_targets(
         cells
         .withColumn("pull", F.col("lang_target") - F.sum(taken).over(lang) - slack * F.col("b"))
         .withColumn("curve", F.sum(free).over(lang) + slack)
-        .withColumn("lang_step", bounded(lang_step) * 0.5 ** max(0, turn - FREE_TURNS))
+        .withColumn("lang_step", F.greatest(F.lit(-3.0), F.least(F.lit(3.0), step)) * 0.5 ** max(0, turn - FREE_TURNS))
         .withColumn("b", F.col("b") + F.col("lang_step"))
-        .withColumn("taken", F.sum(taken).over(source)).withColumn("free", F.sum(free).over(source))
-        .withColumn("source_step", bounded(source_step)).withColumn("a", F.col("a") + F.col("source_step"))
-        .drop("pull", "curve", "taken", "free"))
+        .drop("pull", "curve"), max_copies)
+
+
+def _meet_targets(cells: DataFrame, max_copies: int) -> DataFrame:
+    """Set ``a`` so that each source takes its target, whatever ``b`` is.
+
+    The cells of a source reach the limit on copies in the order of ``b``. If
+    those before a cell are full, the others share what is left of the target.
+    This holds from the first cell that then stays within the limit; later ones
+    count too many cells as full and give a smaller ``a``.
+    """
+    source = Window.partitionBy("source")
+    order = source.orderBy(F.col("b").desc(), F.col("lang"))
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    left = F.col("target") - float(max_copies) * F.coalesce(F.sum("words").over(before), F.lit(0))
+    shared = F.ln(F.when(F.col("left") > 0, F.col("left")) / F.col("rest"))
+    return (
+        cells
+        .withColumn("left", left).withColumn("rest", F.sum(F.col("words") * F.exp("b")).over(onwards))
+        .withColumn("shared", shared)
+        .withColumn("solved", F.max(F.when(
+            F.col("shared") + F.col("b") <= math.log(max_copies), F.col("shared"))).over(source))
+        .withColumn("source_step", F.col("solved") - F.col("a")).withColumn("a", F.col("solved"))
+        .drop("left", "rest", "shared", "solved"))
 
 
 def _full(max_copies: int) -> Column:
@@ -98,7 +119,7 @@ def balanced_rates(words: DataFrame, targets: DataFrame, tables: WorkTables, max
         .withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}))
     turn = 0
     while True:
-        cells = tables.store(_newton_steps(cells, max_copies, turn), f"cells-{turn}")
+        cells = tables.store(_balancing_steps(cells, max_copies, turn), f"cells-{turn}")
         if turn:
             tables.drop(f"cells-{turn - 1}")
         moved = cells.agg(F.max(F.greatest(F.abs("lang_step"), F.abs("source_step")))).first()[0]

@@ -91,6 +91,16 @@ def test_mix_meets_targets(spark):
     assert ((by_source["taken"].sum() - target).abs() <= 40).all()
 
 
+def test_mix_of_sources_in_one_language(spark):
+    sizes = [("a", "fr", 10), ("b", "fr", 90), ("c", "en", 44)]
+    docs = spark.createDataFrame([(i, source, lang, 1) for source, lang, n in sizes for i in range(n)],
+                                 "doc_id long, source string, lang string, size long")
+    got = mixing.mix_sources(docs).groupBy("row.source").agg(F.sum("copies").alias("words"), F.max("copies").alias("most"))
+    rows = {r.source: r for r in got.collect()}
+    assert {source: r.words for source, r in rows.items()} == {"a": 24, "b": 48, "c": 72}
+    assert max(r.most for r in rows.values()) <= 3
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     n = docs.count()
