@@ -36,9 +36,9 @@ def _after_scheme(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """Host labels, path segments without digits and query names, each once."""
+    """Host labels, path segments and query names, each once."""
     tagged = lambda tag, parts: F.transform(
-        F.filter(parts, lambda part: ~part.rlike(r"^$|\d")), lambda part: F.concat(F.lit(tag), part))
+        F.filter(parts, lambda part: part != ""), lambda part: F.concat(F.lit(tag), part))
     query = F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)"), F.lit(1))
     return F.array_sort(F.array_distinct(F.concat(
         tagged("host:", F.split(url_host(url), r"\.")), tagged("path:", F.split(url_path(url), "/")),
@@ -86,6 +86,10 @@ def judge_urls(pages: DataFrame, mined: DataFrame, rules: list[UrlRule]) -> Data
         "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
         F.coalesce(url_tokens(F.col("url")), F.array().cast("array<string>")).alias("tokens"))
 
+    # Most tokens, such as page numbers, are in no rule. Without them few combinations are left.
+    telling = mined.select(F.explode("rule").alias("token")).agg(F.collect_set("token").alias("telling"))
+    judged = judged.crossJoin(F.broadcast(telling)).withColumn(
+        "tokens", F.array_intersect("tokens", "telling")).drop("telling")
     combinations = judged.select("tokens").distinct()
     blocked = (
         combinations.withColumn("token", F.explode("tokens")).join(mined, "token")

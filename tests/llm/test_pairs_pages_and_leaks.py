@@ -67,6 +67,16 @@ def test_url_rules_and_mined_tokens(spark):
     assert url_rules.judge_urls(pages, url_rules.mine_rules(labelled.limit(0)), rules).count() == len(urls)
 
 
+def test_hosts_with_digits_become_rules(spark):
+    labelled = spark.createDataFrame(
+        [(f"http://casino777.example.com/en/{i}", True) for i in range(30)]
+        + [(f"http://news.example.com/en/{i}", False) for i in range(60)], "url string, bad boolean")
+    pages = spark.createDataFrame([(1, "http://casino777.example.com/en/99.html"), (2, "http://news.example.com/en/7")],
+                                  "page_id long, url string")
+    judged = url_rules.judge_urls(pages, url_rules.mine_rules(labelled), [UrlRule("block", "other.org", "/")])
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow"}
+
+
 def test_common_length():
     def slow(a, b):
         if not a or not b:
