@@ -105,7 +105,7 @@ def test_leaks_and_rewordings(spark):
 def test_reworded_leak_of_mostly_common_words(spark):
     items = spark.createDataFrame([
         (1, "what is the boiling point of pure water at sea level here"),
-        (2, "what is the name of the point at which it is here")], "item_id long, text string")
+        (2, "what is the best point of old maps at trade fairs here")], "item_id long, text string")
     filler = " ".join(f"word{i}" for i in range(50))
     docs = documents(spark, [
         (1, f"{filler} what is the boiling point of clean water at sea level here {filler}", "en", "a"),
