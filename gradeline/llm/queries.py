@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeline.llm import language, mixing, quality, repeats, secrets, simhash, url_rules
+from gradeline.llm import fingerprints, language, mixing, quality, repeats, secrets, simhash, url_rules
 from gradeline.llm.benchmark_leaks import find_leaks
 from gradeline.llm.common import corpus_table
 from gradeline.llm.url_rules import UrlRule
@@ -91,3 +91,9 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     mined = WorkTables(spark, "url-rules").store(url_rules.mine_rules(
         labelled.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("url", "bad")), "mined")
     return url_rules.judge_urls(pages, mined, URL_RULES)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document, and how far it recognises the document
+    after half of its text was replaced by the next one's."""
+    return fingerprints.compare_edited(corpus_table(spark, data_dir, "documents"))
