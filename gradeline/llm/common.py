@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from gradeline.sources.tables import table_path
 
 #: The ASCII white space that separates words.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+BATCH_ROWS = 10_000
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +38,28 @@ def words(text: Column) -> Column:
 def row_key(doc_id: Column) -> Column:
     """``doc_id`` as a join key under which null ids meet."""
     return F.coalesce(doc_id.cast("string"), F.lit(""))
+
+
+def joined_sha256(pieces: DataFrame, key: str, order: str, text: str, separator: str) -> DataFrame:
+    """``key`` and ``sha256`` of its texts joined in ``order``.
+
+    A task reads the texts of a key as a stream and keeps only the hash so far,
+    so a key may have any number of them.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = []
+        for value, texts in groupby(rows, lambda row: row[0]):
+            total = hashlib.sha256(next(texts)[1].encode())
+            for _, piece in texts:
+                total.update(f"{separator}{piece}".encode())
+            found.append({key: value, "sha256": total.hexdigest()})
+            if len(found) == BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(found)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+    schema = pieces.select(key).withColumn("sha256", F.lit("")).schema
+    return pieces.repartition(key).sortWithinPartitions(key, order).select(key, text).mapInArrow(hashed, schema)
