@@ -15,7 +15,7 @@ from gradeline.plans.reports import _MIX
 from gradeline.plans.silver import SILVER_CTES, cleaned_select, na_select
 from gradeline.session import job_path
 from gradeline.sources import feed
-from gradeline.sources.tables import path_exists, read_table, write_and_reload
+from gradeline.sources.tables import WorkTables, path_exists, read_table, write_and_reload
 
 _FIELDS = feed.FEED_FIELDS
 _TEXT_FIELDS = [f for f in _FIELDS if f != "location"]
@@ -125,11 +125,11 @@ def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_feed(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
     """Read the usable fetches into raw citation rows, check the required
     columns, write the raw table and the list of pages without a usable fetch,
-    and return the written raw table."""
-    objects = feed.record_objects(feed.usable_fetches(pages))
+    and return the written raw table. Each body is parsed once."""
+    objects = WorkTables(spark, "feed-ingest").store(feed.record_objects(feed.usable_fetches(pages)), "objects")
     feed.require_feed_columns(objects)
     feed.pages_without_usable_fetch(pages).write.mode("overwrite").parquet(f"{root}/unusable_pages")
-    return write_and_reload(feed.records_from_objects(objects), f"{root}/citations")
+    return write_and_reload(objects.drop("_keys"), f"{root}/citations")
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,8 @@ def resumable_feed_ingest(spark: SparkSession, pages: DataFrame, table: str) ->
     The table holds one row per page, with all its records in an array. A
     page's data and the mark that it is done are thus the same row: whichever
     files a stopped run left behind, they hold whole pages, and the next run
-    appends just the pages that are missing. One Spark job takes all of them.
+    appends just the pages that are missing. Each task puts its file in place
+    as soon as it is done, so a stop loses only the tasks then running.
     """
     usable = feed.usable_fetches(pages)
     if path_exists(spark, table):
@@ -153,7 +154,8 @@ def resumable_feed_ingest(spark: SparkSession, pages: DataFrame, table: str) ->
         usable = usable.join(done, on=list(feed.PAGE_KEY), how="left_anti")
     else:
         feed.require_feed_columns(feed.record_objects(usable))
-    feed.page_records(usable).write.mode("append").parquet(table)
+    feed.page_records(usable).write.mode("append").option(
+        "mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(table)
     return feed.records_of_pages(spark.read.schema(feed.page_records(usable).schema).parquet(table))
 
 

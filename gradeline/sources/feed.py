@@ -5,18 +5,26 @@ several times (retries, repeats). Its usable fetch is the earliest, by
 fetched_at then page_id, with status 200 and a body that parses as a JSON
 array. Each JSON object of that array becomes one raw citation row.
 
-Bodies are parsed with Spark's JSON functions on the executors; pages are
-independent, so the work spreads over all tasks.
+Each usable body is parsed once, on the executors; pages are independent, so
+the work spreads over all tasks. Spark's own JSON functions judge the fetches,
+but not the records: they turn numbers into doubles, which changes their text.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 PAGE_KEY = ("increment_date", "request_offset")
 DELIVERY_ORDER = ("increment_date", "request_offset", "record_pos")
+#: Pages whose records a task holds at once.
+PAGES_AT_ONCE = 16
 
 # The citation fields a feed record may carry, in table order.
 FEED_FIELDS = (
@@ -87,62 +95,108 @@ def pages_without_usable_fetch(pages: DataFrame) -> DataFrame:
             .where(F.col("_valid") == 0).drop("_valid"))
 
 
-def _elements(body: Column) -> Column:
-    """The JSON text of each element of a body, null for a string that itself
-    holds the text of an object.
+class _Number(str):
+    """The text of a JSON number."""
+
+
+#: A number with more digits than this before or after its point stays as written.
+MOST_DIGITS = 1_000
+
+
+def _decimal(text: str) -> _Number:
+    """A number with a point or an exponent as plain decimal text, every digit kept."""
+    value = Decimal(text)
+    return _Number(f"{value:f}" if -MOST_DIGITS < value.as_tuple().exponent < MOST_DIGITS else text)
+
+
+def _as_text(value: object) -> str | None:
+    """A field's value as text: strings as decoded, numbers as digits, nested values as JSON."""
+    if value is None:
+        return None
+    if isinstance(value, str):
+        # Half of a surrogate pair has no UTF-8 form and becomes a question mark.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+    return _as_json(value)
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_as_json(key)}:{_as_json(item)}" for key, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(_as_text(value) if isinstance(value, str) else value,
+                                                               ensure_ascii=False)
+
+
+def _as_point(value: object) -> dict | None:
+    if not isinstance(value, dict):
+        return None
+    at = value.get("coordinates")
+    return {"type": _as_text(value.get("type")), "coordinates": [
+        float(x) if isinstance(x, _Number) else None for x in at] if isinstance(at, list) else None}
 
-    Bodies of objects alone, the usual case, need one parse. In others, a text
-    counts if its first member with a value is found in the body too.
-    """
-    texts = F.from_json(body, ArrayType(StringType()))
-    at = lambda text, *path: F.call_function("get_json_object", text, F.concat(*path))
 
-    def real(text: Column, i: Column) -> Column:
-        members = F.filter(F.json_object_keys(text), lambda key: at(text, F.lit("$['"), key, F.lit("']")).isNotNull())
-        first = F.get(members, F.lit(0))
-        found = at(body, F.lit("$["), i.cast("string"), F.lit("]['"), first, F.lit("']"))
-        return F.when(first.isNull() | found.isNotNull(), text)
+_POINT = pa.struct([("type", pa.string()), ("coordinates", pa.list_(pa.float64()))])
+_RECORDS = ArrayType(StructType([
+    StructField("record_pos", IntegerType()), StructField("keys", ArrayType(StringType())), *RECORD_SCHEMA.fields]))
 
-    return F.when(F.from_json(body, ArrayType(StructType([]))).isNotNull(), texts).otherwise(F.transform(texts, real))
+
+def _record_arrays(bodies: list[str]) -> pa.Array:
+    """The objects of each body, as a list per body."""
+    ends, found = [0], []
+    for body in bodies:
+        elements = json.loads(body, parse_int=_Number, parse_float=_decimal, strict=False)
+        found.extend((i, element) for i, element in enumerate(elements) if isinstance(element, dict))
+        ends.append(len(found))
+    columns = {
+        "record_pos": pa.array([i for i, _ in found], pa.int32()),
+        "keys": pa.array([list(map(_as_text, record)) for _, record in found], pa.list_(pa.string()))}
+    for field in RECORD_SCHEMA.names:
+        read, kind = (_as_point, _POINT) if field == "location" else (_as_text, pa.string())
+        columns[field] = pa.array([read(record.get(field)) for _, record in found], kind)
+    records = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), records)
 
 
 def page_records(fetches: DataFrame) -> DataFrame:
-    """One row per usable fetch: the page key and ``records``, an array of
-    positions and decoded objects, empty for an empty page."""
-    decoded = F.transform(_elements(F.col("body")), lambda text, i: F.struct(
-        i.cast("int").alias("record_pos"), F.json_object_keys(text).isNotNull().alias("is_object"),
-        F.from_json(text, RECORD_SCHEMA).alias("record")))
-    return fetches.select(*PAGE_KEY, F.filter(decoded, lambda r: r["is_object"]).alias("records"))
+    """One row per usable fetch: the page key and ``records``, an array of its
+    objects with their position, their key names and the citation fields.
 
+    Absent keys and JSON nulls give null, strings are kept as decoded, and
+    numbers become their plain decimal text. ``location`` stays a nested point.
+    Unknown keys are dropped, and so are array elements that are not objects.
+    """
 
-def records_of_pages(pages: DataFrame) -> DataFrame:
-    """The rows of ``page_records``, one per record."""
-    each = pages.select(*PAGE_KEY, F.explode("records").alias("_r"))
-    return each.select(*PAGE_KEY, "_r.record_pos", *[F.col(f"_r.record.{f}").alias(f) for f in FEED_FIELDS])
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], _record_arrays(part.columns[-1].to_pylist())], [*PAGE_KEY, "records"])
+
+    pages = fetches.select(*PAGE_KEY, "body")
+    return pages.mapInArrow(parsed, StructType([*pages.schema.fields[:-1], StructField("records", _RECORDS)]))
 
 
 def record_objects(fetches: DataFrame) -> DataFrame:
-    """Explode usable fetches into one row per JSON object: the page key,
-    ``record_pos`` (position in the array), the object's raw JSON text
-    ``_json`` and its key names ``_keys``. Array elements that are not
-    objects are skipped."""
-    elems = fetches.select(*PAGE_KEY, F.posexplode(_elements(F.col("body"))).alias("record_pos", "_json"))
-    return (elems.withColumn("_keys", F.json_object_keys("_json"))
-            .where(F.col("_keys").isNotNull())
-            .withColumn("record_pos", F.col("record_pos").cast("int")))
+    """The objects of usable fetches, one per row: the page key, ``record_pos``
+    (position in the array), ``_keys`` and the citation fields."""
+    return _each_record(page_records(fetches), F.col("_r.keys").alias("_keys"))
 
 
-def records_from_objects(objects: DataFrame) -> DataFrame:
-    """Decode each object into the citation fields. Absent keys and JSON nulls
-    give null; strings are kept as decoded; numbers become their text;
-    ``location`` stays a nested point; unknown keys are dropped."""
-    parsed = F.from_json("_json", RECORD_SCHEMA).alias("_r")
-    return objects.select(*DELIVERY_ORDER, parsed).select(*DELIVERY_ORDER, *[F.col(f"_r.{f}").alias(f) for f in FEED_FIELDS])
+def records_of_pages(pages: DataFrame) -> DataFrame:
+    """The rows of ``page_records``, one per record."""
+    return _each_record(pages)
+
+
+def _each_record(pages: DataFrame, *more: Column) -> DataFrame:
+    each = pages.select(*PAGE_KEY, F.explode("records").alias("_r"))
+    return each.select(*PAGE_KEY, "_r.record_pos", *more, *[F.col(f"_r.{f}").alias(f) for f in FEED_FIELDS])
 
 
 def feed_records(pages: DataFrame) -> DataFrame:
     """All records of the usable fetches, keyed by delivery position."""
-    return records_from_objects(record_objects(usable_fetches(pages)))
+    return records_of_pages(page_records(usable_fetches(pages)))
 
 
 def key_presence(objects: DataFrame, keys) -> DataFrame:

@@ -112,7 +112,7 @@ def ingest_batch(root: str) -> Callable[[DataFrame, int], None]:
             Window.partitionBy(*feed.PAGE_KEY).orderBy("fetched_at", "page_id"))).where("_r = 1"))
         taken = read_published(spark, ledger_dir, StructType(RAW_SCHEMA.fields[:2]), before=batch_id)
         new = first.join(taken.select(*feed.PAGE_KEY), on=list(feed.PAGE_KEY), how="left_anti").persist()
-        publish_batch(feed.records_from_objects(feed.record_objects(new)), raw_dir, batch_id)
+        publish_batch(feed.records_of_pages(feed.page_records(new)), raw_dir, batch_id)
         publish_batch(new.select(*feed.PAGE_KEY), ledger_dir, batch_id)
         new.unpersist()
 

@@ -1,5 +1,6 @@
 """Feed bodies, CSV fields and address keys that are easy to misread. All rows are made up."""
 
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -54,6 +55,38 @@ def test_only_objects_of_a_page_are_records(spark):
     assert sorted(record_objects(pages).select("request_offset", "record_pos").collect()) == [e[:2] for e in expected]
 
 
+def _one_page(spark, body):
+    return spark.createDataFrame([(0, body)], "request_offset long, body string").selectExpr(
+        "date'2025-01-01' increment_date", "*")
+
+
+def test_field_values_keep_their_text(spark):
+    values = {
+        "13": "13", "0.00001": "0.00001", "1e10": "10000000000", "40.123456789012345678": "40.123456789012345678",
+        "-2.50": "-2.50", "123456789012345678901234567890": "123456789012345678901234567890", "true": "true",
+        "null": None, '" a\\tb \\u00e9"': " a\tb \u00e9", '"\\ud800"': "?", '{"a":[1.50,"x",null]}': '{"a":[1.50,"x",null]}',
+        "1e999999999": "1e999999999",
+    }
+    body = "[" + ",".join(f'{{"score":{value}}}' for value in values) + "]"
+    rows = records_of_pages(page_records(_one_page(spark, body))).orderBy("record_pos").collect()
+    assert [row.score for row in rows] == list(values.values())
+
+
+def test_texts_that_hold_objects_are_no_records(spark):
+    body = r'''["{}", "{\"camis\":null}", {}, {"camis":"1","location":{"coordinates":[-73.5,40,null,"x"]}}]'''
+    rows = records_of_pages(page_records(_one_page(spark, body))).collect()
+    assert [(row.record_pos, row.camis) for row in rows] == [(2, None), (3, "1")]
+    assert rows[1].location == (None, [-73.5, 40.0, None, None])
+
+
+def test_one_odd_element_does_not_slow_a_large_page(spark):
+    record = '{"camis":"1","dba":"' + "x" * 400 + '"}'
+    body = "[" + ",".join([record] * 20_000) + ",5]"
+    start = time.monotonic()
+    assert record_objects(_one_page(spark, body)).where("camis = '1'").count() == 20_000
+    assert time.monotonic() - start < 30
+
+
 def test_typed_profile_by_hand(spark):
     rows = spark.createDataFrame(
         [("0013", "12", "True", "12d", None), (" 13 ", "12.0", "false", "12d", None), (None, ".5", "FALSE", " ", None)],
