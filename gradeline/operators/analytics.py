@@ -10,7 +10,7 @@ Spark pushes below the shuffle as a per-task group limit.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -204,3 +204,54 @@ def grade_score_consistency(fact: DataFrame, key: str = "inspection_type") -> Da
     return (graded.groupBy(key)
             .agg(F.count(F.lit(1)).alias("graded_visits"), F.count_if(~in_band).alias("inconsistent_visits"))
             .withColumn("inconsistent_share", F.col("inconsistent_visits") / F.col("graded_visits")))
+
+
+def score_trends(visits: DataFrame, levels: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Mean score of each member of each level, and how fast its scores rise.
+
+    ``levels`` maps a level to the column that names its members and to the
+    fewest scored visits a member needs. ``points_per_year`` is the slope of the
+    least-squares line of score over the visit's day, null if all visits fall on
+    one day. The line follows from five sums. They are taken per restaurant
+    first, whose few rows then count for every level, and are whole numbers, so
+    the order of adding does not matter.
+    """
+    day, score = F.unix_date(F.to_date("inspection_date")), F.col("score")
+    sums = {"n": F.lit(1), "x": day, "y": score, "xx": day * day, "xy": day * score}
+    columns = sorted({column for column, _ in levels.values()})
+    places = visits.where(score.isNotNull()).groupBy(*columns).agg(
+        *[F.sum(value.cast("decimal(20,0)")).alias(name) for name, value in sums.items()])
+    members = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(column).alias("member"), F.lit(fewest).alias("fewest"))
+        for level, (column, fewest) in levels.items()]))
+    total = (places.select(members.alias("_m"), *sums).where("_m.member is not null").groupBy("_m")
+             .agg(*[F.sum(name).alias(name) for name in sums]).where("n >= _m.fewest"))
+    n, x, y, xx, xy = map(F.col, sums)
+    slope = F.try_divide((n * xy - x * y).cast("double"), (n * xx - x * x).cast("double"))
+    return total.select("_m.level", "_m.member", n.cast("long").alias("visits"),
+                        (y.cast("double") / n.cast("double")).alias("avg_score"),
+                        round_half_even(slope * 365, 6).alias("points_per_year"))
+
+
+def co_cited_codes(citations: DataFrame, visit: Sequence[str]) -> DataFrame:
+    """Pairs of violation codes cited on the same visit, with their lift.
+
+    Lift is how much more often both occur together than chance would give.
+    Visits that cite the same set of codes are counted first, and pairs are
+    formed once per set. A set holds each code once, so it is never longer than
+    the list of codes.
+    """
+    complete = citations.dropna(subset=[*visit, "violation_code"])
+    sets = (complete.groupBy(*visit).agg(F.array_sort(F.collect_set("violation_code")).alias("_codes"))
+            .groupBy("_codes").agg(F.count(F.lit(1)).alias("_visits")))
+    single = (sets.select(F.explode("_codes").alias("code"), "_visits")
+              .groupBy("code").agg(F.sum("_visits").alias("visits")))
+    later = F.slice("_codes", F.col("_at") + 2, F.size("_codes"))
+    pairs = (sets.select("_codes", "_visits", F.posexplode("_codes").alias("_at", "code_a"))
+             .select("code_a", F.explode(later).alias("code_b"), "_visits")
+             .groupBy("code_a", "code_b").agg(F.sum("_visits").alias("visits_both")))
+    of = lambda side: single.select(F.col("code").alias(f"code_{side}"), F.col("visits").alias(f"visits_{side}"))
+    n = sets.agg(F.sum("_visits")).scalar()
+    return pairs.join(of("a"), "code_a").join(of("b"), "code_b").select(
+        "code_a", "code_b", "visits_a", "visits_b", "visits_both",
+        (F.col("visits_both").cast("double") * n / (F.col("visits_a").cast("double") * F.col("visits_b"))).alias("lift"))

@@ -8,6 +8,7 @@ same citation several times; the newest delivered version wins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,3 +114,32 @@ def key_drift(objects: DataFrame, expected: Sequence[str] = FEED_FIELDS) -> Data
         F.when(F.col("_expected"), F.lit("expected")).otherwise(F.lit("unexpected")).alias("status"))
 
 
+def visit_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks or holds with other values.
+
+    Both tables have the same columns and one row per ``key``, which is never
+    null. Nulls equal each other. ``changed_columns`` names the columns that
+    differ, in table order, and is empty for added rows.
+    """
+    values = [c for c in after.columns if c not in key]
+    old = before.select(*key, F.struct(*values).alias("_old"))
+    both = after.select(*key, F.struct(*values).alias("_new")).join(old, list(key), "left")
+    differs = F.filter(F.array(*[
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in values]), lambda c: c.isNotNull())
+    added = F.col("_old").isNull()
+    return both.select(
+        *key, F.when(added, "added").otherwise("changed").alias("change"),
+        F.when(added, F.array().cast("array<string>")).otherwise(differs).alias("changed_columns"), "_old", "_new"
+    ).where((F.col("change") == "added") | (F.size("changed_columns") > 0))
+
+
+def retain_window(rows: DataFrame, years: int = 3, window_end: date | None = None) -> DataFrame:
+    """Rows inspected in the ``years`` up to ``window_end``, and rows without a date.
+
+    The window ends with the latest inspection by default and starts on the same
+    day of an earlier year (28 February for the 29th), so rows kept once are kept
+    again.
+    """
+    day = F.to_date("inspection_date")
+    end = F.lit(window_end) if window_end else rows.agg(F.max(day)).scalar()
+    return rows.where(F.col("inspection_date").isNull() | (day >= F.add_months(end, -12 * years)))

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from gradeline.functions import na_to_null, percent, reads_as_zero, round_half_even, strip
 from gradeline.operators import cleaning
+from gradeline.operators.modelling import VISIT_KEY
 
 # Columns every raw citation table must carry.
 REQUIRED_RAW_COLUMNS = ("camis", "dba", "boro", "inspection_date", "score", "grade")
@@ -385,3 +386,29 @@ def typed_profile(typed: DataFrame) -> DataFrame:
     filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("value_count", "null_count", "distinct_count")]
     return (columns.join(counts, F.col("column_name") == F.col("_column"), "left")
             .select("column_name", "inferred_type", *filled, "min_number", "max_number"))
+
+
+def citation_lineage(cleaned: DataFrame) -> DataFrame:
+    """The Silver row and the visit that hold each raw citation.
+
+    ``cleaned`` are cleaned citations before deduplication. Copies share all
+    values but ``row_id``, and Silver keeps the smallest. They are found by two
+    hashes of the values. Only citations that have copies are looked up, so a
+    citation repeated very often sends one small row to its copies, which stay
+    spread over all tasks. ``missing_parts`` names the parts of the visit key
+    that are null and keep a citation out of every visit.
+    """
+    values = [c for c in cleaned.columns if c != "row_id"]
+    # Hashes skip nulls and tell 0.0 from -0.0, so the first are marked and the second made equal.
+    present = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in values])
+    point = F.struct("location.type", F.transform("location.coordinates", lambda x: x + F.lit(0.0)))
+    hashed = [point if c == "location" else F.col(c) for c in values]
+    keyed = cleaned.select("row_id", *VISIT_KEY, *[
+        F.xxhash64(F.lit(salt), present, *hashed).alias(name) for salt, name in enumerate(("_a", "_b"))])
+    copied = (keyed.groupBy("_a", "_b").agg(F.min("row_id").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+              .where("_copies > 1").drop("_copies"))
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in VISIT_KEY]), lambda part: part.isNotNull())
+    traced = keyed.join(copied, ["_a", "_b"], "left").withColumn("missing_parts", missing)
+    return traced.select(
+        "row_id", F.coalesce("_first", "row_id").alias("silver_row_id"),
+        *[F.when(F.size("missing_parts") == 0, F.col(c)).alias(c) for c in VISIT_KEY], "missing_parts")

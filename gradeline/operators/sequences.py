@@ -210,3 +210,34 @@ def repeat_codes(silver: DataFrame, fact: DataFrame, min_visits: int = 2) -> Dat
             .agg(F.min("_no").cast("int").alias("first_visit_no"), F.count(F.lit(1)).cast("int").alias("run_length"),
                  F.min("inspection_date").alias("run_start"), F.max("inspection_date").alias("run_end"))
             .where(F.col("run_length") >= min_visits).drop("_run"))
+
+
+CLOSED = ("Premises closed by inspector.", "Premises closed again.")
+REOPENED = "Premises reopened."
+
+
+def closure_episodes(fact: DataFrame) -> DataFrame:
+    """Each time a restaurant was closed, when it reopened and how long that took.
+
+    A restaurant starts open. A closing visit while it is open begins an episode
+    and the next reopening ends it; closings in between belong to the episode,
+    and a reopening while open means nothing. Only these two kinds of visit
+    matter, so whether a restaurant is open follows from the one before. An
+    episode without a reopening has null ``reopened_on`` and ``days_closed``.
+    """
+    in_time = Window.partitionBy("camis").orderBy("inspection_date", "inspection_type")
+    closing = F.col("action").isin(*CLOSED)
+    events = fact.where(closing | (F.col("action") == REOPENED)).select(
+        "camis", "inspection_date", "inspection_type", "score", closing.alias("_closing"),
+        F.coalesce(F.lag(closing).over(in_time), F.lit(False)).alias("_closed"))
+    opens_episode = F.col("_closing") & ~F.col("_closed")
+    day = F.to_date("inspection_date")
+    episodes = (events.where(F.col("_closing") | F.col("_closed"))
+                .withColumn("episode_no", F.count_if(opens_episode).over(in_time).cast("int"))
+                .groupBy("camis", "episode_no")
+                .agg(F.min(F.when(opens_episode, day)).alias("closed_on"),
+                     F.max(F.when(~F.col("_closing"), day)).alias("reopened_on"),
+                     F.count_if("_closing").alias("closings"),
+                     F.max(F.when(opens_episode, F.col("score"))).alias("closing_score")))
+    return episodes.select("camis", "episode_no", "closed_on", "reopened_on",
+                           F.date_diff("reopened_on", "closed_on").alias("days_closed"), "closings", "closing_score")

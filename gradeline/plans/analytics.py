@@ -147,6 +147,43 @@ BOROUGH_MONTHLY_TREND_SQL = (
     "HAVING count(*) >= 10) SELECT *, CASE WHEN count(avg_score) OVER w >= 6 THEN avg(avg_score) OVER w END "
     "AS rolling_avg FROM m WINDOW w AS (PARTITION BY boro ORDER BY year_month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)"
 )
+_CLOSED = q.sql_list(sequences.CLOSED)
+CLOSURE_EPISODES_SQL = (
+    f"WITH {GOLD_CTES}, events AS (SELECT *, action IN ({_CLOSED}) AS closing, coalesce(lag(action IN ({_CLOSED})) "
+    "OVER w, false) AS was_closed FROM fact WHERE action IN "
+    f"({_CLOSED}, '{sequences.REOPENED}') WINDOW w AS (PARTITION BY camis ORDER BY inspection_date, inspection_type)), "
+    "numbered AS (SELECT *, CAST(count(*) FILTER (WHERE closing AND NOT was_closed) OVER (PARTITION BY camis "
+    "ORDER BY inspection_date, inspection_type) AS INTEGER) AS episode_no FROM events WHERE closing OR was_closed), "
+    "episodes AS (SELECT camis, episode_no, CAST(min(inspection_date) AS DATE) AS closed_on, "
+    "CAST(max(inspection_date) FILTER (WHERE NOT closing) AS DATE) AS reopened_on, "
+    "count(*) FILTER (WHERE closing) AS closings, max(score) FILTER (WHERE closing AND NOT was_closed) AS closing_score "
+    "FROM numbered GROUP BY camis, episode_no) SELECT camis, episode_no, closed_on, reopened_on, "
+    "CAST(date_diff('day', closed_on, reopened_on) AS INTEGER) AS days_closed, closings, closing_score FROM episodes"
+)
+#: Levels of the score trends: the column naming their members and the fewest visits a member needs.
+TREND_LEVELS = {"neighbourhood": ("nta", 50), "cuisine": ("cuisine_description", 50), "restaurant": ("camis", 3)}
+_DAY = "date_diff('day', DATE '1970-01-01', CAST(inspection_date AS DATE))"
+TRACK_RECORD_TRENDS_SQL = (
+    f"WITH {GOLD_CTES}, member_visits AS ("
+    + " UNION ALL ".join(f"SELECT '{level}' AS level, {column} AS member, {fewest} AS fewest, score AS y, {_DAY} AS x "
+                         f"FROM visits WHERE score IS NOT NULL AND {column} IS NOT NULL"
+                         for level, (column, fewest) in TREND_LEVELS.items())
+    + "), slopes AS (SELECT level, member, count(*) AS visits, CAST(sum(y) AS DOUBLE) / count(*) AS avg_score, "
+    "count(*) * sum(x * y) - sum(x) * sum(y) AS rise, count(*) * sum(x * x) - sum(x) * sum(x) AS run "
+    "FROM member_visits GROUP BY level, member, fewest HAVING count(*) >= fewest) SELECT level, member, visits, avg_score, "
+    f"{q.rounded('CAST(rise AS DOUBLE) / CAST(nullif(run, 0) AS DOUBLE) * 365', 6)} AS points_per_year FROM slopes"
+)
+CO_CITED_VIOLATIONS_SQL = (
+    f"WITH {GOLD_CTES}, cited AS (SELECT DISTINCT camis, inspection_date, inspection_type, violation_code AS code "
+    "FROM silver WHERE camis IS NOT NULL AND inspection_date IS NOT NULL AND inspection_type IS NOT NULL "
+    "AND violation_code IS NOT NULL), n AS (SELECT count(*) AS n FROM (SELECT DISTINCT camis, inspection_date, "
+    "inspection_type FROM cited)), single AS (SELECT code, count(*) AS visits FROM cited GROUP BY code), "
+    "pairs AS (SELECT a.code AS code_a, b.code AS code_b, count(*) AS visits_both FROM cited a JOIN cited b "
+    "USING (camis, inspection_date, inspection_type) WHERE a.code < b.code GROUP BY a.code, b.code) "
+    "SELECT code_a, code_b, a.visits AS visits_a, b.visits AS visits_b, visits_both, CAST(visits_both AS DOUBLE) * n / "
+    "(CAST(a.visits AS DOUBLE) * b.visits) AS lift FROM pairs JOIN single a ON a.code = code_a "
+    "JOIN single b ON b.code = code_b, n"
+)
 
 
 def cuisine_borough_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,3 +334,18 @@ def stale_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation codes cited on consecutive visits of a restaurant, with each run's length."""
     return sequences.repeat_codes(silver(spark, data_dir), outcomes(spark, data_dir).fact)
+
+
+def closure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time inspectors closed a restaurant, when it reopened and how long it stayed closed."""
+    return sequences.closure_episodes(outcomes(spark, data_dir).fact)
+
+
+def track_record_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether scores of each neighbourhood, cuisine and restaurant rise or fall, and how fast."""
+    return analytics.score_trends(outcomes(spark, data_dir).visits_with("nta", "cuisine_description"), TREND_LEVELS)
+
+
+def co_cited_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation codes cited on the same visit. Copies do not change a set of codes, so cleaned rows suffice."""
+    return analytics.co_cited_codes(cleaned(spark, data_dir), modelling.VISIT_KEY)

@@ -106,6 +106,28 @@ REFRESHED_GOLD_CTES = (
     + ", rvisits AS (SELECT f.*, d.dba, d.boro, d.cuisine_description FROM rfact f LEFT JOIN rdim d USING (camis))"
 )
 GOLD_REFRESH_AFTER_MERGE_SQL = f"WITH {REFRESHED_GOLD_CTES} SELECT * FROM rfact"
+_OUTCOMES = (*modelling.VISIT_FIELDS, "violation_count", "critical_violation_count", "has_violation")
+_BEFORE_AND_AFTER = ("score", "grade", "violation_count")
+VISIT_CHANGE_LOG_SQL = (
+    f"WITH {REFRESHED_GOLD_CTES}, fact AS (SELECT camis, inspection_date, inspection_type, "
+    + ", ".join(f"arg_min({c}, row_id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _OUTCOMES[:4])
+    + ", count(violation_code) AS violation_count, count(*) FILTER (WHERE critical_flag = 'Critical') "
+    "AS critical_violation_count, count(violation_code) > 0 AS has_violation FROM silver WHERE camis IS NOT NULL "
+    "AND inspection_date IS NOT NULL AND inspection_type IS NOT NULL GROUP BY camis, inspection_date, inspection_type), "
+    "pairs AS (SELECT r.camis, r.inspection_date, r.inspection_type, f.camis IS NULL AS added, "
+    + ", ".join(f"f.{c} AS old_{c}, r.{c} AS new_{c}" for c in _BEFORE_AND_AFTER)
+    + ", list_filter(["
+    + ", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in _OUTCOMES)
+    + "], lambda c: c IS NOT NULL) AS differing FROM rfact r LEFT JOIN fact f USING (camis, inspection_date, "
+    "inspection_type)) SELECT camis, inspection_date, inspection_type, CASE WHEN added THEN 'added' ELSE 'changed' END "
+    "AS change, CASE WHEN added THEN [] ELSE differing END AS changed_columns, "
+    + ", ".join(f"old_{c}, new_{c}" for c in _BEFORE_AND_AFTER)
+    + " FROM pairs WHERE added OR len(differing) > 0"
+)
+ROLLING_WINDOW_RETENTION_SQL = (
+    f"WITH {MERGED_CTES} SELECT * FROM merged WHERE inspection_date IS NULL OR CAST(inspection_date AS DATE) >= "
+    "(SELECT CAST(max(CAST(inspection_date AS DATE)) - INTERVAL 3 YEAR AS DATE) FROM merged)"
+)
 _BOROUGH_LIST = q.sql_list(reports.BOROUGHS)
 REPORTS_REFRESH_AFTER_MERGE_SQL = (
     f"WITH {REFRESHED_GOLD_CTES} SELECT boro, {_MIX} FROM rvisits WHERE score IS NOT NULL AND boro IN "
@@ -222,3 +244,25 @@ def reports_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame
     publish_reports(tables["fact_inspections"], tables["dim_restaurant"], job_path(spark, "reports_refresh", data_dir, "reports"))
     return reports.borough_summary(Gold(tables["fact_inspections"], tables["dim_restaurant"]).visits)
 
+
+def visit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that the feed added to the visit fact or changed in it.
+
+    Only visits that the feed mentions can differ, so both facts are built
+    from the citations of those alone.
+    """
+    tables = WorkTables(spark, "visit-changes")
+    updates = tables.store(merge.clean_feed_records(feed.feed_records(_pages(spark, data_dir))), "updates")
+    key = list(modelling.VISIT_KEY)
+    mentioned = tables.store(silver(spark, data_dir).join(updates.select(key).distinct(), key, "left_semi"), "citations")
+    before = modelling.fact_inspections(mentioned)
+    after = modelling.fact_inspections(merge.upsert_citations(mentioned, updates), order=merge.merged_order())
+    changes = merge.visit_changes(before, after, key)
+    return changes.select(*key, "change", "changed_columns", *[
+        F.col(f"{side}.{c}").alias(f"{side[1:]}_{c}") for c in _BEFORE_AND_AFTER for side in ("_old", "_new")])
+
+
+def rolling_window_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged Silver table without citations older than the source's three years; written."""
+    merged = WorkTables(spark, "retention").store(merged_silver(spark, data_dir), "merged")
+    return write_and_reload(merge.retain_window(merged), job_path(spark, "rolling_retention", data_dir, "silver"))

@@ -9,7 +9,7 @@ from gradeline.operators import cleaning, modelling, quality, reports
 from gradeline.operators.cleaning import SILVER_COLUMNS
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.gold import GOLD_CTES
-from gradeline.plans.layers import gold_from_silver, silver
+from gradeline.plans.layers import cleaned, gold_from_silver, silver
 from gradeline.plans.reports import _MONTHLY
 from gradeline.plans.silver import SILVER_CTES
 from gradeline.session import job_path
@@ -25,6 +25,16 @@ RAW_COLUMNS = (
 _RAW_TEXT = [c for c in RAW_COLUMNS if c != "location"]
 
 
+_PARTS = ("camis", "inspection_date", "inspection_type")
+CITATION_LINEAGE_SQL = (
+    f"WITH {SILVER_CTES}, traced AS (SELECT row_id, min(row_id) OVER (PARTITION BY "
+    + ", ".join(c for c in SILVER_COLUMNS if c != "row_id")
+    + f") AS silver_row_id, {', '.join(_PARTS)}, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _PARTS)
+    + "], lambda part: part IS NOT NULL) AS missing_parts FROM cleaned) SELECT row_id, silver_row_id, "
+    + ", ".join(f"CASE WHEN len(missing_parts) = 0 THEN {c} END AS {c}" for c in _PARTS)
+    + ", missing_parts FROM traced"
+)
 RAW_CONTRACT_CHECK_SQL = (
     "SELECT 'has_rows' AS \"check\", (SELECT count(*) > 0 FROM citations) AS passed, '' AS detail "
     "UNION ALL SELECT 'has_columns', true, '' UNION ALL SELECT 'required_columns', true, ''"
@@ -223,3 +233,9 @@ def gold_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     root = build_star_schema(spark, data_dir, job="gold_key_check")
     t = read_star_schema(spark, root)
     return quality.gold_key_check(t["fact_inspections"], t["dim_restaurant"], t["dim_cuisine"], t["dim_date"])
+
+
+def citation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw citation with the Silver row and the visit that hold it, or
+    the missing parts of the visit key that keep it out of Gold."""
+    return quality.citation_lineage(cleaned(spark, data_dir))

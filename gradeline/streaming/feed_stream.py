@@ -12,6 +12,7 @@ before, so a batch replayed after a failure (Structured Streaming replays a
 batch with the same input) never adds rows twice, and downstream file
 streams only ever see whole, final folders. Aggregations emit changed keys
 (update mode); the current table is the latest row per key across batches.
+``compact_logs`` gathers the batches published so far (see ``batch_log``).
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from gradeline.functions import first_non_null
 from gradeline.operators import cleaning, merge, modelling
 from gradeline.sources import feed
 from gradeline.sources.tables import write_and_reload
+from gradeline.streaming.batch_log import BATCH, compact, latest_per_key, publish_batch, read_published
 
 FETCH_SCHEMA = StructType([
     StructField("page_id", LongType()), StructField("fetched_at", TimestampNTZType()),
@@ -38,47 +40,6 @@ RAW_SCHEMA = StructType(
     [StructField("increment_date", DateType()), StructField("request_offset", LongType()),
      StructField("record_pos", IntegerType())] + list(feed.RECORD_SCHEMA.fields)
 )
-BATCH = "batch_id"
-
-
-# ---------------------------------------------------------------- publishing
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def publish_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Publish ``df`` as ``<folder>/batch_id=<n>`` once: written to staging,
-    then renamed into place unless an earlier attempt already published it."""
-    spark = df.sparkSession
-    target = f"{folder}/{BATCH}={batch_id}"
-    jvm, target_path, fs = _fs(spark, target)
-    if fs.exists(target_path):
-        return
-    staging = f"{folder}_staging/{BATCH}={batch_id}"
-    df.write.mode("overwrite").parquet(staging)
-    fs.mkdirs(target_path.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path):
-        raise RuntimeError(f"could not publish {target}")
-
-
-def read_published(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All published batches of ``folder`` (only those before ``before``)."""
-    full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    _, path, fs = _fs(spark, folder)
-    if not fs.exists(path):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", folder).parquet(folder)
-    return df.where(F.col(BATCH) < before) if before is not None else df
-
-
-def latest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The most recent published row of each key in an update-mode log."""
-    values = [c for c in log.columns if c not in (*key, BATCH)]
-    return (log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-            .select(*key, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
 
 def _run(query_writer, checkpoint: str, once: bool = True) -> None:
@@ -130,6 +91,17 @@ def raw_table(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, f"{root}/raw", RAW_SCHEMA).drop(BATCH)
 
 
+def compact_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Gather all published records, and the list of pages taken, in few files.
+
+    Returns the raw table. Streams go on as before: they read the batches, which
+    stay, and find taken pages in the gathered list.
+    """
+    compact(spark, f"{root}/raw", RAW_SCHEMA)
+    compact(spark, f"{root}/pages", StructType(RAW_SCHEMA.fields[:2]))
+    return raw_table(spark, root)
+
+
 def raw_stream(spark: SparkSession, root: str, files_per_batch: int = 16) -> DataFrame:
     """The ingested records as a stream (published batch folders)."""
     schema = StructType(list(RAW_SCHEMA.fields) + [StructField(BATCH, LongType())])
@@ -145,15 +117,19 @@ def _publish_updates(folder: str) -> Callable[[DataFrame, int], None]:
     return step
 
 
-def _run_aggregate(spark: SparkSession, root: str, name: str, aggregated: DataFrame,
-                   step: Callable[[DataFrame, int], None] | None = None) -> None:
+def _run_aggregate(spark: SparkSession, root: str, name: str, aggregated: DataFrame, schema: StructType,
+                   key: Sequence[str]) -> DataFrame:
+    """Run a stateful aggregation until it has caught up, gather the keys it
+    changed, and return the current row of every key."""
     folder = f"{root}/{name}/log"
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(step or _publish_updates(folder))
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(_publish_updates(folder))
     _run(writer, f"{root}/checkpoints/{name}")
+    compact(spark, folder, schema, key)
+    return _current(spark, root, name, schema, key)
 
 
-def _log(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    return read_published(spark, f"{root}/{name}/log", schema)
+def _current(spark: SparkSession, root: str, name: str, schema: StructType, key: Sequence[str]) -> DataFrame:
+    return latest_per_key(read_published(spark, f"{root}/{name}/log", schema), key)
 
 
 VALUE_FIELDS = feed.FEED_FIELDS
@@ -168,11 +144,10 @@ def run_dedup(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.min(F.struct(*feed.DELIVERY_ORDER)).alias("_first"), F.count(F.lit(1)).alias("deliveries")))
     agg = agg.select(*VALUE_FIELDS, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in feed.DELIVERY_ORDER],
                      "deliveries")
-    _run_aggregate(spark, root, "dedup", agg)
     schema = StructType([f for f in RAW_SCHEMA.fields[3:]] + [
         StructField("first_increment_date", DateType()), StructField("first_request_offset", LongType()),
         StructField("first_record_pos", IntegerType()), StructField("deliveries", LongType())])
-    return latest_per_key(_log(spark, root, "dedup", schema), VALUE_FIELDS)
+    return _run_aggregate(spark, root, "dedup", agg, schema, VALUE_FIELDS)
 
 
 def _cleaned_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -199,12 +174,12 @@ def run_visit_rollup(spark: SparkSession, root: str) -> DataFrame:
         F.count("violation_code").alias("violation_count"),
         F.count_if(F.col("critical_flag") == modelling.CRITICAL).alias("critical_violation_count"),
         first_non_null(F.col("boro"), order).alias("_boro"))
-    _run_aggregate(spark, root, "visits", agg)
+    _run_aggregate(spark, root, "visits", agg, _VISIT_COLS, modelling.VISIT_KEY)
     return visit_table(spark, root)
 
 
 def _current_visits(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(_log(spark, root, "visits", _VISIT_COLS), list(modelling.VISIT_KEY))
+    return _current(spark, root, "visits", _VISIT_COLS, modelling.VISIT_KEY)
 
 
 def visit_table(spark: SparkSession, root: str) -> DataFrame:
@@ -229,9 +204,7 @@ def run_silver_merge(spark: SparkSession, root: str, silver: DataFrame) -> DataF
     payload = F.struct(*[F.col(c) for c in silver_cols if c not in key], *[F.col(c) for c in feed.DELIVERY_ORDER])
     agg = (_cleaned_stream(spark, root).groupBy(*key).agg(F.max_by(payload, newest).alias("_u"))
            .select(*key, "_u.*"))
-    _run_aggregate(spark, root, "silver_merge", agg)
-    updates = _log(spark, root, "silver_merge", _merge_schema(silver))
-    best = latest_per_key(updates, key)
+    best = _run_aggregate(spark, root, "silver_merge", agg, _merge_schema(silver), key)
     return write_and_reload(merge.upsert_citations(silver, best), f"{root}/silver_merge/silver")
 
 
@@ -249,10 +222,9 @@ def run_restaurant_activity(spark: SparkSession, root: str) -> DataFrame:
     large share of the feed is still split by day before the final roll-up.
     """
     agg = raw_stream(spark, root).groupBy("camis", "increment_date").agg(F.count(F.lit(1)).alias("records"))
-    _run_aggregate(spark, root, "activity", agg)
     schema = StructType([StructField("camis", StringType()), StructField("increment_date", DateType()),
                          StructField("records", LongType())])
-    days = latest_per_key(_log(spark, root, "activity", schema), ["camis", "increment_date"])
+    days = _run_aggregate(spark, root, "activity", agg, schema, ["camis", "increment_date"])
     return (days.groupBy("camis").agg(F.sum("records").cast("bigint").alias("records"),
                                       F.count(F.lit(1)).alias("increment_days"),
                                       F.min("increment_date").alias("first_increment_date"),
@@ -263,8 +235,8 @@ def run_late_page_watermark(spark: SparkSession, landing: str, root: str, delay:
                             window: str = "1 hour", files_per_batch: int = 1) -> DataFrame:
     """Records per fetch hour, with a watermark ``delay`` behind the newest
     fetch: pages fetched later than that are dropped rather than reopening
-    closed hours. Each page counts once, from its first valid fetch within
-    the watermark."""
+    closed hours. A page counts from its first valid fetch; a repeated fetch is
+    ignored if it comes within ``delay`` of it, and counts again after that."""
     valid = (feed.fetch_outcome(fetch_stream(spark, landing, files_per_batch))
              .where(F.col("_outcome") == "valid")
              .withColumn("_event", _as_utc_instant(F.col("fetched_at")))
@@ -274,12 +246,9 @@ def run_late_page_watermark(spark: SparkSession, landing: str, root: str, delay:
            .agg(F.count(F.lit(1)).alias("pages"), F.sum("_records").cast("bigint").alias("records"))
            .select(_as_wall_clock(F.col("w.start")).alias("window_start"),
                    _as_wall_clock(F.col("w.end")).alias("window_end"), "pages", "records"))
-    _run_aggregate(spark, root, "late_watermark", agg)
     schema = StructType([StructField("window_start", TimestampNTZType()), StructField("window_end", TimestampNTZType()),
                          StructField("pages", LongType()), StructField("records", LongType())])
-    return latest_per_key(_log(spark, root, "late_watermark", schema), ["window_start", "window_end"])
-
-
+    return _run_aggregate(spark, root, "late_watermark", agg, schema, ["window_start", "window_end"])
 
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

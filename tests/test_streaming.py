@@ -9,7 +9,7 @@ import pytest
 from gradeline.operators import merge, modelling
 from gradeline.plans.feed import ingest_feed
 from gradeline.sources import feed
-from gradeline.streaming import feed_stream
+from gradeline.streaming import batch_log, feed_stream
 
 
 def _record(camis, date, code, score, boro="Queens", flag="Critical"):
@@ -79,3 +79,56 @@ def test_stream_aggregates_equal_batch(spark, fetches):
     assert activity == {"1": (3, 2), "2": (1, 1), "3": (1, 1)}
     dedup = feed_stream.run_dedup(spark, root)
     assert dedup.count() == 5 and dedup.agg({"deliveries": "sum"}).first()[0] == 5
+
+
+def _same(one, other):
+    return one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
+
+
+def test_compaction_between_batches_equals_batch(spark, fetches):
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    landing, root = f"{work}/landing", f"{work}/out"
+    batch = ingest_feed(spark, fetches, f"{work}/batch")
+    for name, ids in (("a0", [0, 1]), ("a1", [2, 3]), ("a2", [4, 5])):
+        _land(fetches, landing, ids, name)
+        feed_stream.run_ingest(spark, landing, root)
+    assert _same(feed_stream.compact_logs(spark, root), batch)
+    assert _same(feed_stream.compact_logs(spark, root), batch)
+    # A page fetched again after its records were gathered adds nothing.
+    _land(fetches, landing, [6, 7], "a3")
+    assert _same(feed_stream.run_ingest(spark, landing, root), batch)
+    assert _same(feed_stream.compact_logs(spark, root), batch)
+    assert feed_stream.run_restaurant_activity(spark, root).agg({"records": "sum"}).first()[0] == 5
+
+
+def test_readers_see_each_row_once_whatever_compactions_do(spark):
+    folder = tempfile.mkdtemp(prefix="log-") + "/log"
+    schema = spark.createDataFrame([], "k long, v string").schema
+    rows = lambda: sorted((r.k, r.v, r.batch_id) for r in batch_log.read_published(spark, folder, schema).collect())
+    publish = lambda n: batch_log.publish_batch(spark.createDataFrame([(1, f"v{n}"), (n, "x")], schema), folder, n)
+    assert rows() == []
+    for n in range(3):
+        publish(n)
+    expected = sorted([(1, f"v{n}", n) for n in range(3)] + [(n, "x", n) for n in range(3)])
+    before = batch_log.read_published(spark, folder, schema)
+    batch_log.compact(spark, folder, schema)
+    assert rows() == expected and before.count() == 6
+    # A compaction that stopped leaves a staging folder, a slower one a shorter segment.
+    spark.range(3).write.parquet(f"{folder}_staging/stopped")
+    before.where("batch_id < 2").write.parquet(f"{folder}_compacted/batches-0-1")
+    assert rows() == expected
+    publish(3)
+    publish(3)
+    assert rows() == sorted(expected + [(1, "v3", 3), (3, "x", 3)])
+    batch_log.compact(spark, folder, schema, key=["k"])
+    latest = batch_log.latest_per_key(batch_log.read_published(spark, folder, schema), ["k"])
+    assert sorted(map(tuple, latest.collect())) == [(0, "x"), (1, "v3"), (2, "x"), (3, "x")]
+
+
+def test_a_batch_stopped_while_staging_is_published_whole(spark):
+    folder = tempfile.mkdtemp(prefix="log-") + "/log"
+    rows = spark.range(10).selectExpr("id k")
+    rows.limit(4).write.parquet(f"{folder}_staging/batch_id=0")
+    assert batch_log.read_published(spark, folder, rows.schema).count() == 0
+    batch_log.publish_batch(rows, folder, 0)
+    assert batch_log.read_published(spark, folder, rows.schema).count() == 10
