@@ -38,6 +38,8 @@ MIN_WEIGHT = 0.3
 #: Share of an item's words found in order: enough alone, and with the answer.
 CLEAR_OVERLAP = 0.8
 REWORDED_OVERLAP = 0.6
+#: A shorter item proves nothing inside a longer text, where its words may stand by chance.
+MIN_ITEM_WORDS = 4
 #: Items compared in one pass over the corpus, which bounds what is broadcast.
 BLOCK_ITEMS = 5_000
 _WORD = re.compile(r"\w+")
@@ -232,44 +234,60 @@ class LeakFinder:
             around = words[max(0, start - len(item.words)):start + int(self.lengths[i]) + len(item.words)]
             overlap = common_length(item.words, around) / len(item.words)
             answered = f" {' '.join(item.answer)} " in f" {' '.join(around)} "
+            if len(item.words) < MIN_ITEM_WORDS and words != item.words:
+                continue
             if overlap >= CLEAR_OVERLAP or overlap >= REWORDED_OVERLAP and answered:
                 found[i] = max(found.get(i, (0.0, 0.0, False)), (overlap, cosine, answered))
         for i, (overlap, cosine, answered) in found.items():
             yield self.items[i].item_id, cosine, overlap, answered
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _item_words(items: DataFrame) -> list[str]:
+    """The distinct words of all items. A vocabulary, it stops growing long before the items do."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = set()
+        for batch in batches:
+            found.update(*map(distinct_words, batch["text"].to_pylist()))
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["word"])
+
+    return sorted(row["word"] for row in items.select("text").mapInArrow(distinct, "word string").distinct().collect())
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Pairs of documents and the benchmark items they hold.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored. Returns one row per pair: ``doc_id``,
     ``text_hash`` (tells rows with one id apart), ``item_id``, ``cosine``,
     ``overlap`` (share of the item's words found in order) and
-    ``answer_found``. Null and blank texts hold nothing and are held by none.
-    Any number of items is compared, in blocks of about ``BLOCK_ITEMS``.
+    ``answer_found``. Null and blank texts hold nothing and are held by none. An
+    item of fewer than ``MIN_ITEM_WORDS`` words is held only by documents that
+    say nothing else.
+
+    One latent space serves all items. They are searched in blocks of about
+    ``block_items``, which does not change the result.
     """
     items = benchmark.where(r"text rlike '\\w'").select(F.col("item_id").cast("long"), "text").distinct()
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
+    blocks = max(1, -(-items.count() // block_items))
+    terms = {word: i for i, word in enumerate(_item_words(items))}
+    n, counts = _document_counts(docs, terms)
+    greatest = np.log(n + 2)
+    weights = np.maximum(greatest - np.log(np.r_[counts + 1, 1]), MIN_WEIGHT * greatest).astype(np.float32)
+    space = latent_space(items, terms, weights) if terms else None
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        leaks = _block_leaks(docs, part)
+        leaks = _block_leaks(docs, part, space)
         found = leaks if found is None else found.union(leaks)
     return found
 
 
-def _block_leaks(docs: DataFrame, part: DataFrame) -> DataFrame:
+def _block_leaks(docs: DataFrame, part: DataFrame, space: LatentSpace | None) -> DataFrame:
     items = [Item(row["item_id"], text_words(row["text"]), answer_of(row["text"]))
              for row in part.orderBy("item_id", "text").collect()]
     items = [item for item in items if item.words]
-    terms = {word: i for i, word in enumerate(sorted({word for item in items for word in item.words}))}
-    n, counts = _document_counts(docs, terms)
-    greatest = np.log(n + 2)
-    weights = np.maximum(greatest - np.log(np.r_[counts + 1, 1]), MIN_WEIGHT * greatest).astype(np.float32)
-    finder = None
-    if items:
-        finder = LeakFinder(latent_space(part, terms, weights), items)
-    shared = docs.sparkSession.sparkContext.broadcast(finder)
+    shared = docs.sparkSession.sparkContext.broadcast(LeakFinder(space, items) if items else None)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,6 @@ whose dictionary gives the smallest encoding.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -31,7 +30,6 @@ LEAST_MATCH = 3
 #: Bytes saved per 100 against the second language, below which no language is accepted.
 MIN_MARGIN = 1.0
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
@@ -80,7 +78,7 @@ class CompressionClassifier:
         A code that is ``n`` bits shorter stands for odds of ``2**n``; the odds
         are taken per kilobyte, as neighbouring words are not independent.
         """
-        if not self.encoders or text is None or not _LETTER.search(text):
+        if not self.encoders or text is None or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = text.lower().encode()
         blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

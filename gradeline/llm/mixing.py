@@ -187,7 +187,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
-    """The mix itself: each document as often as it is taken, numbered in ``copy``."""
+    """The mix itself: each document as often as it is taken, numbered in ``copy``.
+    That column of an earlier mix is replaced."""
+    docs = docs.drop("copy")
     sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", "lang", word_count(F.col("text")).alias("size"))
     return (mix_sources(sized, weights, max_copies).where("copies > 0")
             .select("row.doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")))

@@ -24,8 +24,9 @@ MAX_REPEAT_PERCENT = 20
 MEASURES = {"word_length": 0.5, "symbol_rate": 0.01, "dup_line_rate": 0.1}
 #: Quartile distances beyond the quartiles at which a text is rejected.
 FENCE = 3.0
-#: Sources with fewer texts in a language use the limits of that language.
-MIN_GROUP = 100
+#: A source with this many texts in a language counts as much as the whole
+#: language for its limits, one with more counts more.
+EVEN_GROUP = 20
 
 
 def repeated_words(found: Column) -> Column:
@@ -88,20 +89,24 @@ def learned_limits(measured: DataFrame) -> DataFrame:
     """Lower and upper limit of each measure per ``lang`` and ``source``.
 
     The sketches of a language's sources merge into one for the language,
-    which serves its small sources without another pass over the texts.
+    without another pass over the texts. A source's quartiles are drawn towards
+    those of its language, the more the fewer texts it has.
     """
     sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+        *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     by_lang = sketches.groupBy("lang").agg(
         *(F.kll_merge_agg_double(m).alias(f"{m}_of_lang") for m in MEASURES)
     ).withColumnRenamed("lang", "whole_lang")
 
     def limits(name: str, spread: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"{name}_of_lang"))
-        quartiles = F.when(
+        quartiles = lambda sketch: F.when(
             F.kll_sketch_get_n_double(sketch) > 0,
             F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75))))
-        low, high = F.get(quartiles, F.lit(0)), F.get(quartiles, F.lit(1))
+        texts = F.kll_sketch_get_n_double(name)
+        own, whole = quartiles(F.col(name)), quartiles(F.col(f"{name}_of_lang"))
+        low, high = (F.coalesce(
+            (texts * F.get(own, F.lit(i)) + EVEN_GROUP * F.get(whole, F.lit(i))) / (texts + EVEN_GROUP),
+            F.get(whole, F.lit(i))) for i in range(2))
         width = FENCE * F.greatest(high - low, F.lit(spread))
         return F.struct((low - width).alias("low"), (high + width).alias("high"))
 

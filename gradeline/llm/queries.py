@@ -88,8 +88,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(url_rules.url_path(F.col("url")), r"/(\d{1,18})[^/\d]*/?$", 1)
     labelled = pages.select("url", shown.try_cast("bigint").alias("doc_id"))
     bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    mined = WorkTables(spark, "url-rules").store(url_rules.mine_rules(
-        labelled.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("url", "bad")), "mined")
+    mined = url_rules.mine_rules(
+        labelled.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("url", "bad"))
     return url_rules.judge_urls(pages, mined, URL_RULES)
 
 

@@ -3,9 +3,9 @@
 Every byte covered by a ``length``-byte string that also starts earlier (in a
 document with a smaller id, or earlier in the same document) is removed.
 
-The search is prefix doubling. Inside a document, names of 2, 4, 8, ... bytes
-are built from pairs of names half as long. Ranking all positions of a corpus
-at every doubling would sort each byte several times, so Spark sorts only the
+Ranking all positions of a corpus at every doubling of a prefix would sort each
+byte several times. Here names double inside a document only: names of 2, 4, 8,
+... bytes are built from pairs of names half as long. Spark then sorts the
 positions that decide: in each ``length``-byte window the position with the
 least 32-byte name, its anchor. Equal windows have equal anchors. Then
 
@@ -13,8 +13,11 @@ least 32-byte name, its anchor. Equal windows have equal anchors. Then
    drops out;
 2. the rest are told apart by the whole stretch of text that their windows
    cover; a stretch that occurred before is a repeat from end to end;
-3. where one name stands in different stretches, the stretches are gathered by
-   that name and their windows compared; all but the first of each are repeats.
+3. where one name stands in different stretches, the windows of the stretches
+   are compared; all but the first of each are repeats.
+
+A common line gives a name that stands in very many documents. Each task first
+settles what its own positions show, and sends two of a name at most.
 """
 
 from __future__ import annotations
@@ -98,6 +101,32 @@ def _in_batches(found: Iterable[tuple], rows: pa.RecordBatch, columns: list[str]
         yield batch()
 
 
+def _settled(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """``rows`` with what they show about each other.
+
+    A stretch that occurs earlier among them is ``repeated``. Once two different
+    stretches of a name go to meet others of that ``name``, the rest need not:
+    their windows have to be compared anyway. Rows so decided get a ``name`` of
+    their own, and the latter keep theirs in ``mixed``.
+    """
+    name, stretch, start, ids, ties = (
+        rows[column].fill_null(0).to_numpy() for column in ("name", "stretch", "start", "id", "tie"))
+    row = np.stack([rows["id"].is_valid().to_numpy(zero_copy_only=False), ids, ties, start])
+    order = np.lexsort((*row[::-1], stretch, name))
+    name, stretch, row = name[order], stretch[order], row[:, order]
+    new_name = np.r_[True, name[1:] != name[:-1]]
+    new_stretch = new_name | np.r_[True, stretch[1:] != stretch[:-1]]
+    number = np.cumsum(new_stretch)
+    repeated = (row != row[:, np.flatnonzero(new_stretch)[number - 1]]).any(axis=0)
+    mixed = ~repeated & (number - number[np.flatnonzero(new_name)][np.cumsum(new_name) - 1] >= 2)
+    own = row.astype(np.uint64)
+    own = ((own[1] * _ODD + own[2]) * _ODD_2 + own[3]) * _ODD
+    names = np.where(repeated | mixed, own.view(np.int64), name)
+    columns = {**dict(zip(rows.schema.names, rows.take(pa.array(order)).columns)), "name": pa.array(names),
+               "repeated": pa.array(repeated), "mixed": pa.array(name, mask=~mixed)}
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
 def _covered(spans: list[dict], size: int) -> tuple[int, list[tuple[int, int]]]:
     """Number of runs covered by ``spans``, and the gaps that remain."""
     runs, gaps, end = 0, [], 0
@@ -134,12 +163,12 @@ def repeated_spans(docs: DataFrame, tables: WorkTables, length: int) -> DataFram
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _in_batches(
-                anchors_of(batch["text"]), batch, ["name", "stretch", "start", "windows"])
+            yield from map(_settled, _in_batches(
+                anchors_of(batch["text"]), batch, ["name", "stretch", "start", "windows"]))
 
     keyed = _keyed(docs)
     positions = keyed.mapInArrow(
-        anchor_rows, "id long, tie int, name long, stretch long, start long, windows long")
+        anchor_rows, "id long, tie int, name long, stretch long, start long, windows long, repeated boolean, mixed long")
     by_name = Window.partitionBy("name")
     in_stretch = Window.partitionBy("name", "stretch").orderBy(*KEYS, "start")
     ranked = tables.store(
@@ -147,8 +176,9 @@ def repeated_spans(docs: DataFrame, tables: WorkTables, length: int) -> DataFram
         .withColumns({"turn": F.rank().over(in_stretch),
                       "least": F.min("stretch").over(by_name),
                       "most": F.max("stretch").over(by_name)})
-        .where("turn > 1 or least != most")
-        .select(*KEYS, "name", "start", "windows", (F.col("turn") > 1).alias("repeated")), "ranked")
+        .where("repeated or mixed is not null or turn > 1 or least != most")
+        .select(*KEYS, F.coalesce("mixed", "name").alias("name"), "start", "windows",
+                (F.col("repeated") | (F.col("turn") > 1)).alias("repeated")), "ranked")
 
     def stretches_of(texts: pa.Array, parts: pa.Array) -> Iterator[tuple]:
         for data, (row, found) in zip(_text_bytes(texts), enumerate(parts)):
@@ -168,7 +198,7 @@ def repeated_spans(docs: DataFrame, tables: WorkTables, length: int) -> DataFram
     windows = (
         _with_text(keyed, parts, "inner")
         .mapInArrow(stretch_rows, "id long, tie int, name long, start long, windows long, data binary")
-        .repartition("name").select(*KEYS, "name", "start", "data", shift.alias("shift"))
+        .select(*KEYS, "name", "start", "data", shift.alias("shift"))
         .select(*KEYS, "name", (F.col("start") + F.col("shift")).alias("start"), F.xxhash64(
             F.substring("data", F.col("shift").cast("int") + 1, F.lit(length))).alias("window"))
         .withColumn("turn", F.rank().over(in_window)).where("turn > 1")

@@ -54,7 +54,8 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
 
     This is an as-of join. A URL with very many captures is split by time: the
     last response of each ``bucket`` is carried over to later ones, so only
-    the captures of one bucket are sorted together.
+    the captures of one bucket are sorted together. Records without URL or time
+    are set aside first.
     """
     headers = _lower_names(F.col("headers"))
     response = F.when(F.col("kind") == "response", F.struct(
@@ -66,6 +67,10 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
         .withColumn("response", response)
         .withColumn("bucket", F.date_trunc(bucket, "captured_at")))
 
+    complete = F.col("canonical").isNotNull() & F.col("captured_at").isNotNull()
+    aside = captures.where(~complete).withColumn("found", F.lit(None).cast(captures.schema["response"].dataType))
+    captures = captures.where(complete)
+
     keys = ["canonical", "bucket"]
     past = Window.partitionBy("canonical").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     last = F.max_by("response", F.struct("response.at", "response.id"))
@@ -75,9 +80,8 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
         "captured_at", F.col("kind") == "response", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     found = (
         captures.withColumn("own", F.last("response", ignorenulls=True).over(within))
-        .where("kind = 'revisit'").join(carried, keys, "left")
-        .withColumn("found", F.when(
-            F.col("canonical").isNotNull() & F.col("captured_at").isNotNull(), F.coalesce("own", "carried"))))
+        .join(carried, keys, "left").withColumn("found", F.coalesce("own", "carried"))
+        .unionByName(aside, allowMissingColumns=True).where("kind = 'revisit'"))
 
     tag = lambda h: F.regexp_replace(h["etag"], r"^W/", "")
     old, new = F.col("found.headers"), F.col("headers")

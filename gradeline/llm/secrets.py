@@ -41,7 +41,7 @@ WEAK = (
 )
 KINDS = (*STRONG, *WEAK)
 SECRETS, IDENTIFIERS = ("assign", "hex", "opaque"), ("access", "login")
-#: Parts belong together within this many code points of each other.
+#: Parts belong together with at most this many code points between them.
 SCOPE = 300
 MASK = "[SECRET]"
 
@@ -71,9 +71,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``start``, ``kind`` (position in ``KINDS``) and ``stop`` in code points,
     ordered. A null text has no spans.
 
-    Parts are linked by an interval join on their positions, written as range
-    frames: whether a partner stands in scope is all that matters, so no pairs
-    are listed. Scopes never leave a document.
+    Parts are linked by an interval join on their positions. Whether a partner
+    stands in scope is all that matters, so no pairs are listed: the furthest end
+    of the parts before, and the next start of those after, decide. Scopes never
+    leave a document.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = F.concat(*(_found(text, number, kind) for number, kind in enumerate(KINDS)))
@@ -92,9 +93,15 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     alone = placed.withColumn("inside", F.max(F.when(
         strong & F.col("valid"), F.col("stop"))).over(before)).withColumn(
         "valid", F.col("valid") & (strong | F.coalesce(F.col("inside") <= F.col("start"), F.lit(True))))
-    scope = row.orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    near = lambda names: F.coalesce(F.max(
-        F.col("valid") & F.col("kind").isin(numbers(names))).over(scope), F.lit(False))
+    upwards, downwards = row.orderBy("start", "kind"), row.orderBy(F.desc("start"), F.desc("kind"))
+
+    def near(names: tuple[str, ...]) -> Column:
+        partner = F.col("valid") & F.col("kind").isin(numbers(names))
+        ended = F.max(F.when(partner, F.col("stop"))).over(upwards.rowsBetween(Window.unboundedPreceding, 0))
+        starts = F.min(F.when(partner, F.col("start"))).over(downwards.rowsBetween(Window.unboundedPreceding, 0))
+        return F.coalesce(ended >= F.col("start") - SCOPE, F.lit(False)) | F.coalesce(
+            starts <= F.col("stop") + SCOPE, F.lit(False))
+
     linked = alone.withColumn("linked", near(SECRETS) & near(IDENTIFIERS))
     span = F.when(F.col("valid") & (strong | F.col("linked")), F.struct("start", "kind", "stop"))
     return linked.groupBy("row").agg(

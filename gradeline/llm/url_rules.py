@@ -6,9 +6,11 @@ import string
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeline.sources.tables import WorkTables
+
 
 class UrlRule(NamedTuple):
     verdict: str
@@ -45,33 +47,70 @@ def url_tokens(url: Column) -> Column:
         tagged("query:", F.coalesce(query, F.array().cast("array<string>"))))))
 
 
+class MinedRules(NamedTuple):
+    """``rules`` and the ``tokens`` that their tokens stand for."""
+
+    rules: DataFrame
+    tokens: DataFrame
+
+
+def _companions(items: DataFrame, least: float) -> DataFrame:
+    """For each ``token`` on at least so many pages, the token that ``stands`` for it.
+
+    Tokens that always occur together are one to a rule, and listing all their
+    subsets would take exponential time. Equal counts and equal sums of two URL
+    hashes show that tokens have the same pages.
+    """
+    hashes = {f"sum_{salt}": F.sum(F.xxhash64(F.lit(salt), "url").cast("decimal(20,0)")) for salt in range(2)}
+    pages = items.select("url", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("pages"), *(total.alias(name) for name, total in hashes.items()))
+    together = Window.partitionBy("pages", *hashes)
+    return pages.where(F.col("pages") >= least).select("token", F.min("token").over(together).alias("stands"))
+
+
+def _stand_ins(rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``rows`` with each of ``tokens`` replaced by what stands for it, and others left out.
+
+    Only frequent tokens have stand-ins. A page has few tokens, so there are few such.
+    """
+    known = tokens.agg(F.map_from_entries(F.collect_set(F.struct("token", "stands"))).alias("known"))
+    named = F.transform("tokens", lambda token: F.col("known")[token])
+    return rows.crossJoin(F.broadcast(known)).withColumn("tokens", F.array_sort(F.array_distinct(
+        F.filter(named, lambda token: token.isNotNull())))).drop("known")
+
+
 def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_pages: int = 20,
-               min_confidence: float = 0.5) -> DataFrame:
+               min_confidence: float = 0.5) -> MinedRules:
     """Token combinations that foretell a bad page.
 
     A rule needs ``min_support`` of the labelled pages and ``min_pages`` in
     number, so that a few pages of a small table do not make rules.
 
-    ``labelled`` has ``url`` and boolean ``bad``. Returns ``rule`` (tokens),
-    ``confidence`` and ``token``, the rarest token of the rule, under which the
-    inverted index lists it.
+    ``labelled`` has ``url`` and boolean ``bad``. The rules have ``rule``
+    (tokens), ``confidence`` and ``token``, the rarest token of the rule, under
+    which the inverted index lists it. Of tokens that always occur together one
+    stands for all, and any of them fulfils a rule.
     """
-    items = labelled.where("url is not null and bad is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(
-            F.array().cast("array<string>"))).alias("items"))
-    support = min(1.0, max(min_support, min_pages / max(1, items.count())))
+    pages = labelled.where("url is not null and bad is not null").select(
+        "url", "bad", url_tokens(F.col("url")).alias("tokens"))
+    n = max(1, pages.count())
+    support = min(1.0, max(min_support, min_pages / n))
+    tokens = WorkTables(labelled.sparkSession, "url-rules").store(_companions(pages, support * n), "tokens")
+    label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
+    items = _stand_ins(pages, tokens).select(F.concat("tokens", label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(items)
     counts = model.freqItemsets.where(F.size("items") == 1).select(
         F.col("items")[0].alias("token"), "freq")
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(
         F.col("antecedent").alias("rule"), "confidence")
-    return (
+    listed = (
         rules.withColumn("token", F.explode("rule")).join(counts, "token")
         .groupBy("rule").agg(F.max("confidence").alias("confidence"),
                              F.min(F.struct("freq", "token"))["token"].alias("token")))
+    return MinedRules(WorkTables(labelled.sparkSession, "url-rules").store(listed, "rules"), tokens)
 
 
-def judge_urls(pages: DataFrame, mined: DataFrame, rules: list[UrlRule]) -> DataFrame:
+def judge_urls(pages: DataFrame, mined: MinedRules, rules: list[UrlRule]) -> DataFrame:
     """Verdict for each page's URL.
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored. A
@@ -87,12 +126,11 @@ def judge_urls(pages: DataFrame, mined: DataFrame, rules: list[UrlRule]) -> Data
         F.coalesce(url_tokens(F.col("url")), F.array().cast("array<string>")).alias("tokens"))
 
     # Most tokens, such as page numbers, are in no rule. Without them few combinations are left.
-    telling = mined.select(F.explode("rule").alias("token")).agg(F.collect_set("token").alias("telling"))
-    judged = judged.crossJoin(F.broadcast(telling)).withColumn(
-        "tokens", F.array_intersect("tokens", "telling")).drop("telling")
+    telling = mined.rules.select(F.explode("rule").alias("stands")).distinct()
+    judged = _stand_ins(judged, mined.tokens.join(telling, "stands"))
     combinations = judged.select("tokens").distinct()
     blocked = (
-        combinations.withColumn("token", F.explode("tokens")).join(mined, "token")
+        combinations.withColumn("token", F.explode("tokens")).join(mined.rules, "token")
         .where(F.size(F.array_except("rule", "tokens")) == 0)
         .groupBy("tokens").agg(F.max("confidence").alias("confidence")))
 

@@ -1,7 +1,11 @@
 """Preference pairs, archive revisits, URL rules and benchmark leaks."""
 
+import random
+import re
 from datetime import datetime
+from itertools import combinations
 
+import pytest
 from corpus_rows import SENTENCES, documents, odd_documents
 from pyspark.sql import functions as F
 
@@ -77,6 +81,41 @@ def test_hosts_with_digits_become_rules(spark):
     assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow"}
 
 
+def plain_verdicts(labelled, urls, least, confidence=0.5):
+    """Verdicts by trying every combination of up to all tokens of a labelled page."""
+    tokens = lambda url: frozenset(re.split("[/&?]+", url.partition("://")[2])) - {""}
+    pages = [(tokens(url), bad) for url, bad in labelled]
+    tried = {frozenset(part) for found, _ in pages for n in range(1, len(found) + 1) for part in combinations(found, n)}
+    rules = []
+    for rule in tried:
+        having = [bad for found, bad in pages if rule <= found]
+        if sum(having) >= least and sum(having) >= confidence * len(having):
+            rules.append(rule)
+    return ["block" if any(rule <= tokens(url) for rule in rules) else "allow" for url in urls]
+
+
+def test_mined_verdicts_equal_those_of_all_combinations(spark):
+    pick = random.Random(3)
+    url = lambda: "http://" + pick.choice(["a", "b"]) + "/" + pick.choice(["x/y", "x", "z"]) + pick.choice(["?p&q&r", "?p", "?s", ""])
+    labelled = [(url(), pick.random() < 0.4) for _ in range(200)]
+    urls = sorted({url() for _ in range(200)} | {"http://a/x?q", "http://b/y?r&s", "http://c/z"})
+    mined = url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), min_pages=20)
+    judged = url_rules.judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), mined, [UrlRule("block", "other", "/")])
+    found = [r.verdict for r in judged.orderBy("page_id").collect()]
+    assert found == plain_verdicts(labelled, urls, 20) and set(found) == {"allow", "block"}
+
+
+def test_tokens_that_always_occur_together_are_one(spark):
+    names = "&".join(f"name{i}" for i in range(30))
+    labelled = spark.createDataFrame([(f"http://a.org/{i}?{names}", True) for i in range(60)], "url string, bad boolean")
+    mined = url_rules.mine_rules(labelled)
+    assert mined.rules.count() == 1
+    pages = spark.createDataFrame([(1, "http://b.net/?name7"), (2, "http://b.net/?name31")], "page_id long, url string")
+    judged = url_rules.judge_urls(pages, mined, [UrlRule("block", "other.org", "/")])
+    assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: "allow"}
+
+
 def test_common_length():
     def slow(a, b):
         if not a or not b:
@@ -123,8 +162,23 @@ def test_short_leaks_among_words_of_other_items(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(1, 8), (3, 9)}
 
 
-def test_leaks_in_blocks_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(benchmark_leaks, "BLOCK_ITEMS", 1)
+def test_leaks_do_not_depend_on_blocks(spark):
+    items = spark.createDataFrame([(i, f"{SENTENCES[i % 4]} number {i * i}") for i in range(12)], "item_id long, text string")
+    docs = documents(spark, [(i, f"{SENTENCES[i % 4]} number {i * i} and {SENTENCES[i % 3]}", "en", "a") for i in range(20)])
+    whole, split = ({(r.doc_id, r.item_id): r.cosine for r in benchmark_leaks.find_leaks(docs, items, n).collect()}
+                    for n in (5_000, 2))
+    assert len(whole) >= 12 and split == pytest.approx(whole, abs=1e-5)
+
+
+def test_very_short_items_need_a_text_of_their_own(spark):
+    items = spark.createDataFrame([(1, "Yes."), (2, "Not at all"), (3, "Who painted these sunflowers?")],
+                                  "item_id long, text string")
+    docs = documents(spark, [(1, "yes!", "en", "a"), (2, f"Yes, {SENTENCES[0]}", "en", "a"), (3, "Not at all.", "en", "a"),
+                             (4, f"{SENTENCES[1]} not at all", "en", "a"), (5, "who painted these sunflowers", "en", "a")])
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()} == {(1, 1), (3, 2), (5, 3)}
+
+
+def test_leaks_of_odd_rows(spark):
     items = spark.createDataFrame(list(enumerate(SENTENCES)), "item_id long, text string")
     docs = odd_documents(spark)
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items).collect()}

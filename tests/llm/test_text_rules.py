@@ -47,6 +47,8 @@ def test_secret_spans(spark):
         4: "qX7" + "aB3" * 8 + " stands alone at https://db.example.com/x",
         5: "user=alice99 qX7" + "aB3" * 8 + " https://db.example.com/x",
         6: "user=alice99" + " far" * 200 + " qX7" + "aB3" * 8,
+        7: "qX7" + "aB3" * 105 + " user=alice99",
+        8: "user=alice99" + " " * 301 + "qX7" + "aB3" * 8, 9: "user=alice99" + " " * 300 + "qX7" + "aB3" * 8,
     }
     docs = documents(spark, [(i, t, "en", "a") for i, t in texts.items()])
     rows = {r.doc_id: r.spans for r in secrets.secret_spans(docs).collect()}
@@ -55,7 +57,8 @@ def test_secret_spans(spark):
         1: [("access", access), ("assign", "password = 'hunter2hunter2")],
         2: [], 3: [("hex", "0123456789abcdef" * 2)], 4: [],
         5: [("login", "user=alice99"), ("opaque", "qX7" + "aB3" * 8), ("endpoint", "https://db.example.com/x")],
-        6: [],
+        6: [], 7: [("opaque", "qX7" + "aB3" * 105), ("login", "user=alice99")], 8: [],
+        9: [("login", "user=alice99"), ("opaque", "qX7" + "aB3" * 8)],
     }
     masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs).collect()}
     assert masked[1] == "key [SECRET] and [SECRET]'"
@@ -75,6 +78,9 @@ def test_language_of_held_out_texts(spark):
     got = language.identify_language(documents(spark, held_out), dictionaries).collect()
     assert {r.doc_id: r.nearest for r in got} == {r[0]: r[2] for r in held_out}
     assert all(0 <= r.score <= 1 for r in got)
+    signs = documents(spark, [(1, "\u00bd \u2461 7_", None, None), (2, "\u00bd mita", None, None)])
+    assert [r.nearest == "und" for r in language.identify_language(signs, dictionaries).orderBy("doc_id").collect()] == [
+        True, False]
 
 
 def test_mix_meets_targets(spark):
@@ -87,7 +93,10 @@ def test_mix_meets_targets(spark):
     by_source = got.assign(taken=got["size"] * got["copies"], source=got["source"].fillna("-")).groupby("source")
     words, target = by_source["size"].sum(), by_source["target"].first()
     assert target.sum() == pytest.approx(words.sum())
-    assert target["c"] == 3 * words["c"] and target["-"] == 3 * words["-"] or (target <= 3 * words).all()
+    # Weights by code point, null last: a 1, b 2, c 3, null 1. The last two cannot take their share.
+    assert (target["c"], target["-"]) == (3 * words["c"], 3 * words["-"])
+    rest = (words.sum() - target["c"] - target["-"]) / 3
+    assert [target["a"], target["b"]] == pytest.approx([rest, 2 * rest])
     assert ((by_source["taken"].sum() - target).abs() <= 40).all()
 
 
@@ -109,7 +118,8 @@ def test_odd_rows(spark):
                    language.identify_language(docs, {})):
         assert judged.count() == n
     assert {r.nearest for r in language.identify_language(docs, {"en": b"the"}).where("doc_id in (2, 3, 4)").collect()} == {"und"}
-    assert set(mixing.mixed_documents(docs).columns) == {*docs.columns, "copy"}
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == [*docs.columns, "copy"] == mixing.mixed_documents(mixed).columns
     empty = docs.limit(0)
     assert quality.drop_low_quality(empty).count() == secrets.mask_secrets(empty).count() == 0
     assert mixing.mixed_documents(empty).count() == 0
