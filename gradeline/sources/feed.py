@@ -13,10 +13,12 @@ but not the records: they turn numbers into doubles, which changes their text.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
@@ -174,6 +176,8 @@ def page_records(fetches: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], _record_arrays(part.columns[-1].to_pylist())], [*PAGE_KEY, "records"])
 
+    # Sent whole to executors, which then need no copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     pages = fetches.select(*PAGE_KEY, "body")
     return pages.mapInArrow(parsed, StructType([*pages.schema.fields[:-1], StructField("records", _RECORDS)]))
 
