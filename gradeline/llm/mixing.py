@@ -4,18 +4,20 @@ The mix should hold a given number of words of each source, keep the corpus's
 shares of languages as far as that allows, and otherwise change documents as
 little as possible. Minimising the relative entropy of the new word counts
 gives each document the rate ``exp(a[source] + b[lang])``, at most
-``max_copies``. The multipliers solve the convex dual problem. Newton steps for
-the languages alternate with exact solutions for the sources, from word totals
-per source and language that Spark sums anew in every iteration. Whole copies then follow from the rates.
+``max_copies``. The multipliers solve the convex dual problem: distributed Newton
+steps find those of the languages, and those of the sources follow from them.
+Whole copies then come from the rates.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gradeline.sources.tables import WorkTables
@@ -23,8 +25,8 @@ from gradeline.sources.tables import WorkTables
 
 #: How firmly language shares give way to source targets, which always hold.
 LANG_SLACK = 0.1
-TOLERANCE = 1e-3
-FREE_TURNS = 6
+#: How far a language may miss its equation, as a share of its words.
+TOLERANCE = 1e-4
 #: Copies are rounded in runs of about this many documents of equal size.
 ROUNDING_RUN = 100_000
 
@@ -58,75 +60,104 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
         limit, F.coalesce(common * F.col("weight"), limit))).select("source", "source_size", "target")
 
 
-def _balancing_steps(cells: DataFrame, max_copies: int, turn: int) -> DataFrame:
-    """One Newton step for every language, then the exact solution for every source.
+def _full(max_copies: int) -> Column:
+    return F.col("target") >= F.col("source_size") * (max_copies * (1 - 1e-9))
+
 
-    After ``FREE_TURNS`` the languages' steps are halved each time. Where the
-    limit on copies makes them swing, they so come to rest, and the sources
-    with them.
+def source_multiplier(words: np.ndarray, b: np.ndarray, target: float, max_copies: int) -> float:
+    """The ``a`` at which ``words * min(max_copies, exp(a + b))`` sum to ``target``.
+
+    Languages reach the limit on copies in the order of ``b``. If those before
+    one are full, the others share what is left of the target. This holds from
+    the first language that then stays within the limit.
     """
-    rate = F.least(F.lit(float(max_copies)), F.exp(F.col("a") + F.col("b")))
-    taken = F.col("words") * rate
-    free = F.when(rate < max_copies, taken).otherwise(0.0)
-    lang = Window.partitionBy("lang")
-    slack = LANG_SLACK * F.col("lang_target")
-    step = F.col("pull") / F.col("curve")
-    return _meet_targets(
-        cells
-        .withColumn("pull", F.col("lang_target") - F.sum(taken).over(lang) - slack * F.col("b"))
-        .withColumn("curve", F.sum(free).over(lang) + slack)
-        .withColumn("lang_step", F.greatest(F.lit(-3.0), F.least(F.lit(3.0), step)) * 0.5 ** max(0, turn - FREE_TURNS))
-        .withColumn("b", F.col("b") + F.col("lang_step"))
-        .drop("pull", "curve"), max_copies)
-
-
-def _meet_targets(cells: DataFrame, max_copies: int) -> DataFrame:
-    """Set ``a`` so that each source takes its target, whatever ``b`` is.
-
-    The cells of a source reach the limit on copies in the order of ``b``. If
-    those before a cell are full, the others share what is left of the target.
-    This holds from the first cell that then stays within the limit; later ones
-    count too many cells as full and give a smaller ``a``.
+    order = np.argsort(-b)
+    words, b = words[order], b[order]
+    left = target - max_copies * (np.cumsum(words) - words)
+    rest = np.cumsum((words * np.exp(b))[::-1])[::-1]
+    shared = np.log(np.maximum(left, 1e-300) / rest)
+    return shared[np.argmax((left > 0) & (shared + b <= math.log(max_copies) + 1e-9))]
+
+
+class Dual(NamedTuple):
+    """The dual problem at some multipliers of the languages, those of the
+    sources being solved: its value, falling slope and curvature."""
+
+    value: float
+    pull: np.ndarray
+    curve: np.ndarray
+
+    def plus(self, other: Dual) -> Dual:
+        return Dual(*(mine + theirs for mine, theirs in zip(self, other)))
+
+
+def _dual_of_sources(sources: Iterable[Row], b: np.ndarray, max_copies: int) -> Dual:
+    value, pull, curve = 0.0, np.zeros(len(b)), np.zeros((len(b), len(b)))
+    for row in sources:
+        langs, words = np.array(row["langs"]), np.array(row["words"], float)
+        a = source_multiplier(words, b[langs], row["target"], max_copies)
+        power = a + b[langs]
+        free = power < math.log(max_copies)
+        rate = np.where(free, np.exp(power), max_copies)
+        value += words @ np.where(free, rate, max_copies * (1 + power - math.log(max_copies))) - row["target"] * a
+        pull[langs] -= words * rate
+        moving = np.where(free, words * rate, 0.0)
+        curve[langs, langs] += moving
+        curve[np.ix_(langs, langs)] -= np.outer(moving, moving) / max(moving.sum(), 1e-300)
+    return Dual(value, pull, curve)
+
+
+def language_multipliers(sources: DataFrame, lang_words: np.ndarray, max_copies: int) -> np.ndarray:
+    """``b`` of each language, by Newton steps until every language's equation holds.
+
+    ``sources`` has a row per source: ``target``, and the numbers (``langs``)
+    and ``words`` of its languages. Each step is one pass over it, in which
+    tasks add up their sources' slopes and curvatures. The driver holds one
+    number per pair of languages. A step that overshoots is halved.
     """
-    source = Window.partitionBy("source")
-    order = source.orderBy(F.col("b").desc(), F.col("lang"))
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    left = F.col("target") - float(max_copies) * F.coalesce(F.sum("words").over(before), F.lit(0))
-    shared = F.ln(F.when(F.col("left") > 0, F.col("left")) / F.col("rest"))
-    return (
-        cells
-        .withColumn("left", left).withColumn("rest", F.sum(F.col("words") * F.exp("b")).over(onwards))
-        .withColumn("shared", shared)
-        .withColumn("solved", F.max(F.when(
-            F.col("shared") + F.col("b") <= math.log(max_copies), F.col("shared"))).over(source))
-        .withColumn("source_step", F.col("solved") - F.col("a")).withColumn("a", F.col("solved"))
-        .drop("left", "rest", "shared", "solved"))
+    slack, total = LANG_SLACK * lang_words, lang_words.sum()
 
+    def dual(b: np.ndarray) -> Dual:
+        own = Dual(slack @ b**2 / 2 - lang_words @ b, lang_words - slack * b, np.diag(slack))
+        return sources.rdd.mapPartitions(lambda part: [_dual_of_sources(part, b, max_copies)]).treeReduce(Dual.plus).plus(own)
 
-def _full(max_copies: int) -> Column:
-    return F.col("target") >= F.col("source_size") * (max_copies * (1 - 1e-9))
+    b = np.zeros(len(lang_words))
+    here = dual(b)
+    while (np.abs(here.pull) > TOLERANCE * np.maximum(lang_words, 1e-6 * total)).any():
+        step = np.linalg.solve(here.curve, here.pull)
+        there = dual(b + step)
+        while there.value > here.value + 1e-12 * total or there.pull @ step < -0.5 * (here.pull @ step):
+            step = step / 2
+            there = dual(b + step)
+        b, here = b + step, there
+    return b
 
 
 def balanced_rates(words: DataFrame, targets: DataFrame, tables: WorkTables, max_copies: int) -> DataFrame:
     """The ``rate`` of each ``source`` and ``lang``, given their ``words``.
-    Sources whose target takes all they may give are left out."""
-    targets = targets.where(~_full(max_copies)).withColumnRenamed("source", "target_source")
-    cells = (
-        words.where("words > 0")
-        .join(targets, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source")
-        .withColumn("lang_target", F.sum("words").over(Window.partitionBy("lang")).cast("double"))
-        .withColumns({"a": F.lit(0.0), "b": F.lit(0.0)}))
-    turn = 0
-    while True:
-        cells = tables.store(_balancing_steps(cells, max_copies, turn), f"cells-{turn}")
-        if turn:
-            tables.drop(f"cells-{turn - 1}")
-        moved = cells.agg(F.max(F.greatest(F.abs("lang_step"), F.abs("source_step")))).first()[0]
-        if moved is None or moved < TOLERANCE:
-            return cells.select("source", "lang", F.least(
-                F.lit(float(max_copies)), F.exp(F.col("a") + F.col("b"))).alias("rate"))
-        cells, turn = cells.drop("lang_step", "source_step"), turn + 1
+    Sources whose target takes all they may give, or nothing, are left out."""
+    targets = targets.where(~_full(max_copies) & (F.col("target") > 0)).withColumnRenamed("source", "target_source")
+    cells = tables.store(
+        words.where("words > 0").join(targets, F.col("source").eqNullSafe(F.col("target_source")))
+        .select("source", "lang", "words", "target"), "cells")
+    by_lang = cells.groupBy("lang").agg(F.sum("words").alias("words")).orderBy("lang").collect()
+    numbers = {row["lang"]: i for i, row in enumerate(by_lang)}
+    schema = "source string, target double, langs array<int>, words array<long>"
+    sources = tables.store(
+        cells.groupBy("source").agg(F.first("target").alias("target"), F.sort_array(F.collect_list(F.struct("lang", "words"))).alias("cells"))
+        .rdd.map(lambda row: (row["source"], row["target"], [numbers[cell["lang"]] for cell in row["cells"]],
+                              [cell["words"] for cell in row["cells"]])).toDF(schema), "sources")
+    b = language_multipliers(sources, np.array([row["words"] for row in by_lang], float), max_copies) if by_lang else None
+    names = list(numbers)
+
+    def rates(row: Row) -> Iterator[tuple[str | None, str | None, float]]:
+        own = b[row["langs"]]
+        a = source_multiplier(np.array(row["words"], float), own, row["target"], max_copies)
+        for lang, rate in zip(row["langs"], np.minimum(max_copies, np.exp(a + own))):
+            # The order in which tasks' sums meet shows only in later digits.
+            yield row["source"], names[lang], round(float(rate), 9)
+
+    return tables.store(sources.rdd.flatMap(rates).toDF("source string, lang string, rate double"), "rates")
 
 
 def whole_copies(classes: pd.DataFrame, max_copies: int) -> pd.DataFrame:
@@ -172,7 +203,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
         return left.join(renamed, same, "left").drop(*(f"_{key}" for key in keys))
 
     rated = matched(matched(counts, rates, "source", "lang"), targets, "source").withColumn(
-        "rate", F.when(_full(max_copies), float(max_copies)).otherwise(F.coalesce("rate", F.lit(1.0))))
+        "rate", F.when(_full(max_copies), float(max_copies)).when(F.col("target") <= 0, 0.0)
+        .otherwise(F.coalesce("rate", F.lit(1.0))))
     shared = rated.withColumn("share", F.lit(None).cast("double")).schema
     classes = tables.store(rated.groupBy("source").applyInPandas(
         lambda group: whole_copies(group, max_copies), shared), "classes")

@@ -1,5 +1,6 @@
 """Quality, secrets, language and mixing on small made-up texts."""
 
+import math
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ from corpus_rows import SENTENCES, documents, odd_documents
 from pyspark.sql import functions as F
 
 from gradeline.llm import language, mixing, quality, secrets
+from gradeline.sources.tables import WorkTables
 
 
 def measures(text):
@@ -110,6 +112,38 @@ def test_mix_of_sources_in_one_language(spark):
     assert max(r.most for r in rows.values()) <= 3
 
 
+def plain_rates(words, targets, max_copies):
+    """Rates by solving languages and sources in turn, each by halving intervals."""
+    def solved(gap):
+        low, high = -60.0, 60.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (low, middle) if gap(middle) > 0 else (middle, high)
+        return low
+
+    sources, langs = ({key[i] for key in words} for i in (0, 1))
+    rate = lambda a, b: min(max_copies, math.exp(a + b))
+    total = {lang: sum(n for (_, l), n in words.items() if l == lang) for lang in langs}
+    a, b = dict.fromkeys(sources, 0.0), dict.fromkeys(langs, 0.0)
+    for _ in range(250):
+        a = {s: solved(lambda x: sum(n * rate(x, b[l]) for (own, l), n in words.items() if own == s) - targets[s]) for s in sources}
+        b = {l: solved(lambda x: sum(n * rate(a[s], x) for (s, own), n in words.items() if own == l)
+                       + mixing.LANG_SLACK * total[l] * x - total[l]) for l in langs}
+    return {(s, l): rate(a[s], b[l]) for s, l in words}
+
+
+def test_rates_solve_the_balance_where_sources_and_languages_coincide(spark):
+    """Each source has nearly all of one language, so no small step settles the balance."""
+    words = {("a", "en"): 10_000, ("b", "de"): 90_000, ("b", "en"): 500, ("c", None): 44_000, ("c", "en"): 7, (None, "fr"): 200_000}
+    sizes = {source: sum(n for (own, _), n in words.items() if own == source) for source in ("a", "b", "c", None)}
+    targets = {"a": 2.9 * sizes["a"], "b": 1.7 * sizes["b"], "c": 2.0 * sizes["c"], None: 0.3 * sizes[None]}
+    rates = mixing.balanced_rates(
+        spark.createDataFrame([(*key, n) for key, n in words.items()], "source string, lang string, words long"),
+        spark.createDataFrame([(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double"),
+        WorkTables(spark, "mixing-test"), 3).collect()
+    assert {(r.source, r.lang): r.rate for r in rates} == pytest.approx(plain_rates(words, targets, 3), abs=2e-3)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     n = docs.count()
