@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import filterfalse, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -56,8 +57,11 @@ def text_words(text: str | None) -> list[str]:
 
 
 def distinct_words(text: str | None) -> set[str]:
-    """The set of ``text_words``, found faster by dropping repeated tokens first."""
-    return set(_WORD.findall(" ".join(set((text or "").lower().split()))))
+    """The set of ``text_words``, found faster: repeated tokens are dropped first,
+    and only those with other signs than letters and digits need a search."""
+    tokens = set((text or "").lower().split())
+    mixed = list(filterfalse(str.isalnum, tokens))
+    return tokens.difference(mixed).union(_WORD.findall(" ".join(mixed)))
 
 
 def common_length(first: list[str], second: list[str]) -> int:
@@ -83,13 +87,13 @@ def _document_counts(docs: DataFrame, terms: dict[str, int]) -> tuple[int, np.nd
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = shared.value, Counter()
+        known, counts, rows = shared.value, Counter(), 0
         for batch in batches:
-            counts[-1] += batch.num_rows
+            rows += batch.num_rows
             for text in batch["text"]:
-                counts.update(known[word] for word in known.keys() & distinct_words(text.as_py()))
+                counts.update(known.keys() & distinct_words(text.as_py()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+            [pa.array([-1, *map(known.get, counts)], pa.int64()), pa.array([rows, *counts.values()], pa.int64())], ["term", "n"])
 
     totals = dict(docs.select("text").mapInArrow(counted, "term long, n long")
                   .groupBy("term").agg(F.sum("n")).collect())
@@ -102,8 +106,7 @@ class LatentSpace(NamedTuple):
     basis: np.ndarray  # terms and a zero row, by latent dimensions
 
     def numbers(self, words: list[str]) -> np.ndarray:
-        other = len(self.terms)
-        return np.array([self.terms.get(word, other) for word in words], np.int64)
+        return np.fromiter(map(self.terms.get, words, repeat(len(self.terms))), np.int64, len(words))
 
     def place(self, passages: list[np.ndarray]) -> np.ndarray:
         """Unit vectors of passages given as term numbers."""
@@ -168,22 +171,32 @@ class LeakFinder:
 
     def _enough_around(self, numbers: np.ndarray, starts: np.ndarray, length: int, chosen: np.ndarray) -> np.ndarray:
         """Whether the words around each passage could hold each chosen item:
-        no word counts more often than the item has it."""
+        no word counts more often than the item has it.
+
+        A word at some place counts for every window that reaches it, up to the
+        one in which as many later places of the same word take over. Adding up
+        where places start and cease to count gives all windows at once.
+        """
         enough = np.zeros((len(starts), len(chosen)), bool)
-        wanted = np.zeros(len(self.space.terms) + 1, bool)
+        allowed = np.zeros(len(self.space.terms) + 1, np.int64)
+        order = np.argsort(numbers, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        sorted_numbers, order = np.append(numbers[order], -1), np.append(order, 0)
         for column, i in enumerate(chosen):
             terms, times = self.numbers[i]
-            wanted[terms] = True
-            places, around = np.flatnonzero(wanted[numbers]), len(self.items[i].words)
-            wanted[terms] = False
-            first = np.searchsorted(places, starts - around)
-            last = np.searchsorted(places, starts + length + around)
-            rows = np.flatnonzero(last - first >= self.needed[i])
-            if len(rows):
-                seen = np.zeros((len(places) + 1, len(terms)), np.int32)
-                np.cumsum(numbers[places][:, None] == terms, axis=0, out=seen[1:])
-                there = np.minimum(seen[last[rows]] - seen[first[rows]], times).sum(axis=1)
-                enough[rows, column] = there >= self.needed[i]
+            allowed[terms] = times
+            places = np.flatnonzero(allowed[numbers])
+            if len(places) >= self.needed[i]:
+                around, found = len(self.items[i].words), numbers[places]
+                window = length + 2 * around
+                successor = np.minimum(rank[places] + allowed[found], len(numbers))
+                replaced = np.where(sorted_numbers[successor] == found, order[successor], len(numbers) + window)
+                size = len(numbers) + window + 2
+                there = np.cumsum(np.bincount(places + 1, minlength=size)
+                                  - np.bincount(np.minimum(places + window, replaced) + 1, minlength=size))
+                enough[:, column] = there[starts + length + around] >= self.needed[i]
+            allowed[terms] = 0
         return enough
 
     def _place(self, numbers: np.ndarray, starts: np.ndarray, length: int, stride: int) -> np.ndarray:
@@ -202,8 +215,6 @@ class LeakFinder:
         long as the item's own: other words around a short item would hide it."""
         for length in np.unique(self.lengths[reachable]):
             chosen, stride = reachable[self.lengths[reachable] == length], max(1, length // PASSAGE_STRIDES)
-            columns = np.flatnonzero(np.isin(self.owners, chosen))
-            owners = np.searchsorted(chosen, self.owners[columns])
             longest = max(len(self.items[i].words) for i in chosen)
             every = np.arange(0, max(1, len(numbers) - length + stride), stride)
             for block in range(0, len(every), 1_024):
@@ -214,6 +225,8 @@ class LeakFinder:
                 rows = np.flatnonzero(enough.any(axis=1))
                 if not len(rows):
                     continue
+                columns = np.flatnonzero(np.isin(self.owners, chosen))
+                owners = np.searchsorted(chosen, self.owners[columns])
                 # Unlike a matrix product, einsum starts no threads that compete with other tasks.
                 cosines = np.einsum("ij,kj->ik", self._place(numbers, starts[rows], length, stride), self.placed[columns])
                 for row, column in zip(*np.nonzero((cosines >= MIN_COSINE) & enough[rows][:, owners])):
