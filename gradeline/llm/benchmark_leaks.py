@@ -119,6 +119,14 @@ def _passages(numbers: np.ndarray, stride: int) -> list[np.ndarray]:
     return [numbers[start:start + PASSAGE_WORDS] for start in starts]
 
 
+def _places_by_word(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places sorted by their word, the rank of each place, and the sorted words; the end is marked."""
+    order = np.argsort(numbers, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return np.append(order, 0), rank, np.append(numbers[order], -1)
+
+
 def latent_space(items: DataFrame, terms: dict[str, int], weights: np.ndarray) -> LatentSpace:
     """Randomised SVD of the TF-IDF passages of ``items`` (``text``).
 
@@ -169,7 +177,8 @@ class LeakFinder:
         there = np.bincount(np.concatenate(known), minlength=len(self.items)) if known else np.zeros(1)
         return np.flatnonzero(there >= self.needed)
 
-    def _enough_around(self, numbers: np.ndarray, starts: np.ndarray, length: int, chosen: np.ndarray) -> np.ndarray:
+    def _enough_around(self, numbers: np.ndarray, places_by_word: tuple[np.ndarray, ...], starts: np.ndarray,
+                       length: int, chosen: np.ndarray) -> np.ndarray:
         """Whether the words around each passage could hold each chosen item:
         no word counts more often than the item has it.
 
@@ -179,10 +188,7 @@ class LeakFinder:
         """
         enough = np.zeros((len(starts), len(chosen)), bool)
         allowed = np.zeros(len(self.space.terms) + 1, np.int64)
-        order = np.argsort(numbers, kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        sorted_numbers, order = np.append(numbers[order], -1), np.append(order, 0)
+        order, rank, sorted_numbers = places_by_word
         for column, i in enumerate(chosen):
             terms, times = self.numbers[i]
             allowed[terms] = times
@@ -213,6 +219,7 @@ class LeakFinder:
     def _candidates(self, numbers: np.ndarray, reachable: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Item, start and cosine of passages close to an item, which are as
         long as the item's own: other words around a short item would hide it."""
+        part = None
         for length in np.unique(self.lengths[reachable]):
             chosen, stride = reachable[self.lengths[reachable] == length], max(1, length // PASSAGE_STRIDES)
             longest = max(len(self.items[i].words) for i in chosen)
@@ -220,8 +227,11 @@ class LeakFinder:
             for block in range(0, len(every), 1_024):
                 starts = every[block:block + 1_024]
                 before = max(0, starts[0] - longest)
-                near = numbers[before:starts[-1] + length + longest]
-                enough = self._enough_around(near, starts - before, length, chosen)
+                stop = min(len(numbers), starts[-1] + length + longest)
+                if part != (before, stop):
+                    part, near = (before, stop), numbers[before:stop]
+                    places_by_word = _places_by_word(near)
+                enough = self._enough_around(near, places_by_word, starts - before, length, chosen)
                 rows = np.flatnonzero(enough.any(axis=1))
                 if not len(rows):
                     continue
