@@ -1,6 +1,8 @@
 """Models: grades predicted without the visit's own score, sane risk ranking,
 clusters that cover every geocoded restaurant."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,3 +42,20 @@ def test_clusters_cover_geocoded_restaurants(spark, small_dir):
         (F.col("latitude").try_cast("double") != 0) & (F.col("longitude").try_cast("double") != 0)).count()
     assert clusters.count() == 4
     assert clusters.agg(F.sum("restaurants")).first()[0] == geocoded
+
+
+@pytest.mark.parametrize("model", [learning.critical_risk])
+def test_models_compute_the_visits_once(spark, model):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"r{i % 10}", datetime(2024, 1, 1) + timedelta(days=i), "Cycle", 5 + i % 30, "ABC"[i % 3], i % 4, i % 2, i % 4 > 0)
+            for i in range(120)]
+    fact = spark.createDataFrame(rows, "camis string, inspection_date timestamp_ntz, inspection_type string, score bigint, "
+                                 "grade string, violation_count bigint, critical_violation_count bigint, has_violation boolean")
+    assert model(fact.mapInArrow(counted, fact.schema)).count() > 0
+    assert computed.value == len(rows)
