@@ -44,7 +44,7 @@ def test_clusters_cover_geocoded_restaurants(spark, small_dir):
     assert clusters.agg(F.sum("restaurants")).first()[0] == geocoded
 
 
-@pytest.mark.parametrize("model", [learning.critical_risk])
+@pytest.mark.parametrize("model", [learning.grade_model, learning.critical_risk])
 def test_models_compute_the_visits_once(spark, model):
     computed = spark.sparkContext.accumulator(0)
 
