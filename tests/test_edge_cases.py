@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gradeline.functions import na_to_null, parse_integral, parse_timestamp, round_half_even, strip, title_words
@@ -184,3 +185,21 @@ def test_feed_ingest_names_missing_keys(spark):
         "page_size int, status int, body string")
     with pytest.raises(ValueError, match="missing columns: score, grade"):
         feed.require_feed_columns(feed.record_objects(feed.usable_fetches(pages)))
+
+
+@pytest.mark.parametrize("most_repeated", [cleaning.MOST_REPEATED, 0])
+def test_deduplication_keeps_the_first_of_equal_rows(spark, most_repeated):
+    rows = [(7, "a", None), (3, "a", None), (5, None, "a"), (None, "b", "c"), (9, "b", "c"), (4, "d", "e"), (4, "d", "e"),
+            (6, None, None), (None, "f", "g")]
+    df = spark.createDataFrame(rows, "row_id bigint, x string, y string")
+    kept = cleaning.deduplicate(df, most_repeated=most_repeated).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(3, "a", None), (5, None, "a"), (9, "b", "c"), (4, "d", "e"), (6, None, None), (None, "f", "g")], key=str)
+
+
+def test_deduplication_compares_only_rows_with_copies(spark, monkeypatch):
+    compared, first_of_equals = [], cleaning._first_of_equals
+    monkeypatch.setattr(cleaning, "_first_of_equals", lambda df, *args: compared.append(df) or first_of_equals(df, *args))
+    rows = spark.range(2000).select(F.col("id").alias("row_id"), F.col("id").cast("string").alias("x"))
+    kept = cleaning.deduplicate(rows.unionByName(rows.where("row_id < 3").withColumn("row_id", F.col("row_id") + 5000)))
+    assert (kept.count(), kept.agg(F.max("row_id")).first()[0], compared[0].count()) == (2000, 1999, 6)
