@@ -36,6 +36,9 @@ FETCH_SCHEMA = StructType([
     StructField("request_offset", LongType()), StructField("page_size", IntegerType()),
     StructField("status", IntegerType()), StructField("body", StringType()),
 ])
+#: Pages whose records are published as one file. Streams take a number of files
+#: at each step, and every step costs time for all of its state.
+PAGES_PER_FILE = 250
 RAW_SCHEMA = StructType(
     [StructField("increment_date", DateType()), StructField("request_offset", LongType()),
      StructField("record_pos", IntegerType())] + list(feed.RECORD_SCHEMA.fields)
@@ -72,7 +75,8 @@ def ingest_batch(root: str) -> Callable[[DataFrame, int], None]:
         first = (valid.withColumn("_r", F.row_number().over(
             Window.partitionBy(*feed.PAGE_KEY).orderBy("fetched_at", "page_id"))).where("_r = 1"))
         taken = read_published(spark, ledger_dir, StructType(RAW_SCHEMA.fields[:2]), before=batch_id)
-        new = first.join(taken.select(*feed.PAGE_KEY), on=list(feed.PAGE_KEY), how="left_anti").persist()
+        new = first.join(taken.select(*feed.PAGE_KEY), on=list(feed.PAGE_KEY), how="left_anti")
+        new = new.coalesce(max(1, -(-batch.count() // PAGES_PER_FILE))).persist()
         publish_batch(feed.records_of_pages(feed.page_records(new)), raw_dir, batch_id)
         publish_batch(new.select(*feed.PAGE_KEY), ledger_dir, batch_id)
         new.unpersist()

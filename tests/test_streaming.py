@@ -132,3 +132,14 @@ def test_a_batch_stopped_while_staging_is_published_whole(spark):
     assert batch_log.read_published(spark, folder, rows.schema).count() == 0
     batch_log.publish_batch(rows, folder, 0)
     assert batch_log.read_published(spark, folder, rows.schema).count() == 10
+
+
+def test_a_batch_of_few_pages_is_published_as_one_file(spark):
+    # Made-up pages. Every file takes part in the steps of later streams.
+    day = dt.date(2025, 1, 1)
+    rows = [(i, dt.datetime(2025, 1, 1, 1, i), "u", day, i, 1, 200, json.dumps([_record(str(i), "2024-12-01", "04L", i)]))
+            for i in range(40)]
+    work = tempfile.mkdtemp(prefix="stream-files-")
+    _land(spark.createDataFrame(rows, feed_stream.FETCH_SCHEMA), f"{work}/landing", list(range(40)), "a0")
+    assert feed_stream.run_ingest(spark, f"{work}/landing", f"{work}/out").count() == 40
+    assert len(spark.read.parquet(f"{work}/out/raw").inputFiles()) == 1
