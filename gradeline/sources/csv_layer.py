@@ -3,7 +3,9 @@
 Raw values keep their padding and may hold commas, quotes and line breaks,
 so the writer quotes every field, doubles embedded quotes and never trims;
 the reader reads every column as text with multi-line records allowed.
-Each task writes its own part file, so large layers stay parallel.
+Records that span lines keep a file from being split, so each task writes
+part files of bounded length, and large layers stay parallel. They are
+compressed, as text takes about ten times the room of the same rows in Parquet.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ _WRITE_OPTIONS = {
     "emptyValue": '""',
     "nullValue": "",
     "lineSep": "\n",
+    "compression": "gzip",
+    "maxRecordsPerFile": "100000",
 }
 
 
