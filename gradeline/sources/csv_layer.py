@@ -79,15 +79,27 @@ def write_report_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+_KINDS = ("bigint", "double", "boolean")
 _INTEGER, _BOOLEAN = r"^[+-]?\d+$", "^(true|True|TRUE|false|False|FALSE)$"
 
 
 def _typed(c: Column, kind: str) -> Column:
-    """Text as a value of ``kind``, null where it is none. White space around numbers is ignored."""
-    if kind == "boolean":
-        return F.when(c.rlike(_BOOLEAN), c.try_cast("boolean"))
-    bare = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(bare.rlike(_INTEGER if kind == "bigint" else NUMBER_LITERAL), bare.try_cast(kind))
+    """Text that reads as ``kind`` as its value. White space around numbers is ignored."""
+    return (c if kind == "boolean" else F.trim(c, F.lit(" \t\n\x0b\f\r"))).try_cast(kind)
+
+
+def _first_kind(c: Column) -> Column:
+    """Place in ``_KINDS`` of the first type that a text reads as, or the number of types.
+
+    Each test runs only where those before it failed: whole numbers are also
+    doubles, and no number is a boolean.
+    """
+    bare = F.trim(c, F.lit(" \t\n\x0b\f\r"))
+    return (F.when(c.isNull(), None)
+            .when(bare.rlike(_INTEGER) & bare.try_cast("bigint").isNotNull(), 0)
+            .when(bare.rlike(NUMBER_LITERAL) & bare.try_cast("double").isNotNull(), 1)
+            .when(c.rlike(_BOOLEAN) & c.try_cast("boolean").isNotNull(), 2)
+            .otherwise(len(_KINDS)))
 
 
 def infer_types(df: DataFrame) -> DataFrame:
@@ -98,12 +110,14 @@ def infer_types(df: DataFrame) -> DataFrame:
     text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
     if not text:
         return df
-    kinds = ("bigint", "double", "boolean")
-    misfits = df.agg(*[F.struct(F.count(c).alias("n"), *[F.count_if(F.col(c).isNotNull() & _typed(F.col(c), k).isNull())
-                                                         .alias(k) for k in kinds]).alias(f"_{i}")
-                       for i, c in enumerate(text)]).first()
-    found = {c: "double" if not misfits[f"_{i}"]["n"] else next((k for k in kinds if not misfits[f"_{i}"][k]), None)
-             for i, c in enumerate(text)}
+    kinds = df.select([_first_kind(F.col(c)).alias(f"_{i}") for i, c in enumerate(text)])
+    ranges = kinds.agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in kinds.columns]).first()
+    found = {}
+    for c, (least, most) in zip(text, ranges):
+        if most is None or most < 2:
+            found[c] = "bigint" if most == 0 else "double"
+        elif least == most == 2:
+            found[c] = "boolean"
     return df.select([_typed(F.col(c), found[c]).alias(c) if found.get(c) else F.col(c) for c in df.columns])
 
 
