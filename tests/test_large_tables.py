@@ -1,7 +1,9 @@
 """Steps that keep large tables from meeting in one task or one shuffle."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from gradeline.operators import hashes, quality
 from gradeline.sources import csv_layer
 
 
@@ -11,3 +13,20 @@ def test_raw_csv_is_written_in_files_of_bounded_length(spark, tmp_path):
     text = csv_layer.read_raw_csv(spark, path, rows.columns)
     assert len(text.inputFiles()) == 3
     assert text.where("text = 'two\nlines'").agg(F.count_distinct("id")).first()[0] == 250_000
+
+
+@pytest.mark.parametrize("most", [hashes.MOST_HASHES, 0])
+def test_only_rows_that_may_match_are_compared(spark, most):
+    rows = spark.createDataFrame([(1, "a", None), (2, None, "b"), (3, "a", None), (4, "c", "d")], "id int, x string, y string")
+    unique, copied = hashes.split_copies(hashes.with_hash(rows, ["x", "y"]), most)
+    assert {r.id for r in copied.collect()} == ({1, 3} if most else {1, 2, 3, 4})
+    assert unique.unionByName(copied).count() == 4
+    apart, others = hashes.split_by_keys(rows, spark.createDataFrame([("c", "d")], "x string, y string"), most)
+    assert {r.id for r in others.collect()} == ({4} if most else {1, 2, 3, 4})
+    assert apart.unionByName(others).count() == 4
+
+
+def test_raw_profile_counts_rows_that_repeat(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/citations.parquet").limit(50)
+    found = {r.metric: r.value for r in quality.raw_profile(raw.unionByName(raw.limit(5))).collect()}
+    assert found["row_count"] == "55" and int(found["duplicate_row_count"]) >= 5
