@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeline.functions import latest_non_null
+from gradeline.operators.hashes import split_by_keys
+from gradeline.sources.tables import WorkTables
 
 
 def score_history(fact: DataFrame) -> DataFrame:
@@ -95,27 +97,33 @@ def attribute_history(silver: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIB
     rows are split into buckets of (camis, record_date, row_id div
     ``bucket_rows``); each bucket holds at most ``bucket_rows`` rows. Within a
     bucket a window compares neighbours; the first row of a bucket is compared
-    with the last row of the previous bucket, found with a window over one
-    summary row per bucket.
+    with the last row of the previous bucket, in a window over one row per
+    bucket. Tuples are compared by two hashes of their values; the values
+    themselves are looked up for the rows that start a version.
     """
-    tup = F.struct(*[F.col(c) for c in tracked])
-    rows = (silver.where(F.col("camis").isNotNull() & F.col("record_date").isNotNull())
-            .select("camis", "record_date", "row_id", tup.alias("_t"),
-                    F.floor(F.col("row_id") / bucket_rows).alias("_b")))
+    tables = WorkTables(silver.sparkSession, "attribute-history")
+    # Hashes skip nulls, so these are marked.
+    present = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in tracked])
+    tup = F.struct(*[F.xxhash64(F.lit(salt), present, *tracked).alias(name) for salt, name in enumerate(("a", "b"))])
+    dated = (silver.where(F.col("camis").isNotNull() & F.col("record_date").isNotNull())
+             .select("camis", "record_date", "row_id", tup.alias("_t"), *tracked))
     bucket = ["camis", "record_date", "_b"]
     in_bucket = Window.partitionBy(*bucket).orderBy("row_id")
-    local = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = dated.select("camis", "record_date", "row_id", "_t", F.floor(F.col("row_id") / bucket_rows).alias("_b"))
+    local = rows.select("*", F.lag("_t").over(in_bucket).alias("_prev"), F.last("_t").over(whole).alias("_last"))
+    head = F.col("_prev").isNull()
+    edges = tables.store(local.where(head | (F.col("_prev") != F.col("_t"))), "edges")
 
-    summaries = rows.groupBy(*bucket).agg(F.min("row_id").alias("row_id"), F.max_by("_t", "row_id").alias("_last"))
     across = Window.partitionBy("camis").orderBy("record_date", "_b")
-    edges = summaries.select(*bucket, "row_id", F.lag("_last").over(across).alias("_edge_prev"))
+    heads = edges.where(head).withColumn("_prev", F.lag("_last").over(across))
+    starts = edges.where(~head).unionByName(heads.where(head | (F.col("_prev") != F.col("_t"))))
+    starts = tables.store(starts.select(*bucket, "row_id", "_t"), "starts")
 
-    changed = local.where(F.col("_prev").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_t")))
-    heads = (local.where(F.col("_prev").isNull())
-             .join(edges, on=[*bucket, "row_id"], how="left")
-             .where(F.col("_edge_prev").isNull() | ~F.col("_edge_prev").eqNullSafe(F.col("_t"))))
-    starts = changed.drop("_prev").unionByName(heads.drop("_prev", "_edge_prev"))
-    return _number_versions(starts, bucket, tracked)
+    key = ["camis", "record_date", "row_id", "_t"]
+    _, candidates = split_by_keys(dated, starts.select(*key))
+    versions = tables.store(starts.join(candidates.dropDuplicates(key), key), "versions")
+    return _number_versions(versions, bucket, tracked)
 
 
 def _number_versions(starts: DataFrame, bucket: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -137,7 +145,7 @@ def _number_versions(starts: DataFrame, bucket: Sequence[str], tracked: Sequence
         F.col("record_date").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
-        *[F.col(f"_t.{c}").alias(c) for c in tracked],
+        *tracked,
     )
 
 

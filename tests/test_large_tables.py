@@ -1,9 +1,11 @@
 """Steps that keep large tables from meeting in one task or one shuffle."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from gradeline.operators import hashes, quality
+from gradeline.operators import hashes, quality, sequences
 from gradeline.sources import csv_layer
 
 
@@ -26,6 +28,16 @@ def test_only_rows_that_may_match_are_compared(spark, most):
     assert apart.unionByName(others).count() == 4
 
 
+def test_a_value_that_moves_between_columns_starts_a_version(spark):
+    day = dt.datetime(2025, 1, 1)
+    rows = [(1, "r", day, "a", None), (2, "r", day, None, "a"), (3, "r", day, None, "a"), (4, "r", day, "a", None)]
+    silver = spark.createDataFrame(rows, "row_id long, camis string, record_date timestamp_ntz, dba string, boro string")
+    for bucket_rows in (1, 2, 100):
+        found = sequences.attribute_history(silver, ("dba", "boro"), bucket_rows)
+        assert sorted((r.version_no, r.dba, r.boro, r.is_current) for r in found.collect()) == [
+            (1, "a", None, False), (2, None, "a", False), (3, "a", None, True)]
+
+
 def test_raw_profile_counts_rows_that_repeat(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/citations.parquet").limit(50)
     found = {r.metric: r.value for r in quality.raw_profile(raw.unionByName(raw.limit(5))).collect()}
