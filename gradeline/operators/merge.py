@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeline.operators import cleaning
+from gradeline.operators.hashes import split_by_keys
 from gradeline.sources.feed import DELIVERY_ORDER, FEED_FIELDS, delivery_order
+from gradeline.sources.tables import WorkTables
 
 CITATION_KEY = ("camis", "inspection_date", "inspection_type", "violation_code")
 SNAPSHOT, FEED = "snapshot", "feed"
@@ -39,9 +41,10 @@ def upsert_citations(base: DataFrame, updates: DataFrame, key: Sequence[str] = C
 
     Newest means latest record_date (null last), then latest delivery
     position. The newest update per key is chosen with a grouping aggregate
-    (partial per task), and base rows are dropped with a null-safe anti join,
-    which adaptive execution can split when one key is very large. Applying
-    the same updates again gives the same table.
+    (partial per task) and stored. Base rows are dropped with a null-safe anti
+    join, which adaptive execution can split when one key is very large; rows
+    whose key has no update's hash stay out of it, so most are never shuffled.
+    Applying the same updates again gives the same table.
     """
     silver_cols = [c for c in cleaning.SILVER_COLUMNS if c in base.columns]
     value_cols = [c for c in silver_cols if c != "row_id"]
@@ -49,11 +52,13 @@ def upsert_citations(base: DataFrame, updates: DataFrame, key: Sequence[str] = C
     payload = F.struct(*[F.col(c) for c in value_cols if c not in key], *[F.col(c) for c in DELIVERY_ORDER])
     best = (updates.groupBy(*key).agg(F.max_by(payload, newest).alias("_u"))
             .select(*key, "_u.*"))
+    best = WorkTables(base.sparkSession, "upsert").store(best, "newest")
     feed_rows = best.select(
         F.lit(None).cast("bigint").alias("row_id"), *value_cols,
         F.lit(FEED).alias("source"), *DELIVERY_ORDER)
     keys = best.select(*key)
-    kept = base.join(keys, on=_key_match(base, keys, key), how="left_anti")
+    untouched, others = split_by_keys(base, keys)
+    kept = untouched.unionByName(others.join(keys, on=_key_match(others, keys, key), how="left_anti"))
     snapshot_rows = kept.select(
         *silver_cols, F.lit(SNAPSHOT).alias("source"),
         F.lit(None).cast("date").alias("increment_date"), F.lit(None).cast("bigint").alias("request_offset"),
