@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gradeline.operators import merge, modelling, reports
 from gradeline.operators.cleaning import SILVER_COLUMNS
+from gradeline.operators.hashes import split_by_keys
 from gradeline.operators.modelling import RESTAURANT_ATTRIBUTES
 from gradeline.plans import duckdb_sql as q
 from gradeline.plans.layers import Gold, silver
@@ -254,7 +255,9 @@ def visit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = WorkTables(spark, "visit-changes")
     updates = tables.store(merge.clean_feed_records(feed.feed_records(_pages(spark, data_dir))), "updates")
     key = list(modelling.VISIT_KEY)
-    mentioned = tables.store(silver(spark, data_dir).join(updates.select(key).distinct(), key, "left_semi"), "citations")
+    visits = updates.select(key).distinct()
+    _, candidates = split_by_keys(silver(spark, data_dir), visits)
+    mentioned = tables.store(candidates.join(visits, key, "left_semi"), "citations")
     before = modelling.fact_inspections(mentioned)
     after = modelling.fact_inspections(merge.upsert_citations(mentioned, updates), order=merge.merged_order())
     changes = merge.visit_changes(before, after, key)
