@@ -16,7 +16,7 @@ from gradeline.plans.reports import _MIX
 from gradeline.plans.silver import SILVER_CTES, cleaned_select, na_select
 from gradeline.session import job_path
 from gradeline.sources import feed
-from gradeline.sources.tables import WorkTables, path_exists, read_table, write_and_reload
+from gradeline.sources.tables import WorkTables, path_exists, read_table, write_and_reload, write_parquet
 
 _FIELDS = feed.FEED_FIELDS
 _TEXT_FIELDS = [f for f in _FIELDS if f != "location"]
@@ -221,12 +221,12 @@ def refresh_gold(merged: DataFrame, root: str) -> dict[str, DataFrame]:
     tables = {
         "fact_inspections": modelling.fact_inspections(merged, order=merge.merged_order()),
         "dim_restaurant": modelling.dim_restaurant(
-            merged, ties=merge.merged_tie_columns()),
+            modelling.recent_records(merged), ties=merge.merged_tie_columns()),
         "dim_cuisine": modelling.dim_cuisine(merged),
         "dim_date": modelling.dim_date(merged),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        write_parquet(df, f"{root}/{name}")
     return {name: spark.read.parquet(f"{root}/{name}") for name in tables}
 
 
